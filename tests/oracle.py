@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import os
 
@@ -19,6 +20,14 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _plain(v):
+    if isinstance(v, (bytearray, memoryview)):
+        return bytes(v)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
+    return v
+
+
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for col in out.columns:
@@ -27,7 +36,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             out[col] = pd.to_datetime(series).dt.tz_localize(None) if getattr(series.dt, "tz", None) else series
             out[col] = out[col].astype("datetime64[us]")
         elif series.dtype == object:
-            out[col] = series.map(lambda v: bytes(v) if isinstance(v, (bytearray, memoryview)) else v)
+            out[col] = series.map(_plain)
         elif pd.api.types.is_float_dtype(series):
             out[col] = series.round(9)
     return out
