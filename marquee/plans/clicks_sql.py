@@ -150,3 +150,10 @@ r AS (SELECT movie_id, count(*) AS n, avg(rating) AS a FROM ratings WHERE rating
 SELECT m.movie_id, coalesce(c.n, 0)::BIGINT AS n_clicks, coalesce(r.n, 0)::BIGINT AS n_ratings, r.a AS avg_rating
 FROM m LEFT JOIN c ON c.movie_id = m.movie_id LEFT JOIN r ON r.movie_id = m.movie_id
 """
+
+MINUTE_CLICK_COUNTS_SQL = f"""
+SELECT date_trunc('minute', click_time) AS minute_start,
+       date_trunc('minute', click_time) + INTERVAL 1 MINUTE AS minute_end,
+       movie_id, count(*)::BIGINT AS click_count
+FROM ({VALID_CLICKS_SQL}) GROUP BY ALL
+"""

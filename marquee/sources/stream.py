@@ -15,12 +15,13 @@ from marquee import schemas
 
 def read_click_stream(spark: SparkSession, source: str, *, kafka_servers: str | None = None,
                       topic: str = "movie_logs", max_files_per_trigger: int | None = None,
-                      max_offsets_per_trigger: int | None = None) -> DataFrame:
+                      max_offsets_per_trigger: int | None = None, file_glob: str = "*.parquet") -> DataFrame:
     """Subscribe to the click topic from its earliest offset.
 
     With ``kafka_servers`` the topic is read from Kafka (lost offsets are
     tolerated, as messages past retention cannot be recovered); otherwise
-    ``source`` is a folder (or file glob) of landed Parquet messages.
+    ``source`` is a folder of landed Parquet messages whose files match
+    ``file_glob``.
     """
     if kafka_servers:
         reader = (spark.readStream.format("kafka")
@@ -35,7 +36,7 @@ def read_click_stream(spark: SparkSession, source: str, *, kafka_servers: str |
             F.col("offset").alias("topic_offset"),
             F.col("timestamp").alias("ingest_time"),
             "value")
-    reader = spark.readStream.schema(schemas.CLICK_MESSAGES)
+    reader = spark.readStream.schema(schemas.CLICK_MESSAGES).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)

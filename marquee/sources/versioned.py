@@ -47,6 +47,12 @@ def _write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not switch {path} to {text}")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists (on any Hadoop-compatible file system)."""
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Folder of the version readers should use, or None for a new table."""
     name = _read_text(spark, f"{root.rstrip('/')}/{POINTER}")
