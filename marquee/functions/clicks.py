@@ -53,23 +53,22 @@ def parse_click_time(text: Column) -> Column:
     return F.when(text.rlike(CLICK_TIME_TEXT), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
-def decode_columns(value: Column) -> dict[str, Column]:
+def decode_columns(value: Column, fields: Column) -> dict[str, Column]:
     """Column expressions for ``movie_id``, ``click_time`` and ``outcome``.
 
-    The outcome is the first rule that applies: ``empty`` (null or no bytes),
+    ``fields`` is the parsed ``click_fields`` struct of the message.  The
+    outcome is the first rule that applies: ``empty`` (null or no bytes),
     ``bad_json`` (not UTF-8 or not a JSON object), ``missing_field``
     (``movieId`` or ``timestamp`` absent or JSON null), ``bad_movie_id``,
     ``bad_timestamp``, else ``valid``.
     """
-    text = message_text(value)
-    fields = click_fields(text)
     movie_text = fields["movieId"]
     time_text = fields["timestamp"]
     movie_id = parse_movie_id(movie_text)
     click_time = parse_click_time(time_text)
     outcome = (
         F.when(value.isNull() | (F.length(value) == 0), F.lit("empty"))
-        .when(~F.is_valid_utf8(text) | fields.isNull() | fields["_corrupt_record"].isNotNull(),
+        .when(~F.is_valid_utf8(message_text(value)) | fields.isNull() | fields["_corrupt_record"].isNotNull(),
               F.lit("bad_json"))
         .when(movie_text.isNull() | time_text.isNull(), F.lit("missing_field"))
         .when(movie_id.isNull(), F.lit("bad_movie_id"))

@@ -10,19 +10,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.clicks import decode_columns
+from marquee.functions.clicks import click_fields, decode_columns, message_text
 from marquee.functions.time import seconds_between, utc_hour
+from marquee.operators.common import spread
 
 MESSAGE_KEY = ["topic_partition", "topic_offset"]
 
 
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """Every row with its parsed JSON fields in a ``json`` struct column.
+
+    The struct comes out of a generator over a one-element array, which
+    Spark evaluates exactly once per row: filters on the decoded columns
+    cannot be pushed below it, so the JSON text is parsed once instead of
+    once per reference to a field.
+    """
+    parsed = F.struct(click_fields(message_text(F.col("value"))).alias("json"))
+    return spread(messages).select("topic_partition", "topic_offset", "ingest_time", "value",
+                           F.inline(F.array(parsed)))
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Every row with ``movie_id``, ``click_time`` and its decode ``outcome``.
 
     A narrow projection: no shuffle, works on a stream as well.
     """
-    cols = decode_columns(F.col("value"))
-    return messages.select("topic_partition", "topic_offset", "ingest_time",
+    cols = decode_columns(F.col("value"), F.col("json"))
+    return parse_messages(messages).select("topic_partition", "topic_offset", "ingest_time",
                            cols["movie_id"].alias("movie_id"),
                            cols["click_time"].alias("click_time"),
                            cols["outcome"].alias("outcome"))
@@ -86,11 +100,10 @@ def topic_hourly_volume(messages: DataFrame) -> DataFrame:
     which also carries the copy count; the second aggregation then works on
     one row per message and needs no distinct count.
     """
-    cols = decode_columns(F.col("value"))
-    per_message = (messages
+    per_message = (decode_messages(messages)
                    .select("topic_partition", "topic_offset",
                            utc_hour(F.col("ingest_time")).alias("hour_start"),
-                           (cols["outcome"] == "valid").alias("is_valid"))
+                           (F.col("outcome") == "valid").alias("is_valid"))
                    .groupBy("topic_partition", "hour_start", "topic_offset")
                    .agg(F.count(F.lit(1)).alias("n_copies"), F.max("is_valid").alias("is_valid")))
     return (per_message.groupBy("topic_partition", "hour_start")

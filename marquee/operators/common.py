@@ -71,3 +71,20 @@ def parse_canonical_int(text: Column, type_name: str = "bigint") -> Column:
     """
     value = text.try_cast(type_name)
     return F.when(value.cast("string") == text, value)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a thin batch input over the cluster before CPU-heavy row work.
+
+    A scan of a few large files can yield fewer partitions than there are
+    cores; row-by-row parsing would then run on a handful of tasks.  Such
+    input is redistributed round-robin to ``min_partitions`` (the default
+    parallelism).  Inputs that already have enough partitions, and streams,
+    are returned unchanged, so at scale this adds no shuffle.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
