@@ -97,7 +97,7 @@ def repeated_payloads(spark: SparkSession, tables: str) -> DataFrame:
     return ops.repeated_payloads(_messages(spark, tables))
 
 
-def click_totals_one_snapshot(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
+def trending_after_one_batch(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
     """Trending answer after one micro-batch of the streaming job.
 
     Window counts of the whole topic summed per movie (each click counted

@@ -157,3 +157,10 @@ SELECT date_trunc('minute', click_time) AS minute_start,
        movie_id, count(*)::BIGINT AS click_count
 FROM ({VALID_CLICKS_SQL}) GROUP BY ALL
 """
+
+TRENDING_AFTER_ONE_BATCH_SQL = f"""
+SELECT (row_number() OVER (ORDER BY click_count DESC, movie_id))::INTEGER AS rank, movie_id,
+       '电影' || movie_id::VARCHAR AS label, click_count
+FROM (SELECT movie_id, sum(click_count)::BIGINT AS click_count FROM ({TRENDING_WINDOW_COUNTS_SQL}) GROUP BY 1)
+ORDER BY click_count DESC, movie_id LIMIT 10
+"""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import clicks as click_ops
 from marquee.operators import explore as ops
+from marquee.session import work_path
+from marquee.sources import csv
 from marquee.sources.tables import read_table
 
 
@@ -72,3 +74,15 @@ def approx_distinct_raters(spark: SparkSession, tables: str) -> DataFrame:
 def approx_rating_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate median and 90th-percentile rating per category."""
     return ops.approx_rating_quantiles(_ratings(spark, tables), _movies(spark, tables))
+
+
+def csv_category_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Category statistics over CSV exports of the catalogue and the ratings.
+
+    The two tables are written as headered CSV and read back with declared
+    schemas, the way the batch jobs take files from upstream systems.
+    """
+    root = work_path(spark, "csv_export")
+    csv.write_csv(_movies(spark, tables), f"{root}/movies")
+    csv.write_csv(_ratings(spark, tables), f"{root}/ratings")
+    return ops.category_stats(csv.read_movies(spark, f"{root}/movies"), csv.read_ratings(spark, f"{root}/ratings"))

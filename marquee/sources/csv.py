@@ -37,5 +37,11 @@ def read_click_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a headered CSV folder; an existing folder is an error."""
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    """Write a headered CSV folder; an existing folder is an error.
+
+    Values are written exactly: leading and trailing spaces are kept, and an
+    empty text is quoted so that it reads back as empty rather than null.
+    """
+    (df.write.mode("errorifexists").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("quoteAll", False).csv(path))

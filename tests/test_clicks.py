@@ -18,6 +18,7 @@ CASES = [
     ("busiest_windows", clicks.busiest_windows, clicks_sql.BUSIEST_WINDOWS_SQL),
     ("topic_hourly_volume", clicks.topic_hourly_volume, clicks_sql.TOPIC_HOURLY_VOLUME_SQL),
     ("repeated_payloads", clicks.repeated_payloads, clicks_sql.REPEATED_PAYLOADS_SQL),
+    ("trending_after_one_batch", clicks.trending_after_one_batch, clicks_sql.TRENDING_AFTER_ONE_BATCH_SQL),
 ]
 
 

@@ -20,6 +20,7 @@ CASES = [
     ("category_click_share", explore.category_click_share, clicks_sql.CATEGORY_CLICK_SHARE_SQL),
     ("movie_popularity_vs_reputation", explore.movie_popularity_vs_reputation,
      clicks_sql.MOVIE_POPULARITY_VS_REPUTATION_SQL),
+    ("csv_category_stats", explore.csv_category_stats, explore_sql.CATEGORY_STATS_SQL),
 ]
 
 
