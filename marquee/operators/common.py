@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int,
@@ -36,14 +35,26 @@ def global_top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str =
 def with_sequence(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number the rows 1..n in ``order`` without gathering them in one task.
 
-    The rows are range-partitioned and sorted by Spark, then each partition
-    numbers its rows from the offset given by the sizes of the partitions
-    before it.
+    The rows are range-partitioned and sorted by Spark, each row records its
+    partition and its place within it, and the result is checkpointed so
+    both stay fixed.  A row's number is its place plus the sizes of all
+    earlier partitions, taken from a table with one row per partition (its
+    size is bounded by the partition count, so it is broadcast).
     """
-    ordered = df.orderBy(*order)
-    schema = T.StructType(ordered.schema.fields + [T.StructField(name, T.LongType(), False)])
-    indexed = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1))
-    return ordered.sparkSession.createDataFrame(indexed, schema)
+    from marquee.session import checkpoint_root
+
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    parts = max(spark.sparkContext.defaultParallelism, 1)
+    ranged = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_place", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
+              .checkpoint(eager=True))
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    numbered = ranged.join(F.broadcast(offsets), "_part")
+    return numbered.select(*df.columns, (F.col("_offset") + F.col("_place") + 1).alias(name))
 
 
 def one_row(*parts: DataFrame) -> DataFrame:
