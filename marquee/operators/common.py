@@ -99,3 +99,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def preview(df: DataFrame, n: int, order_by: Sequence[str | Column]) -> DataFrame:
+    """The first ``n`` rows in a fixed order (a per-partition top-n, then a merge)."""
+    return df.orderBy(*order_by).limit(n)

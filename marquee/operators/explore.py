@@ -15,6 +15,16 @@ from marquee.functions.time import utc_date
 from marquee.operators.common import one_row, top_k_per_group
 
 
+def row_count(df: DataFrame) -> DataFrame:
+    """``n_rows``: the number of rows, as a one-row table."""
+    return df.agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def distinct_users(ratings: DataFrame) -> DataFrame:
+    """Users with at least one rating."""
+    return ratings.select("user_id").distinct()
+
+
 def counted_ratings(ratings: DataFrame) -> DataFrame:
     """Ratings with both a movie and a rating."""
     return ratings.where(F.col("movie_id").isNotNull() & F.col("rating").isNotNull())

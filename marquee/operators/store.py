@@ -55,6 +55,11 @@ def lookup_recommendations(store: DataFrame, requests: DataFrame) -> DataFrame:
                         "score", "score_text", "stars")
 
 
+def lookup_key(store: DataFrame, key: str) -> DataFrame:
+    """The readable items stored under exactly ``key`` (none for an unknown key)."""
+    return unpack_store(store.where(F.col("row_key") == F.lit(key)))
+
+
 def list_users(store: DataFrame) -> DataFrame:
     """Every stored key in text order, numbered: ``position, row_key``.
 

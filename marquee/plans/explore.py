@@ -85,4 +85,6 @@ def csv_category_stats(spark: SparkSession, tables: str) -> DataFrame:
     root = work_path(spark, "csv_export")
     csv.write_csv(_movies(spark, tables), f"{root}/movies")
     csv.write_csv(_ratings(spark, tables), f"{root}/ratings")
-    return ops.category_stats(csv.read_movies(spark, f"{root}/movies"), csv.read_ratings(spark, f"{root}/ratings"))
+    movies = csv.read_movies(spark, f"{root}/movies", null_value=csv.NULL_MARK)
+    ratings = csv.read_ratings(spark, f"{root}/ratings", null_value=csv.NULL_MARK)
+    return ops.category_stats(movies, ratings)

@@ -34,3 +34,12 @@ def read_ranking_jdbc(spark: SparkSession, url: str, table: str, properties: dic
     """Scan a trending-history table kept in a SQL database, split on batch id."""
     return spark.read.jdbc(url, table, column="batch_id", lowerBound=lower, upperBound=upper,
                            numPartitions=num_partitions, properties=properties)
+
+
+def append_ranking_jdbc(rows: DataFrame, url: str, table: str, properties: dict) -> None:
+    """Append flat window counts to a SQL table; failures raise.
+
+    The write is at-least-once on its own; callers that retry a batch first
+    delete that batch's rows (the Parquet history replaces its partition).
+    """
+    rows.write.mode("append").jdbc(url, table, properties=properties)

@@ -77,14 +77,20 @@ def trending_counts(messages: DataFrame, size: str = "10 seconds", slide: str =
     return trending.sliding_click_counts(unique_clicks(messages, dedup_horizon), size, slide)
 
 
-def snapshot_writer(history: str, key: str, run_id: str, console_rows: int = 20) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` body that appends each complete snapshot to the history.
+def snapshot_writer(history: str, key: str, run_id: str, console_rows: int = 20,
+                    keep: str = "history") -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` body that stores each complete snapshot.
 
     Per batch: skip it if empty, flatten the window struct, add run and batch
-    ids and the write time, replace that batch's partition of the history
-    (so a restart never appends a written batch twice), and show the largest
-    counts as the console view.  Write errors propagate and stop the query.
+    ids and the write time, and show the largest counts as the console view.
+    With ``keep="history"`` the snapshot replaces that batch's partition of
+    the history (so a restart never appends a written batch twice); with
+    ``keep="latest"`` it is published as the new version of a one-snapshot
+    table.  Write errors propagate and stop the query.
     """
+    if keep not in ("history", "latest"):
+        raise ValueError(f"keep must be 'history' or 'latest', not {keep!r}")
+
     def write(batch: DataFrame, batch_id: int) -> None:
         snapshot = trending.flatten_windows(batch).persist()
         try:
@@ -94,7 +100,10 @@ def snapshot_writer(history: str, key: str, run_id: str, console_rows: int = 20)
                                    F.current_timestamp().alias("written_at"), "window_start", "window_end",
                                    F.col("movie_id").cast("bigint").alias("movie_id"), "click_count",
                                    F.lit(key).alias("stream_key"))
-            _overwrite_batch(rows, history, ["stream_key", "batch_id"])
+            if keep == "history":
+                _overwrite_batch(rows, history, ["stream_key", "batch_id"])
+            else:
+                versioned.publish(batch.sparkSession, rows, history)
             if console_rows:
                 print(f"-- batch {batch_id}: {snapshot.count()} window counts")
                 trending.sort_window_counts(snapshot).show(console_rows, truncate=False)
@@ -105,15 +114,15 @@ def snapshot_writer(history: str, key: str, run_id: str, console_rows: int = 20)
 
 def start_hot_movie_stream(messages: DataFrame, history: str, checkpoint: str, run_id: str,
                            trigger: Trigger = Trigger(), console_rows: int = 20,
-                           dedup_horizon: str | None = None) -> StreamingQuery:
-    """The trending job: window counts in complete mode, every snapshot appended.
+                           dedup_horizon: str | None = None, keep: str = "history") -> StreamingQuery:
+    """The trending job: window counts in complete mode, every snapshot stored.
 
-    Both outputs (history table and console view) are fed by one
+    Both outputs (snapshot table and console view) are fed by one
     ``foreachBatch``, so the aggregation state is kept once.
     """
     counts = trending_counts(messages, dedup_horizon=dedup_horizon)
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(snapshot_writer(history, stream_key(checkpoint), run_id, console_rows)))
+              .foreachBatch(snapshot_writer(history, stream_key(checkpoint), run_id, console_rows, keep)))
     return trigger.apply(writer).start()
 
 
