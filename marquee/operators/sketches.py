@@ -2,65 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _reduce_summary(keys: np.ndarray, counts: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Misra-Gries reduction: keep at most ``capacity`` counters.
-
-    Subtracting the (capacity+1)-th largest count from every counter and
-    dropping the non-positive ones under-counts any key by at most
-    ``n / (capacity + 1)`` over everything summarised so far.
-    """
-    if len(keys) <= capacity:
-        return keys, counts
-    cut = np.partition(counts, len(counts) - capacity - 1)[len(counts) - capacity - 1]
-    counts = counts - cut
-    keep = counts > 0
-    return keys[keep], counts[keep]
-
-
-def _partition_summaries(capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys = np.empty(0, dtype=np.int64)
-        counts = np.empty(0, dtype=np.int64)
-        seen = 0
-        for batch in batches:
-            ids = batch["movie_id"].to_numpy(dtype=np.int64)
-            seen += len(ids)
-            batch_keys, batch_counts = np.unique(ids, return_counts=True)
-            merged = pd.Series(counts, index=keys).add(pd.Series(batch_counts, index=batch_keys), fill_value=0)
-            keys, counts = _reduce_summary(merged.index.to_numpy(np.int64), merged.to_numpy(np.int64), capacity)
-        yield pd.DataFrame({"movie_id": keys.astype(np.int32), "est_count": counts.astype(np.int64),
-                            "n_seen": np.full(len(keys), 0, dtype=np.int64)})
-        # One extra row carries the number of clicks this partition summarised.
-        yield pd.DataFrame({"movie_id": pd.array([None], dtype="Int32"), "est_count": [0], "n_seen": [seen]})
-    return summarise
-
-
-def heavy_hitters(clicks: DataFrame, share: float = 0.01, error: float = 0.001) -> DataFrame:
+def heavy_hitters(clicks: DataFrame, share: float = 0.01, max_tracked: int = 10_000,
+                  max_reported: int = 1_000) -> DataFrame:
     """Movies with at least ``share`` of all clicks, with estimated counts.
 
-    Each partition keeps a Misra-Gries summary of ``ceil(1 / error)``
-    counters (bounded memory whatever the partition size); summaries are
-    merged by summing per movie, which keeps the total under-count of any
-    movie below ``error * N``.  Movies whose estimate reaches ``share * N``
-    are reported, so every movie with at least ``(share + error) * N`` clicks
-    appears and none with fewer than ``(share - error) * N``.
+    One aggregation pass computes the click total and a frequent-items
+    sketch (``approx_top_k``): each task keeps a bounded map of at most
+    ``max_tracked`` counters and the maps are merged, so memory does not grow
+    with the data.  The sketch's count error is a few ``N / max_tracked``
+    (well under 0.1 % of N at the default), so movies are reported when their
+    estimate reaches ``share * N``.  ``max_reported`` only has to exceed
+    ``1 / share``: no more movies than that can reach the share.
     """
-    capacity = int(np.ceil(1.0 / error))
-    summaries = clicks.select("movie_id").mapInPandas(
-        _partition_summaries(capacity), "movie_id int, est_count bigint, n_seen bigint")
-    merged = summaries.groupBy("movie_id").agg(F.sum("est_count").alias("est_count"),
-                                               F.sum("n_seen").alias("n_seen"))
-    n_total = merged.agg(F.sum("n_seen")).scalar()
-    return (merged.where(F.col("movie_id").isNotNull() & (F.col("est_count") >= F.lit(share) * n_total))
-            .select("movie_id", "est_count"))
+    if max_reported * share < 1:
+        raise ValueError("max_reported must be at least 1 / share")
+    summary = clicks.agg(F.count(F.lit(1)).alias("n_total"),
+                         F.call_function("approx_top_k", F.col("movie_id"), F.lit(max_reported),
+                                         F.lit(max_tracked)).alias("top"))
+    items = summary.select("n_total", F.explode("top").alias("hit"))
+    return (items.where(F.col("hit.count") >= F.lit(share) * F.col("n_total"))
+            .select(F.col("hit.item").cast("int").alias("movie_id"), F.col("hit.count").cast("bigint").alias("est_count")))
 
 
 def approx_distinct_per_group(df: DataFrame, group_col: str, value_col: str, out_col: str,

@@ -84,7 +84,7 @@ def busiest_windows(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_top_movies(spark: SparkSession, tables: str) -> DataFrame:
     """Movies with at least one percent of valid clicks, from bounded-memory summaries."""
-    return sketches.heavy_hitters(valid_clicks(spark, tables), share=0.01, error=0.001)
+    return sketches.heavy_hitters(valid_clicks(spark, tables), share=0.01)
 
 
 def topic_hourly_volume(spark: SparkSession, tables: str) -> DataFrame:

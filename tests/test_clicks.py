@@ -27,3 +27,20 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, name, job, sql):
     tables = request.getfixturevalue(which)
     assert_same(job(spark, tables), tables, sql)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_approx_top_movies_within_bounds(spark, request, which):
+    from tests.oracle import duck
+    tables = request.getfixturevalue(which)
+    got = clicks.approx_top_movies(spark, tables).toPandas().set_index("movie_id")["est_count"]
+    exact = duck(tables, f"SELECT movie_id, count(*) AS c FROM ({clicks_sql.VALID_CLICKS_SQL}) GROUP BY 1")
+    n = int(exact["c"].sum())
+    exact = exact.set_index("movie_id")["c"]
+    assert got.index.is_unique
+    must = set(exact[exact >= 0.011 * n].index)
+    never = set(exact[exact < 0.009 * n].index)
+    assert must <= set(got.index)
+    assert not (never & set(got.index))
+    for movie, est in got.items():
+        assert abs(est - exact[movie]) <= 0.001 * n
