@@ -158,8 +158,9 @@ def clean_click_writer(clean: str, quarantine: str) -> Callable[[DataFrame, int]
 
     Rows already in the tables (a message repeated across batches, or a batch
     re-run after a restart) are removed with an anti join limited to the
-    topic partitions and offset range of the batch, which Parquet statistics
-    turn into a small read.
+    topic partitions and offset range of the batch: the tables are
+    partitioned by topic partition, and Parquet statistics skip row groups
+    outside the offset range, so each batch reads a small slice.
     """
     def append_new(rows: DataFrame, path: str, spark: SparkSession) -> None:
         if versioned.exists(spark, path):
@@ -171,7 +172,7 @@ def clean_click_writer(clean: str, quarantine: str) -> Callable[[DataFrame, int]
                                & F.col("topic_offset").between(b.lo, b.hi))
             existing = spark.read.parquet(path).where(cond).select(*MESSAGE_KEY)
             rows = rows.join(existing, MESSAGE_KEY, "left_anti")
-        rows.write.mode("append").parquet(path)
+        rows.write.mode("append").partitionBy("topic_partition").parquet(path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
