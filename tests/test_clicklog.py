@@ -22,6 +22,7 @@ def test_matches_reference_sql(spark, request, which, name, job, sql):
 
 
 def test_line_classes(spark):
+    # Click-log lines made up for the test, one per line class.
     lines = [("f", 1, "﻿movieId,timestamp\r"), ("f", 2, "5,2026-03-02 10:00:00\r"), ("f", 3, ""),
              ("f", 4, "5"), ("f", 5, " 5 ,2026-03-02 10:00:00"), ("f", 6, "5,2026-03-02T10:00:00"),
              ("f", 7, "movieId,timestamp"), ("f", 8, "5,2026-03-02 10:00:00,,"), ("f", 9, "5,2026-02-30 10:00:00"),

@@ -16,6 +16,7 @@ BOM = "﻿"
 
 
 def test_csv_readers_handle_bom_and_crlf(spark, tmp_path):
+    # A made-up ratings file with a byte-order mark and CRLF line ends.
     (tmp_path / "ratings").mkdir()
     (tmp_path / "ratings" / "part.csv").write_bytes(
         (BOM + "userId,movieId,rating,timestamp\r\n1,101,5.0,1\r\n100,105,4.5,2\r\n").encode("utf-8"))
@@ -26,6 +27,7 @@ def test_csv_readers_handle_bom_and_crlf(spark, tmp_path):
 
 
 def test_click_log_reader_fails_fast_on_a_bad_line(spark, tmp_path):
+    # A made-up log whose last line has one field.
     (tmp_path / "log").mkdir()
     (tmp_path / "log" / "a.csv").write_text("movieId,timestamp\n101,2024-06-28 10:00:01\n102\n")
     with pytest.raises(Exception):

@@ -29,6 +29,7 @@ def test_matches_reference_sql(spark, request, which, name, job, sql):
 
 
 def _unpack(spark, packed):
+    # Packed cells below are made up for the test.
     df = spark.createDataFrame([("k", packed)], "row_key string, packed string")
     return [(r.position, r.movie_id, r.title, r.score) for r in ops.unpack_store(df).collect()]
 
@@ -52,6 +53,7 @@ def test_upsert_keeps_absent_users_and_is_idempotent(spark):
 
 
 def test_cards_round_half_up_and_fallback_title(spark):
+    # A made-up cell: empty title, NaN score, negative score.
     df = spark.createDataFrame([("k", "7::4.45|8:T:NaN|9:U:-3")], "row_key string, packed string")
     cards = ops.recommendation_cards(ops.unpack_store(df)).orderBy("position").collect()
     assert [(c.display_title, c.score_text, c.stars) for c in cards] == [
