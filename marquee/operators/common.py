@@ -69,11 +69,6 @@ def one_row(*parts: DataFrame) -> DataFrame:
     return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in stacked.columns])
 
 
-def decimal_text(value: Column) -> Column:
-    """Canonical decimal text of an integer column (``12``, ``-3``)."""
-    return value.cast("string")
-
-
 def parse_canonical_int(text: Column, type_name: str = "bigint") -> Column:
     """The integer whose decimal text is exactly ``text``; else null.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.time import utc_date
-from marquee.operators.common import one_row, top_k_per_group
+from marquee.operators.common import global_top_k, one_row, top_k_per_group
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -190,3 +190,46 @@ def approx_rating_quantiles(ratings: DataFrame, movies: DataFrame, accuracy: int
             .agg(F.count(F.lit(1)).alias("n_ratings"), q.alias("q"))
             .select("category", "n_ratings", F.col("q")[0].alias("median_rating"),
                     F.col("q")[1].alias("p90_rating")))
+
+
+def monthly_rating_activity(ratings: DataFrame) -> DataFrame:
+    """Per UTC month of rating time: ratings, distinct raters and movies, mean rating.
+
+    Ratings without a rating or a time are left out.
+    """
+    dated = ratings.where(F.col("rating").isNotNull() & F.col("rated_at").isNotNull())
+    month = F.trunc(utc_date(F.timestamp_seconds("rated_at")), "month")
+    return (dated.groupBy(month.alias("month_start"))
+            .agg(F.count(F.lit(1)).alias("n_ratings"), F.count_distinct("user_id").alias("n_users"),
+                 F.count_distinct("movie_id").alias("n_movies"), F.avg("rating").alias("avg_rating")))
+
+
+def top_rated_movies(ratings: DataFrame, n: int = 20, prior_weight: float = 10.0) -> DataFrame:
+    """The ``n`` best movies by damped mean rating.
+
+    The damped mean adds ``prior_weight`` pseudo-ratings at the overall mean
+    of counted ratings, so a movie with two perfect ratings does not outrank
+    one with hundreds of good ones.  Ties by movie id.
+    """
+    stats = per_movie_ratings(ratings)
+    overall = counted_ratings(ratings).agg(F.avg("rating")).scalar()
+    damped = (F.col("sum_rating") + F.lit(prior_weight) * overall) / (F.col("n_ratings") + F.lit(prior_weight))
+    scored = stats.select("movie_id", "n_ratings", "avg_rating", damped.alias("damped_rating"))
+    top = global_top_k(scored, [F.desc("damped_rating"), F.asc("movie_id")], n)
+    return top.select(F.col("rank").cast("int").alias("rank"), "movie_id", "n_ratings", "avg_rating", "damped_rating")
+
+
+def category_rating_histogram(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per category and rating value: counted ratings and their share of the category.
+
+    Category membership is as in ``category_stats``; ratings are counted per
+    movie and value first, so the join carries aggregated rows.
+    """
+    per_value = (counted_ratings(ratings).groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("n")))
+    tagged = (per_value.join(movie_categories(movies), "movie_id")
+              .groupBy("category", "rating").agg(F.sum("n").alias("n_ratings")))
+    totals = (tagged.groupBy(F.col("category").alias("total_category"))
+              .agg(F.sum("n_ratings").alias("category_total")))
+    # Null is a category of its own, so the categories are matched null-safely.
+    return (tagged.join(totals, F.col("category").eqNullSafe(F.col("total_category")))
+            .select("category", "rating", "n_ratings", (F.col("n_ratings") / F.col("category_total")).alias("share")))

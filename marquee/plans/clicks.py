@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marquee.functions.time import utc_date
 from marquee.operators import clicks as ops
 from marquee.operators import sketches, trending
 from marquee.session import work_path
@@ -106,7 +104,3 @@ def trending_after_one_batch(spark: SparkSession, tables: str, n: int = 10) -> D
     counts = trending_window_counts(spark, tables)
     return trending.ranked_leaderboard(trending.click_totals(counts), n)
 
-
-def category_click_share_input(spark: SparkSession, tables: str) -> DataFrame:
-    """Valid clicks with their UTC day, for per-day breakdowns."""
-    return valid_clicks(spark, tables).withColumn("day", utc_date(F.col("click_time")))

@@ -88,3 +88,18 @@ def csv_category_stats(spark: SparkSession, tables: str) -> DataFrame:
     movies = csv.read_movies(spark, f"{root}/movies", null_value=csv.NULL_MARK)
     ratings = csv.read_ratings(spark, f"{root}/ratings", null_value=csv.NULL_MARK)
     return ops.category_stats(movies, ratings)
+
+
+def monthly_rating_activity(spark: SparkSession, tables: str) -> DataFrame:
+    """Ratings, raters, movies and mean rating per UTC month."""
+    return ops.monthly_rating_activity(_ratings(spark, tables))
+
+
+def top_rated_movies(spark: SparkSession, tables: str) -> DataFrame:
+    """The twenty best movies by damped mean rating."""
+    return ops.top_rated_movies(_ratings(spark, tables), 20)
+
+
+def category_rating_histogram(spark: SparkSession, tables: str) -> DataFrame:
+    """How ratings spread over rating values within each category."""
+    return ops.category_rating_histogram(_ratings(spark, tables), _movies(spark, tables))

@@ -66,3 +66,28 @@ SELECT user_id, rank, movie_id, best FROM (
         WHERE movie_id IS NOT NULL AND rating IS NOT NULL GROUP BY ALL))
 WHERE rank <= 3
 """
+
+MONTHLY_RATING_ACTIVITY_SQL = """
+SELECT CAST(date_trunc('month', make_timestamp(rated_at * 1000000)) AS DATE) AS month_start,
+       count(*)::BIGINT AS n_ratings, count(DISTINCT user_id)::BIGINT AS n_users,
+       count(DISTINCT movie_id)::BIGINT AS n_movies, avg(rating) AS avg_rating
+FROM ratings WHERE rating IS NOT NULL AND rated_at IS NOT NULL GROUP BY 1
+"""
+
+TOP_RATED_MOVIES_SQL = """
+WITH r AS (SELECT movie_id, rating FROM ratings WHERE movie_id IS NOT NULL AND rating IS NOT NULL),
+c AS (SELECT avg(rating) AS mean FROM r),
+s AS (SELECT movie_id, count(*)::BIGINT AS n_ratings, avg(rating) AS avg_rating,
+             (sum(rating) + 10.0 * any_value(c.mean)) / (count(*) + 10.0) AS damped_rating
+      FROM r, c GROUP BY movie_id)
+SELECT (row_number() OVER (ORDER BY damped_rating DESC, movie_id))::INTEGER AS rank, movie_id, n_ratings,
+       avg_rating, damped_rating
+FROM s ORDER BY damped_rating DESC, movie_id LIMIT 20
+"""
+
+CATEGORY_RATING_HISTOGRAM_SQL = """
+WITH mc AS (SELECT DISTINCT movie_id, category FROM movies),
+t AS (SELECT mc.category, r.rating, count(*)::BIGINT AS n_ratings
+      FROM ratings r JOIN mc USING (movie_id) WHERE r.rating IS NOT NULL GROUP BY ALL)
+SELECT category, rating, n_ratings, n_ratings / sum(n_ratings) OVER (PARTITION BY category) AS share FROM t
+"""

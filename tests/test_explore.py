@@ -21,6 +21,9 @@ CASES = [
     ("movie_popularity_vs_reputation", explore.movie_popularity_vs_reputation,
      clicks_sql.MOVIE_POPULARITY_VS_REPUTATION_SQL),
     ("csv_category_stats", explore.csv_category_stats, explore_sql.CATEGORY_STATS_SQL),
+    ("monthly_rating_activity", explore.monthly_rating_activity, explore_sql.MONTHLY_RATING_ACTIVITY_SQL),
+    ("top_rated_movies", explore.top_rated_movies, explore_sql.TOP_RATED_MOVIES_SQL),
+    ("category_rating_histogram", explore.category_rating_histogram, explore_sql.CATEGORY_RATING_HISTOGRAM_SQL),
 ]
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from marquee.operators import history as history_ops
 from marquee.operators import trending
 from marquee.plans import clicks, clicks_sql, streams
-from marquee.streaming.jobs import Trigger
 from tests.oracle import assert_same
 
 
