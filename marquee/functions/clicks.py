@@ -23,6 +23,11 @@ DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 # A click time: yyyy-MM-dd HH:mm:ss, space or T, optional fraction of a second.
 CLICK_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
+# JSON white space; after it is trimmed, an object's text must end with its
+# closing brace (the JSON reader stops after the first object and would
+# otherwise accept trailing garbage).
+JSON_WHITESPACE = " \t\r\n"
+
 # Decode outcomes, in the order they are tested.
 OUTCOMES = ("empty", "bad_json", "missing_field", "bad_movie_id", "bad_timestamp", "valid")
 
@@ -60,16 +65,20 @@ def decode_columns(value: Column, fields: Column) -> dict[str, Column]:
     outcome is the first rule that applies: ``empty`` (null or no bytes),
     ``bad_json`` (not UTF-8 or not a JSON object), ``missing_field``
     (``movieId`` or ``timestamp`` absent or JSON null), ``bad_movie_id``,
-    ``bad_timestamp``, else ``valid``.
+    ``bad_timestamp``, else ``valid``.  ``movie_id`` and ``click_time`` are
+    null unless the message is a well-formed object, so a row has both
+    exactly when its outcome is ``valid``.
     """
+    text = message_text(value)
+    well_formed = (F.is_valid_utf8(text) & fields.isNotNull() & fields["_corrupt_record"].isNull()
+                   & F.endswith(F.rtrim(text, F.lit(JSON_WHITESPACE)), F.lit("}")))
     movie_text = fields["movieId"]
     time_text = fields["timestamp"]
-    movie_id = parse_movie_id(movie_text)
-    click_time = parse_click_time(time_text)
+    movie_id = F.when(well_formed, parse_movie_id(movie_text))
+    click_time = F.when(well_formed, parse_click_time(time_text))
     outcome = (
         F.when(value.isNull() | (F.length(value) == 0), F.lit("empty"))
-        .when(~F.is_valid_utf8(message_text(value)) | fields.isNull() | fields["_corrupt_record"].isNotNull(),
-              F.lit("bad_json"))
+        .when(~F.coalesce(well_formed, F.lit(False)), F.lit("bad_json"))
         .when(movie_text.isNull() | time_text.isNull(), F.lit("missing_field"))
         .when(movie_id.isNull(), F.lit("bad_movie_id"))
         .when(click_time.isNull(), F.lit("bad_timestamp"))

@@ -44,3 +44,38 @@ def test_approx_top_movies_within_bounds(spark, request, which):
     assert not (never & set(got.index))
     for movie, est in got.items():
         assert abs(est - exact[movie]) <= 0.001 * n
+
+
+def test_decode_edge_cases(spark):
+    from marquee.operators.clicks import decode_messages
+    ts = '"2024-01-02 03:04:05"'
+    # Messages made up for the test, one per decoding rule.
+    cases = [
+        (b'{"movieId":7,"timestamp":' + ts.encode() + b"}", "valid", 7),
+        (b'{"movieId":"7","timestamp":' + ts.encode() + b',"x":1}', "valid", 7),
+        (b'{"movieId":7.9,"timestamp":' + ts.encode() + b"}", "valid", 7),
+        (b'{"movieId":-3,"timestamp":"2024-01-02T03:04:05.25"}', "valid", -3),
+        (b'{"movieId":"x","timestamp":' + ts.encode() + b"}", "bad_movie_id", None),
+        (b'{"movieId":3000000000,"timestamp":' + ts.encode() + b"}", "bad_movie_id", None),
+        (b'{"movieId":" 7","timestamp":' + ts.encode() + b"}", "bad_movie_id", None),
+        (b'{"movieId":7,"timestamp":"soon"}', "bad_timestamp", None),
+        (b'{"movieId":7,"timestamp":"2024-02-30 03:04:05"}', "bad_timestamp", None),
+        (b'{"movieId":7}', "missing_field", None),
+        (b'{"MovieId":7,"timestamp":' + ts.encode() + b"}", "missing_field", None),
+        (b'{"movieId":null,"timestamp":' + ts.encode() + b"}", "missing_field", None),
+        (b'{bad', "bad_json", None),
+        (b'[1,2]', "bad_json", None),
+        (b'{"movieId":7,"timestamp":' + ts.encode() + b"} trailing", "bad_json", None),
+        (b'{"movieId":7,"timestamp":' + ts.encode() + b',"ua":"\xff\xfe"}', "bad_json", None),
+        (b"", "empty", None),
+        (None, "empty", None),
+    ]
+    df = spark.createDataFrame([(0, i, None, v) for i, (v, _, _) in enumerate(cases)],
+                               "topic_partition int, topic_offset bigint, ingest_time timestamp, value binary")
+    got = {r.topic_offset: (r.outcome, r.movie_id, r.click_time is not None)
+           for r in decode_messages(df).collect()}
+    for i, (_, outcome, movie) in enumerate(cases):
+        assert got[i][0] == outcome, (i, got[i])
+        if outcome == "valid":
+            assert got[i][1] == movie, (i, got[i])
+        assert (got[i][1] is not None and got[i][2]) == (outcome == "valid"), (i, got[i])
