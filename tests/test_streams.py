@@ -104,3 +104,27 @@ def test_history_reading_reproduces_the_over_count(spark):
     assert stored == {1: 8, 2: 6}
     latest = {r.movie_id: r.window_total for r in history_ops.latest_snapshot_leaderboard(history).collect()}
     assert latest == {1: 4, 2: 6}
+
+
+def test_every_snapshot_equals_counts_so_far(spark, sf001, topic_parts, tmp_path):
+    """Brute force: snapshot i holds the window counts of files 0..i, each message once."""
+    import glob
+
+    import duckdb
+
+    history = streams.stream_snapshot_history(spark, topic_parts, root=str(tmp_path), file_glob="*.parquet",
+                                              max_files=1).toPandas()
+    files = sorted(glob.glob(os.path.join(topic_parts, "*.parquet")))
+    assert sorted(history["batch_id"].unique()) == list(range(len(files)))
+    for batch_id in range(len(files)):
+        con = duckdb.connect()
+        con.execute("SET TimeZone = 'UTC'")
+        listed = ", ".join(f"'{f}'" for f in files[: batch_id + 1])
+        con.execute(f"CREATE VIEW click_messages AS SELECT * FROM read_parquet([{listed}])")
+        want = con.execute(f"SELECT window_start, movie_id, click_count FROM ({clicks_sql.TRENDING_WINDOW_COUNTS_SQL})").df()
+        got = history[history.batch_id == batch_id][["window_start", "movie_id", "click_count"]]
+        assert len(got) == len(want)
+        key = ["window_start", "movie_id"]
+        merged = got.astype({"movie_id": "int64"}).merge(want.astype({"movie_id": "int64"}), on=key, how="outer",
+                                                         suffixes=("_got", "_want"))
+        assert (merged["click_count_got"] == merged["click_count_want"]).all()
