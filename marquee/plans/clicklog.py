@@ -15,18 +15,16 @@ def click_log_replay(spark: SparkSession, tables: str, target: str | None = None
                      kafka_servers: str | None = None) -> DataFrame:
     """Turn every data line into the producer's JSON message and write the messages.
 
-    Lines without exactly two fields are written to a quarantine table with
-    their file and line number instead of stopping the run.  Messages go to
-    the click topic when ``kafka_servers`` is given, and are always kept in a
-    message table keyed by file and line under ``target``; a write failure
-    raises.  Returns the message table.
+    Every data line is written once to ``<target>/lines`` with its field
+    count: lines with exactly two fields carry their message, the others are
+    the quarantine (file and line number) instead of stopping the run.
+    Messages also go to the click topic when ``kafka_servers`` is given.  A
+    write failure raises.  Returns the messages, keyed by file and line.
     """
     root = target or work_path(spark, "click_log_replay")
-    replayed = ops.replay_messages(read_table(spark, tables, "click_log_lines"))
-    staged = replayed.withColumn("encoded", F.col("n_fields") == 2)
-    staged.write.partitionBy("encoded").parquet(f"{root}/staged")
-    written = spark.read.parquet(f"{root}/staged")
-    messages = written.where(F.col("encoded").cast("boolean")).select("file_name", "line_no", "value")
+    ops.replay_messages(read_table(spark, tables, "click_log_lines")).write.parquet(f"{root}/lines")
+    written = spark.read.parquet(f"{root}/lines")
+    messages = written.where(F.col("n_fields") == 2).select("file_name", "line_no", "value")
     if kafka_servers:
         publish_clicks(messages, f"{root}/topic", kafka_servers=kafka_servers)
     return messages
@@ -34,8 +32,8 @@ def click_log_replay(spark: SparkSession, tables: str, target: str | None = None
 
 def click_log_quarantine(spark: SparkSession, replay_target: str) -> DataFrame:
     """Lines a replay could not encode: ``file_name, line_no, n_fields``."""
-    staged = spark.read.parquet(f"{replay_target}/staged")
-    return staged.where(~F.col("encoded").cast("boolean")).select("file_name", "line_no", "n_fields")
+    lines = spark.read.parquet(f"{replay_target}/lines")
+    return lines.where(F.col("n_fields") != 2).select("file_name", "line_no", "n_fields")
 
 
 def click_log_quality_report(spark: SparkSession, tables: str) -> DataFrame:

@@ -35,3 +35,15 @@ def test_line_classes(spark):
     assert replay[2] == '{"movieId":5,"timestamp":"2026-03-02 10:00:00"}'
     assert replay[7] == '{"movieId":movieId,"timestamp":"timestamp"}'
     assert replay[3] is None and replay[4] is None and replay[11] is None
+
+
+def test_replay_quarantines_misshaped_lines(spark, sf001, tmp_path):
+    from tests.oracle import duck
+    target = str(tmp_path / "replay")
+    clicklog.click_log_replay(spark, sf001, target=target).count()
+    got = sorted((r.file_name, r.line_no) for r in clicklog.click_log_quarantine(spark, target).collect())
+    want = duck(sf001, r"""
+        SELECT file_name, line_no FROM click_log_lines
+        WHERE line_no <> 1
+          AND len(string_split(regexp_replace(regexp_replace(line, '\r$', ''), ',+$', ''), ',')) <> 2""")
+    assert got == sorted(zip(want.file_name, want.line_no))
