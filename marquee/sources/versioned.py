@@ -3,16 +3,19 @@
 A Parquet folder cannot be overwritten safely while it is being read (the
 upsert reads the store it replaces).  Each write therefore goes to a fresh
 ``v-<n>`` folder under the table root; only after the write has succeeded is
-the small ``_CURRENT`` pointer replaced, through a rename, so readers see
-either the old or the new version and never a half-written one.  A single
-writer per table is assumed.
+an empty marker ``_committed/v-<n>`` created.  Readers use the highest
+committed version, so they see either the old or the new version and never a
+half-written one; a failed write leaves an uncommitted folder that no reader
+uses.  Nothing is renamed or deleted, so the switch is a single file creation
+on any Hadoop-compatible store.  A single writer per table is assumed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_CURRENT"
+COMMITTED = "_committed"
+PREFIX = "v-"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -21,30 +24,16 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, jpath = _fs(spark, path)
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    fs, jpath = _fs(spark, folder)
     if not fs.exists(jpath):
-        return None
-    stream = fs.open(jpath)
-    try:
-        reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine()
-    finally:
-        stream.close()
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(jpath)]
+    return sorted(int(n[len(PREFIX):]) for n in names if n.startswith(PREFIX) and n[len(PREFIX):].isdigit())
 
 
-def _write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
-    fs, jpath = _fs(spark, path)
-    tmp = spark._jvm.org.apache.hadoop.fs.Path(f"{path}.tmp")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    if not fs.rename(tmp, jpath):
-        raise OSError(f"could not switch {path} to {text}")
+def _name(number: int) -> str:
+    return f"{PREFIX}{number:06d}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -54,9 +43,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
-    """Folder of the version readers should use, or None for a new table."""
-    name = _read_text(spark, f"{root.rstrip('/')}/{POINTER}")
-    return f"{root.rstrip('/')}/{name}" if name else None
+    """Folder of the newest committed version, or None for a new table."""
+    root = root.rstrip("/")
+    committed = _versions(spark, f"{root}/{COMMITTED}")
+    return f"{root}/{_name(committed[-1])}" if committed else None
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
@@ -70,16 +60,16 @@ def publish(spark: SparkSession, df: DataFrame, root: str,
             partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the next version of the table at ``root`` and switch to it.
 
-    A failed write raises before the pointer moves, so readers keep the
-    previous version.  Returns the new version's folder.
+    A failed write raises before the commit marker exists, so readers keep
+    the previous version.  Returns the new version's folder.
     """
     root = root.rstrip("/")
-    previous = _read_text(spark, f"{root}/{POINTER}")
-    number = int(previous.split("-")[1]) + 1 if previous else 0
-    name = f"v-{number:06d}"
+    number = max(_versions(spark, root) + _versions(spark, f"{root}/{COMMITTED}") + [-1]) + 1
+    target = f"{root}/{_name(number)}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{root}/{name}")
-    _write_text_atomically(spark, f"{root}/{POINTER}", name)
-    return f"{root}/{name}"
+    writer.parquet(target)
+    fs, marker = _fs(spark, f"{root}/{COMMITTED}/{_name(number)}")
+    fs.create(marker, False).close()
+    return target

@@ -67,6 +67,18 @@ def test_versioned_publish_switches_readers(spark, tmp_path):
     assert versioned.current_version(spark, root).endswith("v-000001")
 
 
+def test_failed_write_keeps_the_previous_version(spark, tmp_path):
+    root = str(tmp_path / "t")
+    versioned.publish(spark, spark.range(3), root)
+    # A made-up failure raised by the tasks while the new version is written.
+    failing = spark.range(5).select(F.raise_error(F.lit("made-up failure")).cast("string").alias("x"))
+    with pytest.raises(Exception):
+        versioned.publish(spark, failing, root)
+    assert versioned.read_current(spark, root).count() == 3
+    versioned.publish(spark, spark.range(7), root)
+    assert versioned.read_current(spark, root).count() == 7
+
+
 def test_lookup_key_is_exact(spark):
     store = spark.createDataFrame([("1", "7:A:4.5"), ("01", "8:B:3.0")], "row_key string, packed string")
     assert [r.movie_id for r in store_ops.lookup_key(store, "1").collect()] == ["7"]
