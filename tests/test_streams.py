@@ -128,3 +128,55 @@ def test_every_snapshot_equals_counts_so_far(spark, sf001, topic_parts, tmp_path
         merged = got.astype({"movie_id": "int64"}).merge(want.astype({"movie_id": "int64"}), on=key, how="outer",
                                                          suffixes=("_got", "_want"))
         assert (merged["click_count_got"] == merged["click_count_want"]).all()
+
+
+def test_dashboard_over_count_from_a_real_history(spark, topic_parts, tmp_path):
+    """Summing every stored snapshot gives, per movie, twice its clicks seen so far, summed over batches."""
+    import glob
+
+    import duckdb
+
+    history = streams.stream_snapshot_history(spark, topic_parts, root=str(tmp_path), file_glob="*.parquet",
+                                              max_files=1)
+    stored = {r.movie_id: r.click_count for r in trending.click_totals(history).collect()}
+    files = sorted(glob.glob(os.path.join(topic_parts, "*.parquet")))
+    expected: dict[int, int] = {}
+    for batch_id in range(len(files)):
+        con = duckdb.connect()
+        listed = ", ".join(f"'{f}'" for f in files[: batch_id + 1])
+        con.execute(f"CREATE VIEW click_messages AS SELECT * FROM read_parquet([{listed}])")
+        for movie_id, n in con.execute(f"SELECT movie_id, count(*) FROM ({clicks_sql.VALID_CLICKS_SQL}) GROUP BY 1").fetchall():
+            expected[movie_id] = expected.get(movie_id, 0) + 2 * n
+    assert stored == expected
+
+
+def test_failed_history_write_stops_the_query(spark, sf0001, tmp_path):
+    from pyspark.errors import StreamingQueryException
+
+    from marquee.sources.stream import read_click_stream
+    from marquee.streaming import jobs
+
+    blocked = tmp_path / "history"
+    blocked.write_text("a file where the history folder should be")
+    messages = read_click_stream(spark, sf0001, file_glob="click_messages.parquet")
+    query = jobs.start_hot_movie_stream(messages, str(blocked), str(tmp_path / "ck"), "run",
+                                        jobs.Trigger(available_now=True), console_rows=0)
+    with pytest.raises(StreamingQueryException):
+        query.awaitTermination()
+
+
+def test_restart_continues_the_history(spark, sf001, tmp_path):
+    folder = tmp_path / "topic"
+    split_topic(sf001, folder, 3, repeat_first=False)
+    held = [folder / "part-002.parquet", tmp_path / "held.parquet"]
+    os.rename(held[0], held[1])
+    root = str(tmp_path / "run")
+    streams.hot_movie_stream(spark, str(folder), root=root, file_glob="*.parquet", max_files=1, console_rows=0)
+    os.rename(held[1], held[0])
+    final = streams.hot_movie_stream(spark, str(folder), root=root, file_glob="*.parquet", max_files=1,
+                                     console_rows=0)
+    assert_same(final, sf001, clicks_sql.TRENDING_WINDOW_COUNTS_SQL)
+    history = spark.read.parquet(f"{root}/history")
+    batches = history.groupBy("batch_id").agg(F.count_distinct("run_id").alias("runs")).collect()
+    assert sorted(b.batch_id for b in batches) == [0, 1, 2]
+    assert all(b.runs == 1 for b in batches)
