@@ -73,10 +73,10 @@ def minute_click_counts_stream(spark: SparkSession, tables: str, root: str | Non
                                max_files: int | None = None) -> DataFrame:
     """Per-minute click counts per movie, kept as an updatable keyed result."""
     root = root or work_path(spark, "minute_click_counts")
-    query = jobs.start_minute_counts(_messages(spark, tables, file_glob, max_files), f"{root}/updates",
+    query = jobs.start_minute_counts(_messages(spark, tables, file_glob, max_files), f"{root}/counts",
                                      f"{root}/checkpoint", trigger)
     query.awaitTermination()
-    return jobs.current_minute_counts(spark, f"{root}/updates")
+    return jobs.current_minute_counts(spark, f"{root}/counts")
 
 
 def live_top10_stream(spark: SparkSession, tables: str, root: str | None = None, trigger: Trigger = RUN_TO_END,

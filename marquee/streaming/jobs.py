@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from marquee.functions.time import utc_minute
+from marquee.functions.time import utc_date, utc_minute
 from marquee.operators import clicks as click_ops
 from marquee.operators import trending
 from marquee.operators.clicks import MESSAGE_KEY
+from marquee.session import checkpoint_root
 from marquee.sources import versioned
 
 DEFAULT_TRIGGER = "5 seconds"
@@ -201,32 +202,56 @@ def start_clean_click_stream(messages: DataFrame, clean: str, quarantine: str, c
 # ------------------------------------------------------------ minute counts
 
 
-def start_minute_counts(messages: DataFrame, updates: str, checkpoint: str, trigger: Trigger = Trigger(),
+def keyed_day_writer(table: str, key: list[str], time_col: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` body that merges updated rows into a keyed table.
+
+    The table holds one row per ``key`` and is partitioned by the UTC day of
+    ``time_col``.  A batch rewrites only the days its rows touch: the stored
+    rows of those days whose key was not updated, plus the updated rows.  The
+    merged days are checkpointed before the write, so the table is never read
+    and overwritten by the same plan; re-running a batch gives the same table.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        updated = batch.withColumn("day", utc_date(F.col(time_col))).persist()
+        try:
+            days = [r.day for r in updated.select("day").distinct().collect()]
+            if not days:
+                return
+            merged = updated
+            if versioned.exists(spark, table):
+                stored = spark.read.parquet(table).where(F.col("day").isin(days))
+                kept = stored.join(updated.select(*key), key, "left_anti")
+                merged = kept.unionByName(updated)
+            checkpoint_root(spark)
+            (merged.checkpoint(eager=True).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table))
+        finally:
+            updated.unpersist()
+    return write
+
+
+def start_minute_counts(messages: DataFrame, table: str, checkpoint: str, trigger: Trigger = Trigger(),
                         dedup_horizon: str | None = None) -> StreamingQuery:
-    """Per-minute click counts per movie, emitted as updated rows each batch.
+    """Per-minute click counts per movie, merged into a keyed table each batch.
 
     Tumbling one-minute windows with no watermark, so late clicks update old
-    minutes.  Each batch's updated rows replace that batch's partition of the
-    ``updates`` table; the current result is the newest row per key.
+    minutes.  Update mode emits only the changed (minute, movie) counts,
+    which ``keyed_day_writer`` merges into the table.
     """
     counts = (unique_clicks(messages, dedup_horizon)
               .groupBy(utc_minute(F.col("click_time")).alias("minute_start"), "movie_id")
               .agg(F.count(F.lit(1)).alias("click_count")))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), updates, ["batch_id"])
-
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(write))
+              .foreachBatch(keyed_day_writer(table, ["minute_start", "movie_id"], "minute_start")))
     return trigger.apply(writer).start()
 
 
-def current_minute_counts(spark: SparkSession, updates: str) -> DataFrame:
-    """The keyed result of ``start_minute_counts``: newest count per minute and movie."""
-    newest = (spark.read.parquet(updates).groupBy("minute_start", "movie_id")
-              .agg(F.max_by("click_count", "batch_id").alias("click_count")))
-    return newest.select("minute_start", (F.col("minute_start") + F.expr("INTERVAL 1 MINUTE")).alias("minute_end"),
-                         "movie_id", "click_count")
+def current_minute_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The keyed result of ``start_minute_counts``: one row per minute and movie."""
+    return spark.read.parquet(table).select(
+        "minute_start", (F.col("minute_start") + F.expr("INTERVAL 1 MINUTE")).alias("minute_end"),
+        "movie_id", "click_count")
 
 
 # --------------------------------------------------------- live leaderboard
