@@ -30,20 +30,27 @@ def _messages(spark: SparkSession, tables: str, file_glob: str, max_files: int |
 
 
 def _run_hot_movie_stream(spark: SparkSession, tables: str, root: str | None, trigger: Trigger,
-                          file_glob: str, max_files: int | None, console_rows: int) -> tuple[str, str]:
+                          file_glob: str, max_files: int | None, console_rows: int,
+                          dedup_horizon: str | None = None) -> tuple[str, str]:
     root = root or work_path(spark, "hot_movie_stream")
     history, checkpoint = f"{root}/history", f"{root}/checkpoint"
     query = jobs.start_hot_movie_stream(_messages(spark, tables, file_glob, max_files), history, checkpoint,
-                                        run_id=str(uuid.uuid4()), trigger=trigger, console_rows=console_rows)
+                                        run_id=str(uuid.uuid4()), trigger=trigger, console_rows=console_rows,
+                                        dedup_horizon=dedup_horizon)
     query.awaitTermination()
     return history, checkpoint
 
 
 def hot_movie_stream(spark: SparkSession, tables: str, root: str | None = None, trigger: Trigger = RUN_TO_END,
                      file_glob: str = TOPIC_FILE, max_files: int | None = None,
-                     console_rows: int = 20) -> DataFrame:
-    """Streaming trending counts; returns the final snapshot of the window counts."""
-    history, checkpoint = _run_hot_movie_stream(spark, tables, root, trigger, file_glob, max_files, console_rows)
+                     console_rows: int = 20, dedup_horizon: str | None = None) -> DataFrame:
+    """Streaming trending counts; returns the final snapshot of the window counts.
+
+    ``dedup_horizon`` (for example ``"1 hour"``) bounds the state that removes
+    copies of a message, for topics whose copies arrive within that time.
+    """
+    history, checkpoint = _run_hot_movie_stream(spark, tables, root, trigger, file_glob, max_files, console_rows,
+                                                dedup_horizon)
     snapshot = jobs.final_snapshot(spark, history, checkpoint)
     return snapshot.select("window_start", "window_end", F.col("movie_id").cast("int").alias("movie_id"),
                            "click_count")
@@ -70,21 +77,22 @@ def clean_click_stream(spark: SparkSession, tables: str, root: str | None = None
 
 def minute_click_counts_stream(spark: SparkSession, tables: str, root: str | None = None,
                                trigger: Trigger = RUN_TO_END, file_glob: str = TOPIC_FILE,
-                               max_files: int | None = None) -> DataFrame:
+                               max_files: int | None = None, dedup_horizon: str | None = None) -> DataFrame:
     """Per-minute click counts per movie, kept as an updatable keyed result."""
     root = root or work_path(spark, "minute_click_counts")
     query = jobs.start_minute_counts(_messages(spark, tables, file_glob, max_files), f"{root}/counts",
-                                     f"{root}/checkpoint", trigger)
+                                     f"{root}/checkpoint", trigger, dedup_horizon)
     query.awaitTermination()
     return jobs.current_minute_counts(spark, f"{root}/counts")
 
 
 def live_top10_stream(spark: SparkSession, tables: str, root: str | None = None, trigger: Trigger = RUN_TO_END,
-                      file_glob: str = TOPIC_FILE, max_files: int | None = None) -> DataFrame:
+                      file_glob: str = TOPIC_FILE, max_files: int | None = None,
+                      dedup_horizon: str | None = None) -> DataFrame:
     """Continuously republished top ten by valid clicks; returns the final board."""
     root = root or work_path(spark, "live_top10")
     query = jobs.start_live_top10(_messages(spark, tables, file_glob, max_files), f"{root}/board",
-                                  f"{root}/checkpoint", trigger)
+                                  f"{root}/checkpoint", trigger, dedup_horizon=dedup_horizon)
     query.awaitTermination()
     board = versioned.read_current(spark, f"{root}/board")
     return board.select(F.col("rank").cast("int").alias("rank"), F.col("movie_id").cast("int").alias("movie_id"),
@@ -93,11 +101,16 @@ def live_top10_stream(spark: SparkSession, tables: str, root: str | None = None,
 
 def watermarked_click_counts(spark: SparkSession, tables: str, root: str | None = None,
                              trigger: Trigger = RUN_TO_END, delay: str = "10 minutes",
-                             file_glob: str = TOPIC_FILE, max_files: int | None = None) -> DataFrame:
-    """Trending counts with a watermark: closed windows only, late clicks dropped."""
+                             file_glob: str = TOPIC_FILE, max_files: int | None = None,
+                             mode: str = "append") -> DataFrame:
+    """Trending counts with a watermark: late clicks dropped, state evicted.
+
+    In ``append`` mode only closed windows are returned; in ``update`` mode
+    the keyed table holds the latest count of every window seen.
+    """
     root = root or work_path(spark, "watermarked_click_counts")
     query = jobs.start_watermarked_counts(_messages(spark, tables, file_glob, max_files), f"{root}/counts",
-                                          f"{root}/checkpoint", delay=delay, trigger=trigger)
+                                          f"{root}/checkpoint", delay=delay, trigger=trigger, mode=mode)
     query.awaitTermination()
     return spark.read.parquet(f"{root}/counts").select(
         "window_start", "window_end", F.col("movie_id").cast("int").alias("movie_id"), "click_count")

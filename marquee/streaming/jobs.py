@@ -290,18 +290,27 @@ def start_live_top10(messages: DataFrame, board_root: str, checkpoint: str, trig
 
 def start_watermarked_counts(messages: DataFrame, output: str, checkpoint: str, delay: str = "10 minutes",
                              size: str = "10 seconds", slide: str = "5 seconds",
-                             trigger: Trigger = Trigger()) -> StreamingQuery:
-    """Sliding counts with a watermark on click time, written once per closed window.
+                             trigger: Trigger = Trigger(), mode: str = "append") -> StreamingQuery:
+    """Sliding counts with a watermark on click time; state is evicted, late clicks dropped.
 
     State is evicted once the watermark passes a window's end, and clicks
     arriving after that are dropped.  Copies of a message are removed within
     the same watermark, which keeps the de-duplication state bounded too.
+    ``mode="append"`` writes each window once, when it closes, to a Parquet
+    folder; ``mode="update"`` merges every changed window count into a
+    keyed table (one row per window and movie) as soon as it changes.
     """
+    if mode not in ("append", "update"):
+        raise ValueError(f"mode must be 'append' or 'update', not {mode!r}")
     clicks = (click_ops.valid_clicks(click_ops.decode_messages(messages))
               .select(*MESSAGE_KEY, "movie_id", "click_time")
               .withWatermark("click_time", delay)
               .dropDuplicatesWithinWatermark(MESSAGE_KEY))
     counts = trending.flatten_windows(trending.sliding_click_counts(clicks, size, slide))
-    writer = (counts.writeStream.outputMode("append").format("parquet")
-              .option("path", output).option("checkpointLocation", checkpoint))
+    if mode == "update":
+        writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+                  .foreachBatch(keyed_day_writer(output, ["window_start", "movie_id"], "window_start")))
+    else:
+        writer = (counts.writeStream.outputMode("append").format("parquet")
+                  .option("path", output).option("checkpointLocation", checkpoint))
     return trigger.apply(writer).start()

@@ -180,3 +180,17 @@ def test_restart_continues_the_history(spark, sf001, tmp_path):
     batches = history.groupBy("batch_id").agg(F.count_distinct("run_id").alias("runs")).collect()
     assert sorted(b.batch_id for b in batches) == [0, 1, 2]
     assert all(b.runs == 1 for b in batches)
+
+
+def test_watermarked_update_mode_and_bounded_dedup(spark, sf001, topic_parts, tmp_path):
+    updated = streams.watermarked_click_counts(spark, topic_parts, root=str(tmp_path / "w"), file_glob="*.parquet",
+                                               max_files=1, delay="1 hour", mode="update")
+    closed = streams.watermarked_click_counts(spark, topic_parts, root=str(tmp_path / "a"), file_glob="*.parquet",
+                                              max_files=1, delay="1 hour")
+    full = clicks.trending_window_counts(spark, sf001)
+    assert updated.count() >= closed.count()
+    over = updated.alias("u").join(full.alias("f"), ["window_start", "movie_id"], "left")
+    assert over.where(F.col("f.click_count").isNull() | (F.col("u.click_count") > F.col("f.click_count"))).count() == 0
+    bounded = streams.hot_movie_stream(spark, topic_parts, root=str(tmp_path / "h"), file_glob="*.parquet",
+                                       max_files=1, console_rows=0, dedup_horizon="1 day")
+    assert_same(bounded, sf001, clicks_sql.TRENDING_WINDOW_COUNTS_SQL)
