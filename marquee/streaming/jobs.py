@@ -28,7 +28,7 @@ from marquee.sources import versioned
 DEFAULT_TRIGGER = "5 seconds"
 
 
-@dataclass
+@dataclass(frozen=True)
 class Trigger:
     """How often micro-batches run: every ``interval``, or once over what is there."""
 
