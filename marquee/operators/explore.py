@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.time import utc_date
+from marquee.functions.time import utc_date, utc_hour
 from marquee.operators.common import global_top_k, one_row, top_k_per_group
 
 
@@ -233,3 +233,20 @@ def category_rating_histogram(ratings: DataFrame, movies: DataFrame) -> DataFram
     # Null is a category of its own, so the categories are matched null-safely.
     return (tagged.join(totals, F.col("category").eqNullSafe(F.col("total_category")))
             .select("category", "rating", "n_ratings", (F.col("n_ratings") / F.col("category_total")).alias("share")))
+
+
+def hourly_top_categories(clicks: DataFrame, movies: DataFrame, n: int = 5) -> DataFrame:
+    """Per UTC event hour, the ``n`` categories with the most valid clicks.
+
+    Category membership is as in ``category_click_share`` (every distinct
+    non-null category of the movie, else null).  Clicks are counted per
+    (hour, movie) before the join, so a hot movie costs one row per hour.
+    """
+    per_movie = (clicks.groupBy(utc_hour(F.col("click_time")).alias("hour_start"),
+                                F.col("movie_id").cast("bigint").alias("movie_id"))
+                 .agg(F.count(F.lit(1)).alias("n")))
+    categories = movie_categories(movies).where(F.col("category").isNotNull())
+    per_category = (per_movie.join(categories, "movie_id", "left")
+                    .groupBy("hour_start", "category").agg(F.sum("n").alias("click_count")))
+    top = top_k_per_group(per_category, ["hour_start"], [F.desc("click_count"), F.asc_nulls_last("category")], n)
+    return top.select("hour_start", F.col("rank").cast("int").alias("rank"), "category", "click_count")

@@ -164,3 +164,14 @@ SELECT (row_number() OVER (ORDER BY click_count DESC, movie_id))::INTEGER AS ran
 FROM (SELECT movie_id, sum(click_count)::BIGINT AS click_count FROM ({TRENDING_WINDOW_COUNTS_SQL}) GROUP BY 1)
 ORDER BY click_count DESC, movie_id LIMIT 10
 """
+
+TRENDING_CATEGORIES_HOURLY_SQL = f"""
+WITH c AS (SELECT movie_id, date_trunc('hour', click_time) AS hour_start FROM ({VALID_CLICKS_SQL})),
+cats AS (SELECT DISTINCT movie_id, category FROM movies WHERE category IS NOT NULL),
+t AS (SELECT c.hour_start, cats.category, count(*)::BIGINT AS click_count
+      FROM c LEFT JOIN cats ON c.movie_id = cats.movie_id GROUP BY ALL),
+r AS (SELECT *, (row_number() OVER (PARTITION BY hour_start
+                                    ORDER BY click_count DESC, category COLLATE "binary" ASC NULLS LAST))::INTEGER AS rank
+      FROM t)
+SELECT hour_start, rank, category, click_count FROM r WHERE rank <= 5
+"""

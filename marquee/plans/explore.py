@@ -103,3 +103,9 @@ def top_rated_movies(spark: SparkSession, tables: str) -> DataFrame:
 def category_rating_histogram(spark: SparkSession, tables: str) -> DataFrame:
     """How ratings spread over rating values within each category."""
     return ops.category_rating_histogram(_ratings(spark, tables), _movies(spark, tables))
+
+
+def trending_categories_hourly(spark: SparkSession, tables: str) -> DataFrame:
+    """The five most clicked categories in each event hour."""
+    clicks = click_ops.decode_clicks(read_table(spark, tables, "click_messages"))
+    return ops.hourly_top_categories(clicks, _movies(spark, tables), 5)

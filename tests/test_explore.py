@@ -24,6 +24,7 @@ CASES = [
     ("monthly_rating_activity", explore.monthly_rating_activity, explore_sql.MONTHLY_RATING_ACTIVITY_SQL),
     ("top_rated_movies", explore.top_rated_movies, explore_sql.TOP_RATED_MOVIES_SQL),
     ("category_rating_histogram", explore.category_rating_histogram, explore_sql.CATEGORY_RATING_HISTOGRAM_SQL),
+    ("trending_categories_hourly", explore.trending_categories_hourly, clicks_sql.TRENDING_CATEGORIES_HOURLY_SQL),
 ]
 
 
