@@ -96,5 +96,10 @@ def encode_click(movie_text: Column, time_text: Column) -> Column:
 
 
 def format_click_time(ts: Column) -> Column:
-    """Timestamp text in the producer's ``yyyy-MM-dd HH:mm:ss`` format."""
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
+    """Timestamp text in the producer's ``yyyy-MM-dd HH:mm:ss`` format, as UTC.
+
+    The instant is turned into its UTC wall-clock time first, so the text
+    does not depend on the session time zone.
+    """
+    utc_wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    return F.date_format(utc_wall, "yyyy-MM-dd HH:mm:ss")

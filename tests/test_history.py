@@ -30,3 +30,10 @@ def test_history_dedup_is_a_fixed_point(spark, sf001, tmp_path):
     once = history.history_dedup(spark, sf001, str(tmp_path / "h"))
     twice = dedup(once)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_missing_history_raises(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    with pytest.raises(AnalysisException):
+        history.hot_movie_ranking(spark, str(tmp_path)).collect()
