@@ -172,8 +172,14 @@ def top_rated_per_user(ratings: DataFrame, k: int = 3) -> DataFrame:
     return top.select("user_id", F.col("rank").cast("int").alias("rank"), "movie_id", "best")
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct raters per movie."""
+def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """HyperLogLog++ estimate of distinct raters per movie.
+
+    Each movie's sketch is a few kilobytes whatever its number of raters,
+    and partial sketches merge before the shuffle.  A relative standard
+    error of 2 % keeps nearly all estimates within 5 %; small counts are
+    corrected to near-exact values.
+    """
     return (counted_ratings(ratings).groupBy("movie_id")
             .agg(F.approx_count_distinct("user_id", rsd).alias("est_raters")))
 

@@ -55,9 +55,12 @@ def test_sample_catalogue_figures(spark):
     assert (stats["Comedy"].n_movies, stats["Comedy"].n_ratings, stats["Comedy"].avg_rating) == (1, 0, None)
 
 
-def test_approx_distinct_raters_within_bounds(spark, sf001):
-    got = explore.approx_distinct_raters(spark, sf001).toPandas().set_index("movie_id")["est_raters"]
-    exact = duck(sf001, "SELECT movie_id, count(DISTINCT user_id) AS d FROM ratings "
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_approx_distinct_raters_within_bounds(spark, scale):
+    from tests.conftest import data_root
+    tables = f"{data_root()}/{scale}"
+    got = explore.approx_distinct_raters(spark, tables).toPandas().set_index("movie_id")["est_raters"]
+    exact = duck(tables, "SELECT movie_id, count(DISTINCT user_id) AS d FROM ratings "
                         "WHERE movie_id IS NOT NULL AND rating IS NOT NULL GROUP BY 1").set_index("movie_id")["d"]
     assert set(got.index) == set(exact.index)
     err = (got.reindex(exact.index) - exact).abs()
