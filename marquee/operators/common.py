@@ -32,6 +32,26 @@ def global_top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str =
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
+def _range_width(spark) -> int:
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+
+
+def _ranged(df: DataFrame, order: Sequence[str | Column], with_place: bool = False) -> DataFrame:
+    """Rows range-partitioned and sorted by ``order``, each tagged with its
+    partition (and, if asked, its place within it), checkpointed so the
+    partitioning stays fixed."""
+    from marquee.session import checkpoint_root
+
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    ranged = (df.repartitionByRange(_range_width(spark), *order).sortWithinPartitions(*order)
+              .withColumn("_part", F.spark_partition_id()))
+    if with_place:
+        ranged = ranged.withColumn(
+            "_place", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33))
+    return ranged.checkpoint(eager=True)
+
+
 def with_sequence(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number the rows 1..n in ``order`` without gathering them in one task.
 
@@ -41,15 +61,7 @@ def with_sequence(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     earlier partitions, taken from a table with one row per partition (its
     size is bounded by the partition count, so it is broadcast).
     """
-    from marquee.session import checkpoint_root
-
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    ranged = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_place", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
-              .checkpoint(eager=True))
+    ranged = _ranged(df, order, with_place=True)
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
@@ -57,6 +69,26 @@ def with_sequence(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return numbered.select(*df.columns, (F.col("_offset") + F.col("_place") + 1).alias(name))
 
 
+def running_extreme(df: DataFrame, order: Sequence[str | Column], value: str, name: str,
+                    kind: str = "max") -> DataFrame:
+    """Running maximum (or minimum) of ``value`` over the rows in ``order``, inclusive.
+
+    Distributed like ``with_sequence``: each range partition scans its own
+    rows, and the extreme of all earlier partitions (a table with one row per
+    partition) is folded in.  ``order`` should be unique, so that no single
+    value can pile up in one partition.
+    """
+    agg = F.max if kind == "max" else F.min
+    fold = F.greatest if kind == "max" else F.least
+    ranged = _ranged(df, order)
+    per_part = ranged.groupBy("_part").agg(agg(value).alias("_part_value"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_part.select("_part", agg("_part_value").over(before).alias("_carry"))
+    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    scanned = ranged.join(F.broadcast(carry), "_part").withColumn(name, fold(agg(value).over(within), F.col("_carry")))
+    return scanned.drop("_part", "_carry")
+
+
 def one_row(*parts: DataFrame) -> DataFrame:
     """Combine single-row aggregates with distinct columns into one row.
 

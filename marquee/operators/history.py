@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.time import seconds_between
-from marquee.operators.common import top_k_per_group, with_sequence
+from marquee.operators.common import running_extreme, top_k_per_group, with_sequence
 
 APPEND_KEY = ["run_id", "batch_id", "written_at"]
 # Appends in the order they were written.
@@ -77,12 +77,17 @@ def leaderboard_changes(history: DataFrame, n: int = 10) -> DataFrame:
     * a movie can be on board ``i`` only if, at its last update ``j <= i``,
       it was among the top ``n`` of the movies updated at ``j`` (otherwise
       ``n`` movies updated at ``j`` beat it then and still beat it at ``i``);
-    * so each board is the top ``n`` of those candidate (movie, total)
-      segments that are live at ``i``, at most ``n`` new ones per append.
-
-    Appends are numbered by a distributed sort; a movie's running total is a
-    window over the appends that touch it; each board is compared with the
-    previous one through an equi-join on the append number.
+      so at most ``n`` candidate (movie, total) spans start per append;
+    * the ``n``-th total among the candidates starting at ``j`` is a lower
+      bound for the board's ``n``-th total at every later append; once the
+      running maximum of these bounds exceeds a candidate's total, ``n``
+      movies beat it until its next update, so it is expanded only up to
+      that append.
+
+    Appends are numbered by a distributed sort, running totals use windows
+    over the appends that touch a movie, the running bound and the append
+    where it passes each candidate's total are distributed scans, and each
+    board is compared with the previous one through an equi-join.
     """
     appends = with_sequence(history.select(*APPEND_KEY).distinct(), APPEND_ORDER, "seq")
     deltas = (history.groupBy(*APPEND_KEY, "movie_id").agg(F.sum("click_count").alias("delta"))
@@ -94,9 +99,27 @@ def leaderboard_changes(history: DataFrame, n: int = 10) -> DataFrame:
     # Only the top n of each append's updated movies can ever reach a board.
     candidates = top_k_per_group(segments, ["seq"], [F.desc("total"), F.asc("movie_id")], n, "upd_rank")
     last_seq = appends.agg(F.max("seq")).scalar()
-    live = (candidates
-            .withColumn("end_seq", F.coalesce(F.col("next_seq") - 1, last_seq))
-            .select("movie_id", "total", F.explode(F.sequence("seq", "end_seq")).alias("at_seq")))
+    spans = candidates.select("movie_id", F.col("seq").alias("start_seq"), "total", "upd_rank",
+                              F.coalesce(F.col("next_seq") - 1, last_seq).alias("end_seq"))
+
+    # The n-th candidate total of an append bounds every later board's n-th total from below.
+    nth = spans.where(F.col("upd_rank") == n).select(F.col("start_seq").alias("seq"), F.col("total").alias("nth"))
+    bounds = running_extreme(nth, ["seq"], "nth", "bound", "max")
+    # Scanning candidates and bounds from the largest value down, the smallest append number
+    # seen so far among bounds is the first append whose bound exceeds the candidate's total
+    # (a bound equal to the total sorts after it and does not count).
+    probes = spans.select(F.col("total").alias("value"), F.lit(0).alias("is_bound"), "movie_id", "start_seq",
+                          "end_seq", F.lit(None).cast("bigint").alias("at"))
+    marks = bounds.select(F.col("bound").alias("value"), F.lit(1).alias("is_bound"),
+                          F.lit(None).cast("bigint").alias("movie_id"), F.lit(None).cast("bigint").alias("start_seq"),
+                          F.lit(None).cast("bigint").alias("end_seq"), F.col("seq").alias("at"))
+    order = [F.desc("value"), F.asc("is_bound"), F.asc("movie_id"), F.asc("start_seq"), F.asc("at")]
+    cut = running_extreme(probes.unionByName(marks), order, "at", "cut", "min").where(F.col("is_bound") == 0)
+    live = (cut.withColumn("last_seq", F.least(F.col("end_seq"), F.col("cut") - 1))
+            .where(F.col("last_seq") >= F.col("start_seq"))
+            .select("movie_id", F.col("value").alias("total"),
+                    F.explode(F.sequence("start_seq", "last_seq")).alias("at_seq")))
+
     boards = (top_k_per_group(live, ["at_seq"], [F.desc("total"), F.asc("movie_id")], n, "pos")
               .groupBy("at_seq")
               .agg(F.array_sort(F.collect_list(F.struct("pos", "movie_id", "total"))).alias("board")))

@@ -52,3 +52,13 @@ def test_utc_helpers_ignore_session_zone(spark):
         assert text == expected.strftime("%Y-%m-%d %H:%M:%S")
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_running_extreme_matches_a_sequential_scan(spark):
+    from marquee.operators.common import running_extreme
+
+    df = spark.range(0, 5_000, numPartitions=5).select("id", ((F.col("id") * 7919) % 1009).alias("v"))
+    got = running_extreme(df, ["id"], "v", "m", "max").toPandas().sort_values("id")
+    assert list(got["m"]) == list(got["v"].cummax())
+    desc = running_extreme(df, [F.desc("id")], "v", "m", "min").toPandas().sort_values("id", ascending=False)
+    assert list(desc["m"]) == list(desc["v"].cummin())

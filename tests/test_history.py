@@ -37,3 +37,39 @@ def test_missing_history_raises(spark, tmp_path):
 
     with pytest.raises(AnalysisException):
         history.hot_movie_ranking(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("seed", [11, 23, 37, 41])
+def test_leaderboard_changes_with_many_runs_matches_brute_force(spark, seed):
+    """Made-up history: runs over shifting movie sets, so top movies stop updating."""
+    import datetime as dt
+    import random
+
+    from marquee.operators.history import leaderboard_changes
+
+    rng = random.Random(seed)
+    rows, appends = [], []
+    start = dt.datetime(2026, 3, 1)
+    clock = 0
+    for run in range(5):
+        movies = rng.sample(range(1, 40), 12)
+        for batch in range(rng.randint(1, 7)):
+            clock += rng.randint(1, 5)
+            written = start + dt.timedelta(seconds=clock)
+            appends.append((f"r{run}", batch, written))
+            for movie in movies[: rng.randint(1, 12)]:
+                rows.append((f"r{run}", batch, written, written, written, movie, rng.randint(1, 30)))
+    schema = ("run_id string, batch_id bigint, written_at timestamp, window_start timestamp, "
+              "window_end timestamp, movie_id bigint, click_count bigint")
+    got = {(r.run_id, r.batch_id): (r.board_size, r.leader_movie_id, r.leader_total, r.changed)
+           for r in leaderboard_changes(spark.createDataFrame(rows, schema)).collect()}
+    totals: dict[int, int] = {}
+    previous = None
+    for i, (run, batch, written) in enumerate(sorted(appends, key=lambda a: (a[2], a[0], a[1]))):
+        for r in rows:
+            if (r[0], r[1], r[2]) == (run, batch, written):
+                totals[r[5]] = totals.get(r[5], 0) + r[6]
+        board = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+        want = (len(board), board[0][0], board[0][1], i == 0 or board != previous)
+        assert got[(run, batch)] == want, (i, run, batch)
+        previous = board
