@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import clicks as click_ops
 from marquee.operators import explore as ops
@@ -109,3 +112,14 @@ def trending_categories_hourly(spark: SparkSession, tables: str) -> DataFrame:
     """The five most clicked categories in each event hour."""
     clicks = click_ops.decode_clicks(read_table(spark, tables, "click_messages"))
     return ops.hourly_top_categories(clicks, _movies(spark, tables), 5)
+
+
+INPUT_TABLES = ("movies", "ratings", "click_messages", "click_log_lines", "ranking_history", "reco_store",
+                "reco_requests")  # the tables the jobs read
+
+
+def table_row_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Ingest report: the number of rows of every input table, one row per table."""
+    counts = [ops.row_count(read_table(spark, tables, name)).select(F.lit(name).alias("table_name"), "n_rows")
+              for name in INPUT_TABLES]
+    return reduce(lambda a, b: a.unionByName(b), counts)

@@ -91,3 +91,8 @@ t AS (SELECT mc.category, r.rating, count(*)::BIGINT AS n_ratings
       FROM ratings r JOIN mc USING (movie_id) WHERE r.rating IS NOT NULL GROUP BY ALL)
 SELECT category, rating, n_ratings, n_ratings / sum(n_ratings) OVER (PARTITION BY category) AS share FROM t
 """
+
+TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*)::BIGINT AS n_rows FROM {name}"
+    for name in ("movies", "ratings", "click_messages", "click_log_lines", "ranking_history", "reco_store",
+                 "reco_requests"))

@@ -25,6 +25,7 @@ CASES = [
     ("top_rated_movies", explore.top_rated_movies, explore_sql.TOP_RATED_MOVIES_SQL),
     ("category_rating_histogram", explore.category_rating_histogram, explore_sql.CATEGORY_RATING_HISTOGRAM_SQL),
     ("trending_categories_hourly", explore.trending_categories_hourly, clicks_sql.TRENDING_CATEGORIES_HOURLY_SQL),
+    ("table_row_counts", explore.table_row_counts, explore_sql.TABLE_ROW_COUNTS_SQL),
 ]
 
 
