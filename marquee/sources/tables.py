@@ -21,12 +21,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_ranking(spark: SparkSession, path: str) -> DataFrame:
-    """Scan the whole trending-history table.
+    """Scan the whole trending-history table (a plain folder, or one the
+    streaming job writes, partitioned by stream and batch).
 
     A missing or unreadable table raises; an empty ranking is never returned
     in place of a failed read.
     """
-    return spark.read.schema(schemas.RANKING_HISTORY).parquet(path)
+    table = spark.read.schema(schemas.RANKING_HISTORY).parquet(path)
+    return table.select(*schemas.RANKING_HISTORY.fieldNames())
 
 
 def read_ranking_jdbc(spark: SparkSession, url: str, table: str, properties: dict,
