@@ -194,3 +194,20 @@ def test_watermarked_update_mode_and_bounded_dedup(spark, sf001, topic_parts, tm
     bounded = streams.hot_movie_stream(spark, topic_parts, root=str(tmp_path / "h"), file_glob="*.parquet",
                                        max_files=1, console_rows=0, dedup_horizon="1 day")
     assert_same(bounded, sf001, clicks_sql.TRENDING_WINDOW_COUNTS_SQL)
+
+
+@pytest.fixture(scope="module")
+def odd_topic_parts(odd, tmp_path_factory):
+    return split_topic(odd, tmp_path_factory.mktemp("odd_topic"), 3)
+
+
+def test_streams_equal_batch_on_odd_rows(spark, odd, odd_topic_parts, tmp_path):
+    hot = streams.hot_movie_stream(spark, odd_topic_parts, root=str(tmp_path / "hot"), file_glob="*.parquet",
+                                   max_files=1, console_rows=0)
+    assert_same(hot, odd, clicks_sql.TRENDING_WINDOW_COUNTS_SQL)
+    clean = streams.clean_click_stream(spark, odd_topic_parts, root=str(tmp_path / "clean"), file_glob="*.parquet",
+                                       max_files=1)
+    assert_same(clean, odd, clicks_sql.DECODE_CLICKS_SQL)
+    board = streams.live_top10_stream(spark, odd_topic_parts, root=str(tmp_path / "board"), file_glob="*.parquet",
+                                      max_files=1)
+    assert_same(board, odd, clicks_sql.TRUE_CLICK_TOP10_SQL)
