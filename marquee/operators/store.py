@@ -124,7 +124,7 @@ def store_catalogue_coverage(store: DataFrame, movies: DataFrame) -> DataFrame:
     size = catalogue.agg(F.count(F.lit(1)).alias("n_catalogue"))
     row = one_row(size, reached)
     return row.select("n_catalogue", "n_recommended", "n_unknown",
-                      (F.col("n_recommended") / F.col("n_catalogue")).alias("coverage"))
+                      F.try_divide(F.col("n_recommended"), F.col("n_catalogue")).alias("coverage"))
 
 
 def lookup_hit_rate(requests: DataFrame, store: DataFrame) -> DataFrame:
