@@ -37,3 +37,8 @@ def utc_date(ts: Column) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds, as a double with microsecond precision."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
+
+
+def utc_hour_of_day(ts: Column) -> Column:
+    """Hour of the UTC day (0-23) holding ``ts``."""
+    return F.pmod(F.floor(F.unix_seconds(ts) / F.lit(3_600)), F.lit(24)).cast("int")

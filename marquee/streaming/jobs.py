@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from marquee.functions.time import utc_date, utc_minute
+from marquee.functions.time import utc_date, utc_hour_of_day, utc_minute
 from marquee.operators import clicks as click_ops
 from marquee.operators import trending
 from marquee.operators.clicks import MESSAGE_KEY
@@ -202,30 +202,34 @@ def start_clean_click_stream(messages: DataFrame, clean: str, quarantine: str, c
 # ------------------------------------------------------------ minute counts
 
 
-def keyed_day_writer(table: str, key: list[str], time_col: str) -> Callable[[DataFrame, int], None]:
+def keyed_merge_writer(table: str, key: list[str], time_col: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` body that merges updated rows into a keyed table.
 
-    The table holds one row per ``key`` and is partitioned by the UTC day of
-    ``time_col``.  A batch rewrites only the days its rows touch: the stored
-    rows of those days whose key was not updated, plus the updated rows.  The
-    merged days are checkpointed before the write, so the table is never read
-    and overwritten by the same plan; re-running a batch gives the same table.
+    The table holds one row per ``key`` and is partitioned by the UTC day
+    and hour of ``time_col``.  A batch rewrites only the hours its rows
+    touch (usually the current one, plus any hour a late click reaches): the
+    stored rows of those hours whose key was not updated, plus the updated
+    rows.  The merged hours are checkpointed before the write, so the table
+    is never read and overwritten by the same plan; re-running a batch gives
+    the same table.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        updated = batch.withColumn("day", utc_date(F.col(time_col))).persist()
+        updated = (batch.withColumn("day", utc_date(F.col(time_col)))
+                   .withColumn("hour", utc_hour_of_day(F.col(time_col))).persist())
         try:
-            days = [r.day for r in updated.select("day").distinct().collect()]
-            if not days:
+            slot = F.concat_ws("/", F.col("day").cast("string"), F.col("hour").cast("string"))
+            touched = [r.slot for r in updated.select(slot.alias("slot")).distinct().collect()]
+            if not touched:
                 return
             merged = updated
             if versioned.exists(spark, table):
-                stored = spark.read.parquet(table).where(F.col("day").isin(days))
+                stored = spark.read.parquet(table).where(slot.isin(touched))
                 kept = stored.join(updated.select(*key), key, "left_anti")
                 merged = kept.unionByName(updated)
             checkpoint_root(spark)
             (merged.checkpoint(eager=True).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table))
+             .option("partitionOverwriteMode", "dynamic").partitionBy("day", "hour").parquet(table))
         finally:
             updated.unpersist()
     return write
@@ -237,13 +241,13 @@ def start_minute_counts(messages: DataFrame, table: str, checkpoint: str, trigge
 
     Tumbling one-minute windows with no watermark, so late clicks update old
     minutes.  Update mode emits only the changed (minute, movie) counts,
-    which ``keyed_day_writer`` merges into the table.
+    which ``keyed_merge_writer`` merges into the table.
     """
     counts = (unique_clicks(messages, dedup_horizon)
               .groupBy(utc_minute(F.col("click_time")).alias("minute_start"), "movie_id")
               .agg(F.count(F.lit(1)).alias("click_count")))
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(keyed_day_writer(table, ["minute_start", "movie_id"], "minute_start")))
+              .foreachBatch(keyed_merge_writer(table, ["minute_start", "movie_id"], "minute_start")))
     return trigger.apply(writer).start()
 
 
@@ -309,7 +313,7 @@ def start_watermarked_counts(messages: DataFrame, output: str, checkpoint: str,
     counts = trending.flatten_windows(trending.sliding_click_counts(clicks, size, slide))
     if mode == "update":
         writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-                  .foreachBatch(keyed_day_writer(output, ["window_start", "movie_id"], "window_start")))
+                  .foreachBatch(keyed_merge_writer(output, ["window_start", "movie_id"], "window_start")))
     else:
         writer = (counts.writeStream.outputMode("append").format("parquet")
                   .option("path", output).option("checkpointLocation", checkpoint))

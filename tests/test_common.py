@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from marquee.functions.clicks import format_click_time
-from marquee.functions.time import utc_date, utc_hour, utc_minute
+from marquee.functions.time import utc_date, utc_hour, utc_hour_of_day, utc_minute
 from marquee.operators.common import one_row, parse_canonical_int, spread, with_sequence
 
 
@@ -47,6 +47,7 @@ def test_utc_helpers_ignore_session_zone(spark):
         assert row.h == micros - micros % 3_600_000_000
         assert row.m == micros - micros % 60_000_000
         assert row.d == dt.date(1970, 1, 1) + dt.timedelta(days=micros // 86_400_000_000)
+        assert df.select(utc_hour_of_day(F.col("ts")).alias("h")).first().h == (micros // 3_600_000_000) % 24
         text = df.select(format_click_time(F.col("ts")).alias("t")).first().t
         expected = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)
         assert text == expected.strftime("%Y-%m-%d %H:%M:%S")
