@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
     python -m marquee JOB TABLES [--out PATH] [--show N] [--master URL]
+    python -m marquee recommendations_for_key TABLES --key 42
 
 ``TABLES`` is the folder holding ``<table>.parquet``.  The result is written
 as Parquet to ``--out`` (an existing folder is an error) or shown.  Streaming
@@ -26,8 +27,10 @@ def jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables"]:
+            params = list(inspect.signature(fn).parameters.values())
+            required = {p.name for p in params[2:] if p.default is inspect.Parameter.empty}
+            # Jobs take (spark, tables); a user key is the only other argument the runner supplies.
+            if [p.name for p in params[:2]] == ["spark", "tables"] and required <= {"key"}:
                 found[name] = fn
     return found
 
@@ -41,6 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to show when --out is not given")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
     parser.add_argument("--every", help="keep a streaming job running with this trigger, e.g. '5 seconds'")
+    parser.add_argument("--key", help="the typed user key, for recommendations_for_key")
     args = parser.parse_args(argv)
 
     from marquee.session import build_session
@@ -49,6 +53,10 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(app_name=f"marquee-{args.job}", master=args.master)
     job = available[args.job]
     kwargs = {}
+    if "key" in inspect.signature(job).parameters:
+        if args.key is None:
+            parser.error(f"{args.job} needs --key")
+        kwargs["key"] = args.key
     if args.every:
         if "trigger" not in inspect.signature(job).parameters:
             parser.error(f"{args.job} is not a streaming job")

@@ -27,6 +27,16 @@ def recommendation_lookup(spark: SparkSession, tables: str) -> DataFrame:
     return ops.lookup_recommendations(_store(spark, tables), read_table(spark, tables, "reco_requests"))
 
 
+def recommendations_for_key(spark: SparkSession, tables: str, key: str) -> DataFrame:
+    """Display cards for one typed key, as the look-up page shows them.
+
+    The key is matched exactly; an unknown key gives no rows.
+    """
+    items = ops.lookup_key(_store(spark, tables), key)
+    cards = ops.recommendation_cards(items)
+    return cards.select("row_key", "position", "movie_id", "display_title", "score", "score_text", "stars")
+
+
 def user_key_listing(spark: SparkSession, tables: str) -> DataFrame:
     """All stored keys sorted as text, with their position."""
     return ops.list_users(_store(spark, tables))

@@ -58,3 +58,12 @@ def test_cards_round_half_up_and_fallback_title(spark):
     cards = ops.recommendation_cards(ops.unpack_store(df)).orderBy("position").collect()
     assert [(c.display_title, c.score_text, c.stars) for c in cards] == [
         ("电影7", "4.5", 4), ("T", "0.0", 0), ("U", "-3.0", 0)]
+
+
+def test_recommendations_for_one_key(spark, sf001):
+    from tests.oracle import duck
+    key = duck(sf001, "SELECT row_key FROM reco_store ORDER BY row_key LIMIT 1").row_key[0]
+    cards = store.recommendations_for_key(spark, sf001, key).toPandas()
+    want = duck(sf001, f"SELECT position, movie_id FROM ({store_sql.STORE_ITEMS_SQL}) WHERE row_key = '{key}'")
+    assert sorted(zip(cards.position, cards.movie_id)) == sorted(zip(want.position, want.movie_id))
+    assert store.recommendations_for_key(spark, sf001, "no such key").count() == 0
