@@ -209,8 +209,8 @@ def keyed_merge_writer(table: str, key: list[str], time_col: str) -> Callable[[D
     and hour of ``time_col``.  A batch rewrites only the hours its rows
     touch (usually the current one, plus any hour a late click reaches): the
     stored rows of those hours whose key was not updated, plus the updated
-    rows.  The merged hours are checkpointed before the write, so the table
-    is never read and overwritten by the same plan; re-running a batch gives
+    rows.  Merged hours are checkpointed before the write, so the table is
+    never read and overwritten by the same plan; re-running a batch gives
     the same table.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -226,9 +226,10 @@ def keyed_merge_writer(table: str, key: list[str], time_col: str) -> Callable[[D
             if versioned.exists(spark, table):
                 stored = spark.read.parquet(table).where(slot.isin(touched))
                 kept = stored.join(updated.select(*key), key, "left_anti")
-                merged = kept.unionByName(updated)
-            checkpoint_root(spark)
-            (merged.checkpoint(eager=True).write.mode("overwrite")
+                checkpoint_root(spark)
+                merged = kept.unionByName(updated).checkpoint(eager=True)
+            # One writer per hour: each touched hour becomes one file, not one per task.
+            (merged.repartition("day", "hour").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("day", "hour").parquet(table))
         finally:
             updated.unpersist()
