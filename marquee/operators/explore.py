@@ -8,7 +8,7 @@ compared exactly as stored, and a null category is a group of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.time import utc_date, utc_hour
@@ -256,3 +256,18 @@ def hourly_top_categories(clicks: DataFrame, movies: DataFrame, n: int = 5) -> D
                     .groupBy("hour_start", "category").agg(F.sum("n").alias("click_count")))
     top = top_k_per_group(per_category, ["hour_start"], [F.desc("click_count"), F.asc_nulls_last("category")], n)
     return top.select("hour_start", F.col("rank").cast("int").alias("rank"), "category", "click_count")
+
+
+def movie_rating_trend(ratings: DataFrame) -> DataFrame:
+    """Per movie and UTC month: counted ratings, their mean, and the change
+    against the movie's previous month with ratings (null for its first).
+
+    Ratings are aggregated per (movie, month) first; the comparison is a
+    window over one movie's months, a few dozen rows whatever the volume.
+    """
+    dated = counted_ratings(ratings).where(F.col("rated_at").isNotNull())
+    month = F.trunc(utc_date(F.timestamp_seconds("rated_at")), "month")
+    monthly = (dated.groupBy("movie_id", month.alias("month_start"))
+               .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating")))
+    previous = F.lag("avg_rating").over(Window.partitionBy("movie_id").orderBy("month_start"))
+    return monthly.withColumn("change", F.col("avg_rating") - previous)

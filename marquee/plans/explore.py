@@ -118,6 +118,11 @@ INPUT_TABLES = ("movies", "ratings", "click_messages", "click_log_lines", "ranki
                 "reco_requests")  # the tables the jobs read
 
 
+def movie_rating_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly mean rating per movie and its change from the previous rated month."""
+    return ops.movie_rating_trend(_ratings(spark, tables))
+
+
 def table_row_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Ingest report: the number of rows of every input table, one row per table."""
     counts = [ops.row_count(read_table(spark, tables, name)).select(F.lit(name).alias("table_name"), "n_rows")

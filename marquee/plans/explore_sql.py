@@ -96,3 +96,13 @@ TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*)::BIGINT AS n_rows FROM {name}"
     for name in ("movies", "ratings", "click_messages", "click_log_lines", "ranking_history", "reco_store",
                  "reco_requests"))
+
+MOVIE_RATING_TREND_SQL = """
+WITH m AS (
+  SELECT movie_id, CAST(date_trunc('month', make_timestamp(rated_at * 1000000)) AS DATE) AS month_start,
+         count(*)::BIGINT AS n_ratings, avg(rating) AS avg_rating
+  FROM ratings WHERE movie_id IS NOT NULL AND rating IS NOT NULL AND rated_at IS NOT NULL GROUP BY 1, 2)
+SELECT movie_id, month_start, n_ratings, avg_rating,
+       avg_rating - lag(avg_rating) OVER (PARTITION BY movie_id ORDER BY month_start) AS change
+FROM m
+"""

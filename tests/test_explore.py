@@ -26,6 +26,7 @@ CASES = [
     ("category_rating_histogram", explore.category_rating_histogram, explore_sql.CATEGORY_RATING_HISTOGRAM_SQL),
     ("trending_categories_hourly", explore.trending_categories_hourly, clicks_sql.TRENDING_CATEGORIES_HOURLY_SQL),
     ("table_row_counts", explore.table_row_counts, explore_sql.TABLE_ROW_COUNTS_SQL),
+    ("movie_rating_trend", explore.movie_rating_trend, explore_sql.MOVIE_RATING_TREND_SQL),
 ]
 
 
