@@ -79,3 +79,14 @@ def test_decode_edge_cases(spark):
         if outcome == "valid":
             assert got[i][1] == movie, (i, got[i])
         assert (got[i][1] is not None and got[i][2]) == (outcome == "valid"), (i, got[i])
+
+
+def test_decode_report_keeps_a_quarantine(spark, sf001, tmp_path):
+    from tests.oracle import duck
+    target = str(tmp_path / "outcomes")
+    clicks.click_decode_report(spark, sf001, quarantine=target).collect()
+    got = sorted((r.topic_partition, r.topic_offset, r.outcome)
+                 for r in clicks.read_quarantine(spark, target).collect())
+    want = duck(sf001, f"SELECT topic_partition, topic_offset, outcome FROM ({clicks_sql.MESSAGE_OUTCOMES_SQL}) "
+                       "WHERE outcome <> 'valid'")
+    assert got == sorted(zip(want.topic_partition, want.topic_offset, want.outcome))
