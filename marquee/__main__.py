@@ -2,6 +2,7 @@
 
     python -m marquee JOB TABLES [--out PATH] [--show N] [--master URL]
     python -m marquee recommendations_for_key TABLES --key 42
+    python -m marquee --list
 
 ``TABLES`` is the folder holding ``<table>.parquet``.  The result is written
 as Parquet to ``--out`` (an existing folder is an error) or shown.  Streaming
@@ -35,8 +36,23 @@ def jobs() -> dict:
     return found
 
 
+def describe(available: dict) -> str:
+    """One line per job: its name and the first line of its docstring."""
+    width = max(len(name) for name in available)
+    lines = []
+    for name in sorted(available):
+        doc = (available[name].__doc__ or "").strip().splitlines()
+        lines.append(f"{name.ljust(width)}  {doc[0] if doc else ''}")
+    return "\n".join(lines)
+
+
 def main(argv: list[str] | None = None) -> int:
     available = jobs()
+    if argv is None:
+        argv = sys.argv[1:]
+    if argv[:1] == ["--list"]:
+        print(describe(available))
+        return 0
     parser = argparse.ArgumentParser(prog="python -m marquee", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", choices=sorted(available))
     parser.add_argument("tables", help="folder holding <table>.parquet")

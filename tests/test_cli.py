@@ -8,7 +8,7 @@ import sys
 
 import pyarrow.parquet as pq
 
-from marquee.__main__ import jobs
+from marquee.__main__ import describe, jobs
 from marquee.sources.stream import read_click_stream
 from marquee.streaming import jobs as stream_jobs
 from marquee.streaming.jobs import Trigger
@@ -20,6 +20,8 @@ def test_every_job_is_listed():
     names = set(jobs())
     assert {"decode_clicks", "hot_movie_stream", "movie_recommender", "store_upsert", "category_stats"} <= names
     assert "read_quarantine" not in names
+    listing = describe(jobs())
+    assert "true_click_top10" in listing and "The ten movies with the most valid clicks" in listing
 
 
 def test_runner_writes_a_job_result(sf0001, tmp_path):
