@@ -26,7 +26,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     once per reference to a field.
     """
     parsed = F.struct(click_fields(message_text(F.col("value"))).alias("json"))
-    return spread(messages).select("topic_partition", "topic_offset", "ingest_time", "value",
+    return spread(messages, keys=MESSAGE_KEY).select("topic_partition", "topic_offset", "ingest_time", "value",
                                    F.inline(F.array(parsed)))
 
 

@@ -111,23 +111,22 @@ def parse_canonical_int(text: Column, type_name: str = "bigint") -> Column:
     return F.when(value.cast("string") == text, value)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None, keys: Sequence[str] | None = None) -> DataFrame:
     """Spread a thin batch input over the cluster before CPU-heavy row work.
 
     A scan of a few large files can yield fewer partitions than there are
     cores; row-by-row parsing would then run on a handful of tasks.  Such
-    input is redistributed round-robin to ``min_partitions`` (the default
-    parallelism).  Inputs that already have enough partitions, and streams,
-    are returned unchanged, so at scale this adds no shuffle.
+    input is redistributed to ``min_partitions`` (by default the larger of
+    the default parallelism and the shuffle width): hashed on ``keys`` when
+    given, so that a later grouping on those keys needs no second shuffle,
+    else round-robin.  Inputs that already have enough partitions, and
+    streams, are returned unchanged, so at scale this adds no shuffle.
     """
     if df.isStreaming:
         return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    target = min_partitions or max(spark.sparkContext.defaultParallelism,
+                                   int(spark.conf.get("spark.sql.shuffle.partitions")))
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
-
-
-def preview(df: DataFrame, n: int, order_by: Sequence[str | Column]) -> DataFrame:
-    """The first ``n`` rows in a fixed order (a per-partition top-n, then a merge)."""
-    return df.orderBy(*order_by).limit(n)
+    return df.repartition(target, *keys) if keys else df.repartition(target)
