@@ -39,26 +39,20 @@ def shuffle_width(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def running_totals(df: DataFrame, group: str, order: str, totals: dict[str, Column | str],
-                   slices: int) -> DataFrame:
-    """Running sums over the rows before each row, per group, however large a group is.
-
-    ``order`` names a 64-bit hash column. Its range is cut into ``slices``
-    equal parts; each (group, slice) is summed by its own task, and a table of
-    ``groups * slices`` partial sums carries the totals from slice to slice.
-    ``totals`` maps new column names to the columns to sum. Rows equal in
-    ``order`` and every summed column are interchangeable.
+def running_totals(df: DataFrame, group: str, order: str, value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over the rows before each row of its ``group``, however large a group is.
+
+    ``order`` names a column of 64-bit hashes. Its range is cut into as many
+    slices as there are shuffle partitions; each (group, slice) is summed by
+    its own task, and a table with one row for each of them carries the totals
+    on. Rows that are equal in ``order`` and ``value`` are interchangeable.
     """
-    width = (1 << 64) // slices + 1
-    # The signed hash is moved to 0 .. 2^64 in decimal arithmetic, which holds it exactly.
-    part = F.floor((F.col(order).cast("decimal(20,0)") + F.lit(1 << 63)) / F.lit(width)).cast("int")
-    parts = df.withColumn("_slice", part)
-    sums = parts.groupBy(group, "_slice").agg(*[F.sum(c).alias(f"_sum_{n}") for n, c in totals.items()])
-    earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = sums.select(F.col(group).alias("_group"), F.col("_slice").alias("_of"), *[
-        F.coalesce(F.sum(f"_sum_{n}").over(earlier), F.lit(0)).alias(f"_sum_{n}") for n in totals])
-    within = (Window.partitionBy(group, "_slice").orderBy(order, *totals.values())
-              .rowsBetween(Window.unboundedPreceding, -1))
-    ranked = parts.withColumns({n: F.coalesce(F.sum(c).over(within), F.lit(0)) for n, c in totals.items()})
-    joined = ranked.join(carried, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_slice") == F.col("_of")))
-    return joined.select(*df.columns, *[(F.col(n) + F.col(f"_sum_{n}")).alias(n) for n in totals])
+    bits = max(1, (shuffle_width(df) - 1).bit_length())
+    sliced = df.withColumn("_slice", F.shiftright(order, 64 - bits))
+    before = Window.partitionBy("_group").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (sliced.groupBy(F.col(group).alias("_group"), F.col("_slice").alias("_of")).agg(F.sum(value).alias("_sum"))
+               .select("_group", "_of", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_carried")))
+    within = Window.partitionBy(group, "_slice").orderBy(order, value).rowsBetween(Window.unboundedPreceding, -1)
+    summed = sliced.withColumn("_before", F.coalesce(F.sum(value).over(within), F.lit(0)))
+    joined = summed.join(carried, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_slice") == F.col("_of")))
+    return joined.select(*df.columns, (F.col("_before") + F.col("_carried")).alias(name))
