@@ -53,7 +53,8 @@ def exchange_clustering(pairs: np.ndarray, classes: int, sweeps: int = 8) -> np.
             table[own] -= right
             table[:, own] -= left
             table[own, own] -= itself
-            rows, columns = table.sum(axis=1), table.sum(axis=0)
+            # Wherever the unit goes, its neighbours' classes keep the pairs they form with it.
+            rows, columns = table.sum(axis=1) + left, table.sum(axis=0) + right
             now = _xlogx(table)
             wider, taller = _xlogx(table + right) - now, _xlogx(table + left[:, None]) - now
             corner = np.diag(table)

@@ -75,6 +75,7 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), slop
 
 def arrange(documents: DataFrame, mix: DataFrame) -> DataFrame:
     """The documents as the mix uses them, whole, repeated where it reads them again, sorted by position."""
-    uses = mix.select("row_key", "positions").dropDuplicates(["row_key"]).select("row_key", F.explode("positions").alias("_position"))
-    placed = documents.withColumn("_key", row_key("doc_id", "text")).join(uses, F.col("_key") == F.col("row_key"))
-    return placed.orderBy("_position", "_key").select(*documents.columns)
+    uses = mix.select(F.col("row_key").alias("_used"), F.explode("positions").alias("_position"))
+    # Rows that repeat have a use each under one key; one of them stands for all.
+    texts = documents.withColumn("_key", row_key("doc_id", "text")).dropDuplicates(["_key"])
+    return texts.join(uses, F.col("_key") == F.col("_used")).orderBy("_position", "_key").select(*documents.columns)
