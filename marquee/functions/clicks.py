@@ -14,20 +14,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The two JSON fields of a click, read as raw text.  Keys match exactly
-# (``MovieId`` is not ``movieId``); malformed text lands in _corrupt_record.
-CLICK_JSON_SCHEMA = "movieId string, timestamp string, _corrupt_record string"
-JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
-
-# A decimal number: optional sign, digits, optional fraction and exponent.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
+# (``MovieId`` is not ``movieId``).  The message is read as the first element
+# of an array that ends in a marker: only then did the reader see it whole.
+CLICK_JSON_SCHEMA = "array<struct<movieId: string, timestamp: string, _end: int>>"
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# A decimal number: optional sign, digits, optional fraction; and one with an exponent.
+PLAIN_DECIMAL = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
+EXPONENT_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]*)?[eE][+-]?[0-9]+\z"
 # A click time: yyyy-MM-dd HH:mm:ss, space or T, optional fraction of a second.
 CLICK_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
-# JSON white space; after it is trimmed, an object's text must end with its
-# closing brace (the JSON reader stops after the first object and would
-# otherwise accept trailing garbage).
-JSON_WHITESPACE = " \t\r\n"
-
 # Decode outcomes, in the order they are tested.
 OUTCOMES = ("empty", "bad_json", "missing_field", "bad_movie_id", "bad_timestamp", "valid")
 
@@ -38,15 +35,16 @@ def message_text(value: Column) -> Column:
 
 
 def click_fields(text: Column) -> Column:
-    """Struct of ``movieId``, ``timestamp`` and ``_corrupt_record`` texts."""
-    return F.from_json(text, CLICK_JSON_SCHEMA, JSON_OPTIONS)
+    """The message and the marker after it, as an array; exactly two elements if the message is one JSON object."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":1}]')), CLICK_JSON_SCHEMA, JSON_OPTIONS)
 
 
 def parse_movie_id(text: Column) -> Column:
     """Integer part of a decimal id (``12.5`` gives 12); null when the text is
     not a decimal number or the id does not fit a signed 32-bit integer."""
-    as_decimal = text.try_cast("decimal(38,9)")
-    return F.when(text.rlike(DECIMAL_TEXT), as_decimal.try_cast("int"))
+    whole = F.regexp_extract(text, PLAIN_DECIMAL, 1)
+    return (F.when(whole != "", whole.try_cast("int"))
+            .when(text.rlike(EXPONENT_DECIMAL), text.try_cast("decimal(38,27)").try_cast("int")))
 
 
 def parse_click_time(text: Column) -> Column:
@@ -61,7 +59,7 @@ def parse_click_time(text: Column) -> Column:
 def decode_columns(value: Column, fields: Column) -> dict[str, Column]:
     """Column expressions for ``movie_id``, ``click_time`` and ``outcome``.
 
-    ``fields`` is the parsed ``click_fields`` struct of the message.  The
+    ``fields`` is the parsed ``click_fields`` array of the message.  The
     outcome is the first rule that applies: ``empty`` (null or no bytes),
     ``bad_json`` (not UTF-8 or not a JSON object), ``missing_field``
     (``movieId`` or ``timestamp`` absent or JSON null), ``bad_movie_id``,
@@ -70,15 +68,16 @@ def decode_columns(value: Column, fields: Column) -> dict[str, Column]:
     exactly when its outcome is ``valid``.
     """
     text = message_text(value)
-    well_formed = (F.is_valid_utf8(text) & fields.isNotNull() & fields["_corrupt_record"].isNull()
-                   & F.endswith(F.rtrim(text, F.lit(JSON_WHITESPACE)), F.lit("}")))
-    movie_text = fields["movieId"]
-    time_text = fields["timestamp"]
+    message = F.get(fields, F.lit(0))
+    well_formed = F.coalesce(F.is_valid_utf8(text) & (F.size(fields) == 2) & message.isNotNull()
+                             & (F.get(fields, F.lit(1))["_end"] == 1), F.lit(False))
+    movie_text = message["movieId"]
+    time_text = message["timestamp"]
     movie_id = F.when(well_formed, parse_movie_id(movie_text))
     click_time = F.when(well_formed, parse_click_time(time_text))
     outcome = (
         F.when(value.isNull() | (F.length(value) == 0), F.lit("empty"))
-        .when(~F.coalesce(well_formed, F.lit(False)), F.lit("bad_json"))
+        .when(~well_formed, F.lit("bad_json"))
         .when(movie_text.isNull() | time_text.isNull(), F.lit("missing_field"))
         .when(movie_id.isNull(), F.lit("bad_movie_id"))
         .when(click_time.isNull(), F.lit("bad_timestamp"))

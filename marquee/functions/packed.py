@@ -64,7 +64,7 @@ def score_text_one_decimal(score_text: Column, score: Column) -> Column:
     Rounding the text (not the binary double) gives 4.5 for ``4.45``; a NaN
     score shows as ``0.0``.
     """
-    exact = score_text.try_cast("decimal(38,12)")
+    exact = F.coalesce(score_text.try_cast("decimal(38,27)"), score_text.try_cast("decimal(38,12)"))
     rounded = F.round(exact, 1).cast("decimal(38,1)").cast("string")
     return (F.when(F.isnan(score), F.lit("0.0"))
             .when(rounded.isNotNull(), rounded)

@@ -8,7 +8,7 @@ compared exactly as stored, and a null category is a group of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.time import utc_date, utc_hour
@@ -83,8 +83,8 @@ def user_profiles(ratings: DataFrame) -> DataFrame:
 
 def matrix_sparsity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Share of empty cells in the raters-by-catalogue-movies matrix."""
-    cells = (counted_ratings(ratings).select("user_id", "movie_id")
-             .join(catalogue_ids(movies), "movie_id", "left_semi").distinct())
+    cells = (counted_ratings(ratings).select("user_id", "movie_id").distinct()
+             .join(catalogue_ids(movies), "movie_id", "left_semi"))
     matrix = cells.agg(F.count_distinct("user_id").alias("n_users"), F.count(F.lit(1)).alias("n_cells"))
     catalogue = movies.agg(F.count_distinct("movie_id").alias("n_movies"))
     row = one_row(matrix, catalogue)
@@ -258,6 +258,52 @@ def hourly_top_categories(clicks: DataFrame, movies: DataFrame, n: int = 5) -> D
     return top.select("hour_start", F.col("rank").cast("int").alias("rank"), "category", "click_count")
 
 
+def category_board_changes(top: DataFrame) -> DataFrame:
+    """One row per hour of ``hourly_top_categories``: the board's size and leader, and whether the board changed.
+
+    Only the order of the categories counts, compared with the previous hour
+    that has clicks; the first hour is changed.  The comparison runs over one
+    short row per hour.
+    """
+    entries = F.array_sort(F.collect_list(F.struct("rank", "category", "click_count")))
+    boards = top.groupBy("hour_start").agg(entries.alias("board"))
+    names = F.transform("board", lambda e: F.struct(e["category"].alias("category")))
+    before = F.lag(names).over(Window.orderBy("hour_start"))
+    leader = F.col("board")[0]
+    return boards.select("hour_start", F.size("board").alias("board_size"), leader["category"].alias("leader_category"),
+                         leader["click_count"].alias("leader_clicks"), (~names.eqNullSafe(before)).alias("changed"))
+
+
+def clean_catalogue(movies: DataFrame) -> DataFrame:
+    """One row per movie, with its smallest title and one spelling for each category.
+
+    Outer spaces go, and empty text is null.  Categories that differ only in
+    case take the spelling that most rows use, ties going to the smallest.
+    """
+    def tidy(name: str):
+        return F.nullif(F.trim(name), F.lit("")).alias(name)
+
+    rows = movies.select("movie_id", tidy("title"), tidy("category")).withColumn("folded", F.lower("category"))
+    used = rows.where(F.col("folded").isNotNull()).groupBy("folded", "category").agg(F.count(F.lit(1)).alias("n"))
+    spelling = used.groupBy("folded").agg(F.min(F.struct(-F.col("n"), "category"))["category"].alias("spelling"))
+    narrow = rows.groupBy("movie_id", "folded").agg(F.min("title").alias("title"))
+    return (narrow.join(spelling, "folded", "left").groupBy("movie_id")
+            .agg(F.min("title").alias("title"), F.min("spelling").alias("category")))
+
+
+def rating_fault(movie_id: Column, rating: Column) -> Column:
+    """Why a rating is unusable: ``no_movie``, ``no_rating`` or ``off_scale``; null if it is usable."""
+    return (F.when(movie_id.isNull(), "no_movie").when(rating.isNull(), "no_rating")
+            .when(~rating.isin(HALF_STEPS), "off_scale"))
+
+
+def current_ratings(ratings: DataFrame) -> DataFrame:
+    """Each user's latest usable rating per movie; a rating without a time is older than any, the highest wins a tie."""
+    usable = ratings.where(rating_fault(F.col("movie_id"), F.col("rating")).isNull())
+    latest = usable.groupBy("user_id", "movie_id").agg(F.max(F.struct("rated_at", "rating")).alias("latest"))
+    return latest.select("user_id", "movie_id", "latest.rating", "latest.rated_at")
+
+
 def movie_rating_trend(ratings: DataFrame) -> DataFrame:
     """Per movie and UTC month: counted ratings, their mean, and the change
     against the movie's previous month with ratings (null for its first).

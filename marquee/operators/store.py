@@ -130,9 +130,9 @@ def store_catalogue_coverage(store: DataFrame, movies: DataFrame) -> DataFrame:
 def lookup_hit_rate(requests: DataFrame, store: DataFrame) -> DataFrame:
     """Per UTC day: requests, requests whose key is stored exactly, and their share."""
     keys = store.select(F.col("row_key").alias("user_key")).distinct().withColumn("hit", F.lit(1))
-    return (requests.join(keys, "user_key", "left")
-            .groupBy(utc_date(F.col("requested_at")).alias("day"))
-            .agg(F.count(F.lit(1)).alias("n_requests"), F.count("hit").alias("n_hits"))
+    per_key = requests.groupBy(utc_date(F.col("requested_at")).alias("day"), "user_key").agg(F.count(F.lit(1)).alias("n"))
+    return (per_key.join(keys, "user_key", "left").groupBy("day")
+            .agg(F.sum("n").alias("n_requests"), F.coalesce(F.sum(F.col("n") * F.col("hit")), F.lit(0)).alias("n_hits"))
             .withColumn("hit_rate", F.col("n_hits") / F.col("n_requests")))
 
 
@@ -152,10 +152,12 @@ def pack_recommendations(recs: DataFrame, score_text: Column | None = None) -> D
 def upsert(store: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Replace the rows of keys in ``new_rows``; keep every other stored row.
 
-    ``source`` tells ``new`` rows from ``kept`` ones.  Applying the same new
+    ``source`` tells ``new`` rows from ``kept`` ones; ``cell_ts`` is the time of
+    this call for new rows and unchanged for the others (null if not stored).  Applying the same new
     rows twice gives the same store.
     """
-    fresh = new_rows.select("row_key", "packed", F.lit("new").alias("source"))
+    written = F.col("cell_ts") if "cell_ts" in store.columns else F.lit(None).cast("timestamp")
+    fresh = new_rows.select("row_key", "packed", F.current_timestamp().alias("cell_ts"), F.lit("new").alias("source"))
     kept = (store.join(new_rows.select("row_key"), "row_key", "left_anti")
-            .select("row_key", "packed", F.lit("kept").alias("source")))
+            .select("row_key", "packed", written.alias("cell_ts"), F.lit("kept").alias("source")))
     return fresh.unionByName(kept)

@@ -18,15 +18,15 @@ def click_log_replay(spark: SparkSession, tables: str, target: str | None = None
     Every data line is written once to ``<target>/lines`` with its field
     count: lines with exactly two fields carry their message, the others are
     the quarantine (file and line number) instead of stopping the run.
-    Messages also go to the click topic when ``kafka_servers`` is given.  A
-    write failure raises.  Returns the messages, keyed by file and line.
+    The messages go to the click topic: Kafka when ``kafka_servers`` is given,
+    else the folder ``<target>/topic``, which the streaming jobs read.  A write
+    failure raises.  Returns the messages, keyed by file and line.
     """
     root = target or work_path(spark, "click_log_replay")
     ops.replay_messages(read_table(spark, tables, "click_log_lines")).write.parquet(f"{root}/lines")
     written = spark.read.parquet(f"{root}/lines")
     messages = written.where(F.col("n_fields") == 2).select("file_name", "line_no", "value")
-    if kafka_servers:
-        publish_clicks(messages, f"{root}/topic", kafka_servers=kafka_servers)
+    publish_clicks(messages, f"{root}/topic", kafka_servers=kafka_servers)
     return messages
 
 

@@ -128,3 +128,26 @@ def table_row_counts(spark: SparkSession, tables: str) -> DataFrame:
     counts = [ops.row_count(read_table(spark, tables, name)).select(F.lit(name).alias("table_name"), "n_rows")
               for name in INPUT_TABLES]
     return reduce(lambda a, b: a.unionByName(b), counts)
+
+
+def category_trend_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """In which hours the ranking of the five most clicked categories changed."""
+    return ops.category_board_changes(trending_categories_hourly(spark, tables))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def clean_catalogue(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """Write the catalogue as a look-up table with one row per movie, and return it."""
+    return _written(ops.clean_catalogue(_movies(spark, tables)), target or work_path(spark, "clean_catalogue"))
+
+
+def current_ratings(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """Write each user's current rating per movie to ``current``, unusable rows with their reason to ``quarantine``."""
+    root, ratings = target or work_path(spark, "current_ratings"), _ratings(spark, tables)
+    faults = ratings.withColumn("reason", ops.rating_fault(F.col("movie_id"), F.col("rating"))).where("reason is not null")
+    faults.write.parquet(f"{root}/quarantine")
+    return _written(ops.current_ratings(ratings), f"{root}/current")

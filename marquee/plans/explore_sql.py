@@ -106,3 +106,18 @@ SELECT movie_id, month_start, n_ratings, avg_rating,
        avg_rating - lag(avg_rating) OVER (PARTITION BY movie_id ORDER BY month_start) AS change
 FROM m
 """
+
+CURRENT_RATINGS_SQL = """
+SELECT user_id, movie_id, rating, rated_at
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC NULLS LAST, rating DESC) AS place
+      FROM ratings WHERE movie_id IS NOT NULL AND rating BETWEEN 0.5 AND 5 AND rating * 2 = floor(rating * 2))
+WHERE place = 1
+"""
+
+CLEAN_CATALOGUE_SQL = """
+WITH tidy AS (SELECT movie_id, nullif(trim(title, ' '), '') AS title, nullif(trim(category, ' '), '') AS category FROM movies),
+spellings AS (SELECT lower(category) AS folded, category, row_number() OVER (PARTITION BY lower(category) ORDER BY count(*) DESC, category) AS place
+              FROM tidy WHERE category IS NOT NULL GROUP BY category)
+SELECT movie_id, min(title) AS title, min(s.category) AS category
+FROM tidy t LEFT JOIN spellings s ON lower(t.category) = s.folded AND s.place = 1 GROUP BY movie_id
+"""

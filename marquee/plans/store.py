@@ -12,8 +12,9 @@ from marquee.sources import versioned
 from marquee.sources.tables import read_table
 
 
-def _store(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "reco_store")
+def _store(spark: SparkSession, tables: str, store_root: str | None = None) -> DataFrame:
+    """The store as dumped with the tables, or the current version of the one refreshed at ``store_root``."""
+    return versioned.read_current(spark, store_root) if store_root else read_table(spark, tables, "reco_store")
 
 
 def store_unpack(spark: SparkSession, tables: str) -> DataFrame:
@@ -22,29 +23,29 @@ def store_unpack(spark: SparkSession, tables: str) -> DataFrame:
     return items.select("row_key", "position", "movie_id", "title", "score")
 
 
-def recommendation_lookup(spark: SparkSession, tables: str) -> DataFrame:
+def recommendation_lookup(spark: SparkSession, tables: str, store_root: str | None = None) -> DataFrame:
     """Every request's store row by exact key, unpacked into display cards."""
-    return ops.lookup_recommendations(_store(spark, tables), read_table(spark, tables, "reco_requests"))
+    return ops.lookup_recommendations(_store(spark, tables, store_root), read_table(spark, tables, "reco_requests"))
 
 
-def recommendations_for_key(spark: SparkSession, tables: str, key: str) -> DataFrame:
+def recommendations_for_key(spark: SparkSession, tables: str, key: str, store_root: str | None = None) -> DataFrame:
     """Display cards for one typed key, as the look-up page shows them.
 
     The key is matched exactly; an unknown key gives no rows.
     """
-    items = ops.lookup_key(_store(spark, tables), key)
+    items = ops.lookup_key(_store(spark, tables, store_root), key)
     cards = ops.recommendation_cards(items)
     return cards.select("row_key", "position", "movie_id", "display_title", "score", "score_text", "stars")
 
 
-def user_key_listing(spark: SparkSession, tables: str) -> DataFrame:
+def user_key_listing(spark: SparkSession, tables: str, store_root: str | None = None) -> DataFrame:
     """All stored keys sorted as text, with their position."""
-    return ops.list_users(_store(spark, tables))
+    return ops.list_users(_store(spark, tables, store_root))
 
 
-def stale_store_users(spark: SparkSession, tables: str) -> DataFrame:
+def stale_store_users(spark: SparkSession, tables: str, store_root: str | None = None) -> DataFrame:
     """Stored keys that match no user in the ratings."""
-    return ops.stale_store_users(_store(spark, tables), read_table(spark, tables, "ratings"))
+    return ops.stale_store_users(_store(spark, tables, store_root), read_table(spark, tables, "ratings"))
 
 
 def store_quality_audit(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,10 +14,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators import trending
 from marquee.operators.history import HISTORY_COLUMNS
+from marquee.plans.clicklog import click_log_replay
 from marquee.session import work_path
 from marquee.sources import versioned
 from marquee.sources.stream import read_click_stream
+from marquee.sources.tables import table_path
 from marquee.streaming import jobs
 from marquee.streaming.jobs import Trigger
 
@@ -26,6 +29,10 @@ TOPIC_FILE = "click_messages.parquet"
 
 
 def _messages(spark: SparkSession, tables: str, file_glob: str, max_files: int | None) -> DataFrame:
+    """The topic of a folder of tables: one file, or a folder of part files, as any large table is stored."""
+    table = table_path(tables, "click_messages")
+    if file_glob == TOPIC_FILE and versioned.is_folder(spark, table):
+        return read_click_stream(spark, table, max_files_per_trigger=max_files)
     return read_click_stream(spark, tables, file_glob=file_glob, max_files_per_trigger=max_files)
 
 
@@ -61,7 +68,7 @@ def stream_snapshot_history(spark: SparkSession, tables: str, root: str | None =
                             max_files: int | None = None) -> DataFrame:
     """The history the trending stream appends: one full snapshot per micro-batch."""
     history, checkpoint = _run_hot_movie_stream(spark, tables, root, trigger, file_glob, max_files, 0)
-    rows = spark.read.parquet(history).where(F.col("stream_key") == jobs.stream_key(checkpoint))
+    rows = versioned.read_sink(spark, history, jobs.HISTORY_SINK).where(F.col("stream_key") == jobs.stream_key(checkpoint))
     return rows.select(*HISTORY_COLUMNS)
 
 
@@ -72,7 +79,7 @@ def clean_click_stream(spark: SparkSession, tables: str, root: str | None = None
     query = jobs.start_clean_click_stream(_messages(spark, tables, file_glob, max_files), f"{root}/clean",
                                           f"{root}/quarantine", f"{root}/checkpoint", trigger)
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/clean").select("topic_partition", "topic_offset", "movie_id", "click_time")
+    return versioned.read_sink(spark, f"{root}/clean", jobs.CLEAN_SINK).select("topic_partition", "topic_offset", "movie_id", "click_time")
 
 
 def minute_click_counts_stream(spark: SparkSession, tables: str, root: str | None = None,
@@ -94,6 +101,8 @@ def live_top10_stream(spark: SparkSession, tables: str, root: str | None = None,
     query = jobs.start_live_top10(_messages(spark, tables, file_glob, max_files), f"{root}/board",
                                   f"{root}/checkpoint", trigger, dedup_horizon=dedup_horizon)
     query.awaitTermination()
+    if versioned.current_version(spark, f"{root}/board") is None:
+        return spark.createDataFrame([], "rank int, movie_id int, click_count bigint")
     board = versioned.read_current(spark, f"{root}/board")
     return board.select(F.col("rank").cast("int").alias("rank"), F.col("movie_id").cast("int").alias("movie_id"),
                         "click_count")
@@ -112,5 +121,15 @@ def watermarked_click_counts(spark: SparkSession, tables: str, root: str | None
     query = jobs.start_watermarked_counts(_messages(spark, tables, file_glob, max_files), f"{root}/counts",
                                           f"{root}/checkpoint", delay=delay, trigger=trigger, mode=mode)
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/counts").select(
+    return versioned.read_sink(spark, f"{root}/counts", jobs.WINDOW_SINK).select(
         "window_start", "window_end", F.col("movie_id").cast("int").alias("movie_id"), "click_count")
+
+
+def click_log_to_dashboard(spark: SparkSession, tables: str, root: str | None = None, n: int = 10) -> DataFrame:
+    """From raw click-log files to the dashboard: replay them into a topic, stream it, rank its last snapshot."""
+    root = root or work_path(spark, "click_log_to_dashboard")
+    click_log_replay(spark, tables, f"{root}/replay")
+    history, checkpoint = _run_hot_movie_stream(spark, f"{root}/replay/topic", f"{root}/stream", RUN_TO_END, "*.parquet", None, 0)
+    totals = trending.click_totals(jobs.final_snapshot(spark, history, checkpoint))
+    board = trending.ranked_leaderboard(totals, n)
+    return board.select(F.col("rank").cast("int").alias("rank"), F.col("movie_id").cast("int").alias("movie_id"), "label", "click_count")

@@ -47,7 +47,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  When
     neither is set and the master is local, a fresh temporary folder is
-    created and registered in both places.
+    created and registered with the context.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
@@ -58,7 +58,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="marquee-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

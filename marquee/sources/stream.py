@@ -46,9 +46,10 @@ def publish_clicks(messages: DataFrame, target: str, *, kafka_servers: str | Non
                    topic: str = "movie_logs") -> None:
     """Send keyless text messages (a ``value`` column) to the click topic.
 
-    Without ``kafka_servers`` the messages are written as a text folder at
-    ``target``, one message per line; an existing folder is an error, so a
-    failed or repeated write never goes unnoticed.
+    Without ``kafka_servers`` the messages are written to the folder ``target``
+    in the landed form that ``read_click_stream`` reads, each under its own
+    offset; an existing folder is an error, so a failed or repeated write
+    never goes unnoticed.
     """
     values = messages.select(F.col("value").cast("string").alias("value"))
     if kafka_servers:
@@ -56,4 +57,6 @@ def publish_clicks(messages: DataFrame, target: str, *, kafka_servers: str | Non
          .option("kafka.bootstrap.servers", kafka_servers)
          .option("topic", topic).save())
     else:
-        values.write.mode("errorifexists").text(target)
+        landed = values.select(F.lit(0).alias("topic_partition"), F.monotonically_increasing_id().alias("topic_offset"),
+                               F.current_timestamp().alias("ingest_time"), F.col("value").cast("binary").alias("value"))
+        landed.write.mode("errorifexists").parquet(target)

@@ -42,6 +42,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder (false if there is nothing)."""
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
+def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a streaming job has written to a Parquet folder so far; empty before its first rows."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest committed version, or None for a new table."""
     root = root.rstrip("/")

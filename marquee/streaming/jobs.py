@@ -27,6 +27,16 @@ from marquee.sources import versioned
 
 DEFAULT_TRIGGER = "5 seconds"
 
+# What the jobs write.  Sinks are read with these, so one that has no rows yet reads as empty.
+HISTORY_SINK = ("run_id string, written_at timestamp, window_start timestamp, window_end timestamp, movie_id bigint, "
+                "click_count bigint, stream_key string, batch_id bigint")
+CLEAN_SINK = "topic_offset bigint, movie_id int, click_time timestamp, topic_partition int"
+QUARANTINE_SINK = "topic_offset bigint, outcome string, topic_partition int"
+MINUTE_SINK = "minute_start timestamp, movie_id int, click_count bigint, day date, hour int"
+WINDOW_SINK = "window_start timestamp, window_end timestamp, movie_id int, click_count bigint"
+# Files that one hour of a keyed table is written as, each by its own task.
+FILES_PER_HOUR = 8
+
 
 @dataclass(frozen=True)
 class Trigger:
@@ -129,9 +139,9 @@ def start_hot_movie_stream(messages: DataFrame, history: str, checkpoint: str, r
 
 def final_snapshot(spark: SparkSession, history: str, checkpoint: str) -> DataFrame:
     """The last snapshot a trending query wrote: its state after all input."""
-    rows = spark.read.parquet(history).where(F.col("stream_key") == stream_key(checkpoint))
-    last = rows.agg(F.max("batch_id")).scalar()
-    return rows.where(F.col("batch_id") == last)
+    rows = versioned.read_sink(spark, history, HISTORY_SINK).where(F.col("stream_key") == stream_key(checkpoint))
+    last = rows.agg(F.max("batch_id")).first()[0]
+    return rows.where(F.col("batch_id") == F.lit(last).cast("bigint"))
 
 
 def console_sink(counts: DataFrame, checkpoint: str, trigger: Trigger = Trigger(),
@@ -163,7 +173,7 @@ def clean_click_writer(clean: str, quarantine: str) -> Callable[[DataFrame, int]
     partitioned by topic partition, and Parquet statistics skip row groups
     outside the offset range, so each batch reads a small slice.
     """
-    def append_new(rows: DataFrame, path: str, spark: SparkSession) -> None:
+    def append_new(rows: DataFrame, path: str, schema: str, spark: SparkSession) -> None:
         if versioned.exists(spark, path):
             bounds = rows.groupBy("topic_partition").agg(F.min("topic_offset").alias("lo"),
                                                          F.max("topic_offset").alias("hi")).collect()
@@ -171,7 +181,7 @@ def clean_click_writer(clean: str, quarantine: str) -> Callable[[DataFrame, int]
             for b in bounds:
                 cond = cond | ((F.col("topic_partition") == b.topic_partition)
                                & F.col("topic_offset").between(b.lo, b.hi))
-            existing = spark.read.parquet(path).where(cond).select(*MESSAGE_KEY)
+            existing = versioned.read_sink(spark, path, schema).where(cond).select(*MESSAGE_KEY)
             rows = rows.join(existing, MESSAGE_KEY, "left_anti")
         rows.write.mode("append").partitionBy("topic_partition").parquet(path)
 
@@ -183,8 +193,8 @@ def clean_click_writer(clean: str, quarantine: str) -> Callable[[DataFrame, int]
                      .select(*MESSAGE_KEY, "movie_id", "click_time").dropDuplicates(MESSAGE_KEY))
             dropped = (decoded.where(F.col("outcome") != "valid")
                        .select(*MESSAGE_KEY, "outcome").dropDuplicates(MESSAGE_KEY))
-            append_new(valid, clean, spark)
-            append_new(dropped, quarantine, spark)
+            append_new(valid, clean, CLEAN_SINK, spark)
+            append_new(dropped, quarantine, QUARANTINE_SINK, spark)
         finally:
             decoded.unpersist()
     return write
@@ -228,8 +238,9 @@ def keyed_merge_writer(table: str, key: list[str], time_col: str) -> Callable[[D
                 kept = stored.join(updated.select(*key), key, "left_anti")
                 checkpoint_root(spark)
                 merged = kept.unionByName(updated).checkpoint(eager=True)
-            # One writer per hour: each touched hour becomes one file, not one per task.
-            (merged.repartition("day", "hour").write.mode("overwrite")
+            # A few writers per hour: no task gets a whole busy hour, and no hour a file from every task.
+            spread = F.pmod(F.xxhash64(*key), F.lit(FILES_PER_HOUR))
+            (merged.repartition("day", "hour", spread).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("day", "hour").parquet(table))
         finally:
             updated.unpersist()
@@ -254,7 +265,7 @@ def start_minute_counts(messages: DataFrame, table: str, checkpoint: str, trigge
 
 def current_minute_counts(spark: SparkSession, table: str) -> DataFrame:
     """The keyed result of ``start_minute_counts``: one row per minute and movie."""
-    return spark.read.parquet(table).select(
+    return versioned.read_sink(spark, table, MINUTE_SINK).select(
         "minute_start", (F.col("minute_start") + F.expr("INTERVAL 1 MINUTE")).alias("minute_end"),
         "movie_id", "click_count")
 

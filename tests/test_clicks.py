@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from marquee.functions.clicks import parse_movie_id
+from marquee.operators.clicks import decode_messages
 from marquee.plans import clicks, clicks_sql
 from tests.oracle import assert_same
 
@@ -90,3 +93,19 @@ def test_decode_report_keeps_a_quarantine(spark, sf001, tmp_path):
     want = duck(sf001, f"SELECT topic_partition, topic_offset, outcome FROM ({clicks_sql.MESSAGE_OUTCOMES_SQL}) "
                        "WHERE outcome <> 'valid'")
     assert got == sorted(zip(want.topic_partition, want.topic_offset, want.outcome))
+
+
+def test_only_one_whole_json_object_is_a_message(spark):
+    good = '{"movieId":12,"timestamp":"2026-03-02 10:00:01"}'
+    # Made-up damaged messages that a lenient JSON reader takes for clicks.
+    texts = [good + "}", good + good, good + ' x}', good.replace('"', "'"), good.replace("12", "NaN"), "[" + good + "]", good + "," + good, "null"]
+    df = spark.createDataFrame([(0, i, None, bytearray(t.encode())) for i, t in enumerate([good, f" {good}\n", *texts])],
+                               "topic_partition int, topic_offset bigint, ingest_time timestamp, value binary")
+    got = {r.topic_offset: r.outcome for r in decode_messages(df).collect()}
+    assert [got[i] for i in range(len(got))] == ["valid"] * 2 + ["bad_json"] * len(texts)
+
+
+def test_the_fraction_of_an_id_is_cut_not_rounded(spark):
+    ids = ["12.9999999999", "2147483647.9999999999", "1.25e1", "2147483648", "-3.7", "12."]
+    df = spark.createDataFrame([(i,) for i in ids], "id string")
+    assert [r[0] for r in df.select(parse_movie_id(F.col("id"))).collect()] == [12, 2147483647, 12, None, -3, 12]

@@ -56,8 +56,8 @@ keys = st.lists(st.sampled_from(["1", "2", "01", " 5", "5", "abc", "100"]), uniq
 def test_upsert_is_idempotent_and_keeps_other_rows(spark, old, new):
     store = spark.createDataFrame([(k, f"old-{k}") for k in old], "row_key string, packed string")
     fresh = spark.createDataFrame([(k, f"new-{k}") for k in new], "row_key string, packed string")
-    once = ops.upsert(store, fresh)
-    twice = ops.upsert(once, fresh)
+    once = ops.upsert(store, fresh).drop("cell_ts")
+    twice = ops.upsert(once, fresh).drop("cell_ts")
     rows = sorted(map(tuple, once.collect()))
     assert rows == sorted(map(tuple, twice.collect()))
     assert {r[0] for r in rows} == set(old) | set(new)

@@ -49,9 +49,7 @@ def test_published_messages_decode_back(spark, sf0001, tmp_path):
     messages = clicks.select(encode_click(F.col("movie_id").cast("string"),
                                           format_click_time(F.col("click_time"))).alias("value"))
     publish_clicks(messages, str(tmp_path / "topic"))
-    text = spark.read.text(str(tmp_path / "topic"))
-    landed = text.select(F.lit(0).alias("topic_partition"), F.monotonically_increasing_id().alias("topic_offset"),
-                         F.current_timestamp().alias("ingest_time"), F.col("value").cast("binary").alias("value"))
+    landed = spark.read.parquet(str(tmp_path / "topic"))
     again = sorted(map(tuple, decode_clicks(landed).select("movie_id", "click_time").collect()))
     # The producer's format has whole seconds, so fractions do not survive the trip.
     whole = clicks.select("movie_id", F.date_trunc("second", "click_time").alias("click_time"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 
 from marquee.operators import store as ops
@@ -44,12 +46,14 @@ def test_unpack_delimiter_cases(spark):
 
 
 def test_upsert_keeps_absent_users_and_is_idempotent(spark):
-    old = spark.createDataFrame([("1", "a", None), ("2", "b", None)], "row_key string, packed string, cell_ts timestamp")
+    then = datetime.datetime(2025, 7, 1, 12)
+    old = spark.createDataFrame([("1", "a", then), ("2", "b", then)], "row_key string, packed string, cell_ts timestamp")
     new = spark.createDataFrame([("2", "B"), ("3", "C")], "row_key string, packed string")
     once = ops.upsert(old, new)
-    assert sorted(map(tuple, once.collect())) == [("1", "a", "kept"), ("2", "B", "new"), ("3", "C", "new")]
+    assert sorted((r.row_key, r.packed, r.source) for r in once.collect()) == [("1", "a", "kept"), ("2", "B", "new"), ("3", "C", "new")]
+    assert {r.row_key for r in once.collect() if r.cell_ts == then} == {"1"}
     twice = ops.upsert(once, new)
-    assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+    assert sorted(map(tuple, twice.drop("cell_ts").collect())) == sorted(map(tuple, once.drop("cell_ts").collect()))
 
 
 def test_cards_round_half_up_and_fallback_title(spark):

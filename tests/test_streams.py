@@ -211,3 +211,46 @@ def test_streams_equal_batch_on_odd_rows(spark, odd, odd_topic_parts, tmp_path):
     board = streams.live_top10_stream(spark, odd_topic_parts, root=str(tmp_path / "board"), file_glob="*.parquet",
                                       max_files=1)
     assert_same(board, odd, clicks_sql.TRUE_CLICK_TOP10_SQL)
+
+
+def _topic(spark, folder, *batches):
+    """A made-up topic: one part file per batch of (offset, text)."""
+    for rows in batches:
+        df = spark.createDataFrame([(0, o, None, bytearray(t.encode())) for o, t in rows],
+                                   "topic_partition int, topic_offset bigint, ingest_time timestamp, value binary")
+        df.coalesce(1).write.mode("append").parquet(f"{folder}/click_messages.parquet")
+    return str(folder)
+
+
+GOOD = '{"movieId":%d,"timestamp":"2026-03-02 10:00:0%d"}'
+
+
+def test_streams_read_a_topic_stored_as_a_folder_of_parts(spark, tmp_path):
+    tables = _topic(spark, tmp_path / "t", [(1, GOOD % (5, 1)), (2, "{")], [(3, GOOD % (5, 2))], [(4, GOOD % (6, 3))])
+    clean = streams.clean_click_stream(spark, tables, root=str(tmp_path / "clean"), max_files=1)
+    assert sorted((r.topic_offset, r.movie_id) for r in clean.collect()) == [(1, 5), (3, 5), (4, 6)]
+    board = streams.live_top10_stream(spark, tables, root=str(tmp_path / "board"))
+    assert [(r.movie_id, r.click_count) for r in board.orderBy("rank").collect()] == [(5, 2), (6, 1)]
+
+
+def test_clean_clicks_survive_batches_without_bad_or_without_valid_messages(spark, tmp_path):
+    for name, batches in {"good first": [[(1, GOOD % (5, 1))], [(2, "{")]], "bad first": [[(1, "{")], [(2, GOOD % (5, 1))]]}.items():
+        tables = _topic(spark, tmp_path / name / "t", *batches)
+        got = streams.clean_click_stream(spark, tables, root=str(tmp_path / name / "out"), max_files=1)
+        assert [r.movie_id for r in got.collect()] == [5], name
+
+
+def test_a_topic_without_valid_clicks_gives_no_rows(spark, tmp_path):
+    tables = _topic(spark, tmp_path / "t", [(1, "{"), (2, "[]")])
+    for job in (streams.clean_click_stream, streams.minute_click_counts_stream, streams.hot_movie_stream,
+                streams.stream_snapshot_history, streams.live_top10_stream, streams.watermarked_click_counts):
+        assert job(spark, tables, root=str(tmp_path / job.__name__)).count() == 0, job.__name__
+
+
+def test_log_lines_reach_the_dashboard(spark, tmp_path):
+    # Made-up log lines: a header, three clicks, one with a third field, one broken id.
+    lines = ["movieId,timestamp", "7,2026-03-02 10:00:01", "7,2026-03-02 10:00:09", "8,2026-03-02 10:00:02", "8,2026-03-02 10:00:02,x", "?,2026-03-02 10:00:02"]
+    rows = spark.createDataFrame([("a.csv", i + 1, text) for i, text in enumerate(lines)], "file_name string, line_no bigint, line string")
+    rows.write.parquet(str(tmp_path / "t" / "click_log_lines.parquet"))
+    board = streams.click_log_to_dashboard(spark, str(tmp_path / "t"), root=str(tmp_path / "out"))
+    assert [(r["rank"], r.movie_id, r.click_count) for r in board.orderBy("rank").collect()] == [(1, 7, 4), (2, 8, 2)]
