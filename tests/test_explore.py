@@ -27,6 +27,8 @@ CASES = [
     ("trending_categories_hourly", explore.trending_categories_hourly, clicks_sql.TRENDING_CATEGORIES_HOURLY_SQL),
     ("table_row_counts", explore.table_row_counts, explore_sql.TABLE_ROW_COUNTS_SQL),
     ("movie_rating_trend", explore.movie_rating_trend, explore_sql.MOVIE_RATING_TREND_SQL),
+    ("clean_catalogue", explore.clean_catalogue, explore_sql.CLEAN_CATALOGUE_SQL),
+    ("current_ratings", explore.current_ratings, explore_sql.CURRENT_RATINGS_SQL),
 ]
 
 
@@ -83,3 +85,12 @@ def test_approx_rating_quantiles_within_one_percent(spark, sf001):
             assert lo < hi, "estimate must occur among the ratings"
             target = q * len(values)
             assert lo - 0.01 * len(values) - 1 <= target <= hi + 0.01 * len(values) + 1
+
+
+def test_category_board_changes_with_order_not_counts(spark):
+    boards = [["a", "b"], ["a", "b"], ["b", "a"], ["b"], ["b", None], ["b", None]]
+    rows = [(hour, place + 1, name, 100 - 10 * place + hour) for hour, names in enumerate(boards) for place, name in enumerate(names)]
+    top = spark.createDataFrame(rows, "hour_start int, rank int, category string, click_count bigint")
+    got = ops.category_board_changes(top).orderBy("hour_start").collect()
+    assert [r.changed for r in got] == [True, False, True, True, True, False]
+    assert (got[2].board_size, got[2].leader_category, got[2].leader_clicks) == (2, "b", 102)
