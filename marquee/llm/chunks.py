@@ -39,6 +39,8 @@ class Chunks:
         (documents.withColumn("chunk", F.pmod(F.xxhash64("row_key"), F.lit(chunks))).repartition(buckets, "chunk")
          .write.bucketBy(buckets, "chunk").option("path", work_path(spark, "chunks")).option("compression", "zstd").saveAsTable(name))
         self.rows = spark.table(name)
+        # The frame knows its files and buckets by now; without its name in the catalogue nothing is left behind there.
+        spark.sql(f"DROP TABLE {name}")
 
     def ask(self, question: Callable[[pa.Table, list[bytes]], tuple[np.ndarray, np.ndarray]], earlier: DataFrame | None = None) -> DataFrame:
         """The questions of all chunks. ``question`` gets a chunk and the answers to earlier questions, and gives
