@@ -26,9 +26,3 @@ def heavy_hitters(clicks: DataFrame, share: float = 0.01, max_tracked: int = 10_
     items = summary.select("n_total", F.explode("top").alias("hit"))
     return (items.where(F.col("hit.count") >= F.lit(share) * F.col("n_total"))
             .select(F.col("hit.item").cast("int").alias("movie_id"), F.col("hit.count").cast("bigint").alias("est_count")))
-
-
-def approx_distinct_per_group(df: DataFrame, group_col: str, value_col: str, out_col: str,
-                              rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct count of ``value_col`` per group (relative error ``rsd``)."""
-    return df.groupBy(group_col).agg(F.approx_count_distinct(value_col, rsd).alias(out_col))
