@@ -33,7 +33,10 @@ def shard_records(records: DataFrame, key: str, weights: Sequence[float]) -> Dat
     """Add ``shard`` (from 0) and ``slot``, the record's place in its shard, gapless from 0, to every record.
 
     Records with a null key go to one shard together, as do repeated keys;
-    columns named ``shard`` or ``slot`` are replaced.
+    columns named ``shard`` or ``slot`` are replaced. Places follow a hash of
+    the whole record, so that a key with many records is counted by many tasks.
     """
-    named = records.drop("shard", "slot").withColumns({"shard": rendezvous(key, weights), "_order": row_key(key, F.lit("slot")), "_one": F.lit(1)})
+    records = records.drop("shard", "slot")
+    hashed = [f.name for f in records.schema if "map<" not in f.dataType.simpleString()]
+    named = records.withColumns({"shard": rendezvous(key, weights), "_order": row_key(F.lit("slot"), *hashed), "_one": F.lit(1)})
     return running_totals(named, "shard", "_order", "_one", "slot").drop("_order", "_one")
