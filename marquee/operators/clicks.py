@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.clicks import click_fields, decode_columns, message_text
+from marquee.functions.clicks import OUTCOMES, click_fields, decode_columns, message_text
 from marquee.functions.time import seconds_between, utc_hour
 from marquee.operators.common import spread
 
@@ -61,8 +61,13 @@ def decode_clicks(messages: DataFrame, keep_ingest_time: bool = False) -> DataFr
 
 
 def message_outcomes(messages: DataFrame) -> DataFrame:
-    """``topic_partition, topic_offset, outcome`` once per distinct message."""
-    return decode_messages(messages).select(*MESSAGE_KEY, "outcome").dropDuplicates(MESSAGE_KEY)
+    """``topic_partition, topic_offset, outcome`` once per distinct message.
+
+    The outcome travels as its number, which a hash aggregation can hold.
+    """
+    names = F.array(*[F.lit(o) for o in OUTCOMES])
+    numbered = decode_messages(messages).select(*MESSAGE_KEY, F.array_position(names, F.col("outcome")).cast("int").alias("number"))
+    return numbered.dropDuplicates(MESSAGE_KEY).select(*MESSAGE_KEY, F.element_at(names, F.col("number")).alias("outcome"))
 
 
 def click_decode_report(outcomes: DataFrame) -> DataFrame:
@@ -117,13 +122,15 @@ def topic_hourly_volume(messages: DataFrame) -> DataFrame:
 def repeated_payloads(messages: DataFrame) -> DataFrame:
     """Payloads (exact bytes) carried by two or more distinct messages.
 
-    Copies of one message are removed first; the aggregation by payload is
-    partial (count, min, max), so a payload repeated a million times costs
-    one row per input partition in the shuffle.
+    Payload hashes are compared first, so that only messages whose hash
+    repeats carry their payload through a shuffle. Copies of one message are
+    removed before payloads are counted.
     """
-    distinct_messages = (messages.where(F.col("value").isNotNull() & (F.length("value") > 0))
-                         .select(*MESSAGE_KEY, "value", "ingest_time")
-                         .dropDuplicates(MESSAGE_KEY))
+    filled = (messages.where(F.col("value").isNotNull() & (F.length("value") > 0))
+              .select(*MESSAGE_KEY, "value", "ingest_time", F.xxhash64("value").alias("payload_hash")))
+    repeated = (filled.select(*MESSAGE_KEY, "payload_hash").dropDuplicates(MESSAGE_KEY)
+                .groupBy("payload_hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2))
+    distinct_messages = filled.join(repeated, "payload_hash", "left_semi").dropDuplicates(MESSAGE_KEY)
     return (distinct_messages.groupBy("value")
             .agg(F.count(F.lit(1)).alias("n_messages"),
                  F.min("ingest_time").alias("first_ingest"),

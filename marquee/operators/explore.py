@@ -97,26 +97,32 @@ HALF_STEPS = [x / 2 for x in range(1, 11)]  # 0.5, 1.0, ..., 5.0: the rating sca
 
 
 def ratings_quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """One row of counts that validate the ratings before training."""
+    """One row of counts that validate the ratings before training.
+
+    Ratings are read once: equal rows are counted first, then user and movie
+    pairs, then movies, so the catalogue is joined to one row per movie.
+    """
+    def total(name: str, condition: Column | None = None) -> Column:
+        value = F.col(name) if condition is None else F.when(condition, F.col(name))
+        return F.coalesce(F.sum(value), F.lit(0))
+
+    off_scale = F.col("rating").isNotNull() & ~F.col("rating").isin(HALF_STEPS)
+    rows = ratings.groupBy(*ratings.columns).agg(F.count(F.lit(1)).alias("n"))
+    pairs = rows.groupBy("user_id", "movie_id").agg(
+        F.sum("n").alias("n_rows"), F.sum(F.col("n") - 1).alias("n_repeated_rows"),
+        F.sum(F.when(F.col("rating").isNull(), F.col("n")).otherwise(0)).alias("n_null_rating"),
+        F.sum(F.when(F.col("rated_at").isNull(), F.col("n")).otherwise(0)).alias("n_null_rated_at"),
+        F.sum(F.when(off_scale, F.col("n")).otherwise(0)).alias("n_off_scale"),
+        F.when(F.col("movie_id").isNotNull() & (F.count(F.lit(1)) >= 2), 1).otherwise(0).alias("n_multi_pairs"))
+    counts = ["n_rows", "n_repeated_rows", "n_null_rating", "n_null_rated_at", "n_off_scale", "n_multi_pairs"]
     known = catalogue_ids(movies).withColumn("known", F.lit(True))
-    raw = (ratings.join(known, "movie_id", "left")
-           .agg(F.count(F.lit(1)).alias("n_rows"),
-                F.count(F.when(F.col("movie_id").isNull(), 1)).alias("n_null_movie"),
-                F.count(F.when(F.col("rating").isNull(), 1)).alias("n_null_rating"),
-                F.count(F.when(F.col("rated_at").isNull(), 1)).alias("n_null_rated_at"),
-                F.count(F.when(F.col("rating").isNotNull() & ~F.col("rating").isin(HALF_STEPS), 1))
-                .alias("n_off_scale"),
-                F.count(F.when(F.col("movie_id").isNotNull() & F.col("known").isNull(), 1))
-                .alias("n_unknown_movie")))
-    distinct_rows = ratings.distinct()
-    n_distinct = distinct_rows.agg(F.count(F.lit(1)).alias("n_distinct"))
-    multi = (distinct_rows.where(F.col("movie_id").isNotNull())
-             .groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"))
-             .agg(F.count(F.when(F.col("n") >= 2, 1)).alias("n_multi_pairs")))
-    row = one_row(raw, n_distinct, multi)
-    return row.select("n_rows", (F.col("n_rows") - F.col("n_distinct")).alias("n_repeated_rows"),
-                      "n_null_movie", "n_null_rating", "n_null_rated_at", "n_off_scale",
-                      "n_unknown_movie", "n_multi_pairs")
+    per_movie = pairs.groupBy("movie_id").agg(*[total(c).alias(c) for c in counts]).join(known, "movie_id", "left")
+    unknown = F.col("movie_id").isNotNull() & F.col("known").isNull()
+    report = per_movie.agg(*[total(c).alias(c) for c in counts],
+                           total("n_rows", F.col("movie_id").isNull()).alias("n_null_movie"),
+                           total("n_rows", unknown).alias("n_unknown_movie"))
+    return report.select("n_rows", "n_repeated_rows", "n_null_movie", "n_null_rating", "n_null_rated_at",
+                         "n_off_scale", "n_unknown_movie", "n_multi_pairs")
 
 
 def catalogue_conflicts(movies: DataFrame) -> DataFrame:
@@ -184,18 +190,32 @@ def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.02) -> DataFrame:
             .agg(F.approx_count_distinct("user_id", rsd).alias("est_raters")))
 
 
-def approx_rating_quantiles(ratings: DataFrame, movies: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median and 90th percentile rating per category.
+def category_value_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """``category, rating, n_ratings``: counted ratings of each value in each category.
+
+    Category membership is as in ``category_stats``; ratings are counted per
+    movie and value first, so the join carries aggregated rows.
+    """
+    per_value = counted_ratings(ratings).groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("n"))
+    return (per_value.join(movie_categories(movies), "movie_id")
+            .groupBy("category", "rating").agg(F.sum("n").alias("n_ratings")))
+
+
+def rating_quantiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Median and 90th percentile rating per category: the least value that so many ratings don't exceed.
 
-    ``percentile_approx`` keeps a bounded summary per group and returns
-    values that occur in the data, with rank error at most ``n / accuracy``.
+    Ranks come from running counts over the distinct rating values, which are few.
     """
-    rated = counted_ratings(ratings).select("movie_id", "rating").join(movie_categories(movies), "movie_id")
-    q = F.percentile_approx("rating", [0.5, 0.9], accuracy)
-    return (rated.groupBy("category")
-            .agg(F.count(F.lit(1)).alias("n_ratings"), q.alias("q"))
-            .select("category", "n_ratings", F.col("q")[0].alias("median_rating"),
-                    F.col("q")[1].alias("p90_rating")))
+    whole = Window.partitionBy("category")
+    ranked = category_value_counts(ratings, movies).select(
+        "category", "rating", F.sum("n_ratings").over(whole).alias("total"),
+        F.sum("n_ratings").over(whole.orderBy("rating").rowsBetween(Window.unboundedPreceding, 0)).alias("up_to"))
+
+    def quantile(share: float) -> Column:
+        return F.min(F.when(F.col("up_to") >= F.lit(share) * F.col("total"), F.col("rating")))
+
+    return ranked.groupBy("category").agg(F.max("total").alias("n_ratings"), quantile(0.5).alias("median_rating"),
+                                          quantile(0.9).alias("p90_rating"))
 
 
 def monthly_rating_activity(ratings: DataFrame) -> DataFrame:
@@ -226,14 +246,8 @@ def top_rated_movies(ratings: DataFrame, n: int = 20, prior_weight: float = 10.0
 
 
 def category_rating_histogram(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per category and rating value: counted ratings and their share of the category.
-
-    Category membership is as in ``category_stats``; ratings are counted per
-    movie and value first, so the join carries aggregated rows.
-    """
-    per_value = (counted_ratings(ratings).groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("n")))
-    tagged = (per_value.join(movie_categories(movies), "movie_id")
-              .groupBy("category", "rating").agg(F.sum("n").alias("n_ratings")))
+    """Per category and rating value: counted ratings and their share of the category."""
+    tagged = category_value_counts(ratings, movies)
     totals = (tagged.groupBy(F.col("category").alias("total_category"))
               .agg(F.sum("n_ratings").alias("category_total")))
     # Null is a category of its own, so the categories are matched null-safely.

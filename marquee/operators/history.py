@@ -17,6 +17,8 @@ from marquee.operators.common import running_extreme, top_k_per_group, with_sequ
 APPEND_KEY = ["run_id", "batch_id", "written_at"]
 # Appends in the order they were written.
 APPEND_ORDER = ["written_at", "run_id", "batch_id"]
+# Appends that one task adds up for a movie, which may be in every append.
+APPENDS_PER_BLOCK = 1_000
 HISTORY_COLUMNS = ["run_id", "batch_id", "written_at", "window_start", "window_end", "movie_id", "click_count"]
 
 
@@ -68,6 +70,26 @@ def snapshot_write_lag(history: DataFrame) -> DataFrame:
             .withColumn("lag_seconds", seconds_between(F.col("written_at"), F.col("newest_window_end"))))
 
 
+def running_movie_totals(deltas: DataFrame) -> DataFrame:
+    """Add each movie's ``total`` up to each append, and ``next_seq``, the append that changes it next.
+
+    ``deltas`` has ``movie_id``, ``seq`` and ``delta``. Totals run within
+    blocks of appends; a table with one row per movie and block carries them on.
+    """
+    blocked = deltas.withColumn("block", F.floor(F.col("seq") / APPENDS_PER_BLOCK))
+    by_block = Window.partitionBy("_movie").orderBy("_block")
+    carried = (blocked.groupBy(F.col("movie_id").alias("_movie"), F.col("block").alias("_block"))
+               .agg(F.sum("delta").alias("sum"), F.min("seq").alias("first"))
+               .select("_movie", "_block", F.lead("first").over(by_block).alias("_next"),
+                       F.coalesce(F.sum("sum").over(by_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before")))
+    within = Window.partitionBy("movie_id", "block").orderBy("seq")
+    summed = (blocked.withColumn("total", F.sum("delta").over(within.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("next_seq", F.lead("seq").over(within)))
+    return (summed.join(carried, F.col("movie_id").eqNullSafe(F.col("_movie")) & (F.col("block") == F.col("_block")))
+            .select(*deltas.columns, (F.col("total") + F.col("_before")).alias("total"),
+                    F.coalesce("next_seq", "_next").alias("next_seq")))
+
+
 def leaderboard_changes(history: DataFrame, n: int = 10) -> DataFrame:
     """After each append, would the cumulative top-``n`` board have changed?
 
@@ -84,23 +106,20 @@ def leaderboard_changes(history: DataFrame, n: int = 10) -> DataFrame:
       movies beat it until its next update, so it is expanded only up to
       that append.
 
-    Appends are numbered by a distributed sort, running totals use windows
-    over the appends that touch a movie, the running bound and the append
+    Appends are numbered by a distributed sort, running totals go
+    block by block, the candidates are kept in a checkpoint, the running bound and the append
     where it passes each candidate's total are distributed scans, and each
     board is compared with the previous one through an equi-join.
     """
     appends = with_sequence(history.select(*APPEND_KEY).distinct(), APPEND_ORDER, "seq")
     deltas = (history.groupBy(*APPEND_KEY, "movie_id").agg(F.sum("click_count").alias("delta"))
               .join(appends, APPEND_KEY))
-    by_movie = Window.partitionBy("movie_id").orderBy("seq")
-    segments = (deltas
-                .withColumn("total", F.sum("delta").over(by_movie.rowsBetween(Window.unboundedPreceding, 0)))
-                .withColumn("next_seq", F.lead("seq").over(by_movie)))
+    segments = running_movie_totals(deltas)
     # Only the top n of each append's updated movies can ever reach a board.
     candidates = top_k_per_group(segments, ["seq"], [F.desc("total"), F.asc("movie_id")], n, "upd_rank")
     last_seq = appends.agg(F.max("seq")).scalar()
     spans = candidates.select("movie_id", F.col("seq").alias("start_seq"), "total", "upd_rank",
-                              F.coalesce(F.col("next_seq") - 1, last_seq).alias("end_seq"))
+                              F.coalesce(F.col("next_seq") - 1, last_seq).alias("end_seq")).checkpoint()
 
     # The n-th candidate total of an append bounds every later board's n-th total from below.
     nth = spans.where(F.col("upd_rank") == n).select(F.col("start_seq").alias("seq"), F.col("total").alias("nth"))

@@ -75,19 +75,20 @@ def approx_distinct_raters(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_rating_quantiles(spark: SparkSession, tables: str) -> DataFrame:
-    """Approximate median and 90th-percentile rating per category."""
-    return ops.approx_rating_quantiles(_ratings(spark, tables), _movies(spark, tables))
+    """Median and 90th-percentile rating per category."""
+    return ops.rating_quantiles(_ratings(spark, tables), _movies(spark, tables))
 
 
-def csv_category_stats(spark: SparkSession, tables: str) -> DataFrame:
+def csv_category_stats(spark: SparkSession, tables: str, exports: str | None = None) -> DataFrame:
     """Category statistics over CSV exports of the catalogue and the ratings.
 
-    The two tables are written as headered CSV and read back with declared
-    schemas, the way the batch jobs take files from upstream systems.
+    ``exports`` is a folder with the exports ``movies`` and ``ratings``, as
+    upstream systems deliver them; without one, both tables are exported first.
     """
-    root = work_path(spark, "csv_export")
-    csv.write_csv(_movies(spark, tables), f"{root}/movies")
-    csv.write_csv(_ratings(spark, tables), f"{root}/ratings")
+    root = exports or work_path(spark, "csv_export")
+    if not exports:
+        csv.write_csv(_movies(spark, tables), f"{root}/movies")
+        csv.write_csv(_ratings(spark, tables), f"{root}/ratings")
     movies = csv.read_movies(spark, f"{root}/movies", null_value=csv.NULL_MARK)
     ratings = csv.read_ratings(spark, f"{root}/ratings", null_value=csv.NULL_MARK)
     return ops.category_stats(movies, ratings)

@@ -67,6 +67,14 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def retire(spark: SparkSession, version: str) -> None:
+    """Remove a version that the caller has published itself: its commit marker first, then its folder."""
+    root, name = version.rsplit("/", 1)
+    for path in (f"{root}/{COMMITTED}/{name}", version):
+        fs, jpath = _fs(spark, path)
+        fs.delete(jpath, True)
+
+
 def publish(spark: SparkSession, df: DataFrame, root: str,
             partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the next version of the table at ``root`` and switch to it.

@@ -11,6 +11,7 @@ by being older than the watermark.
 from __future__ import annotations
 
 import hashlib
+from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -30,10 +31,12 @@ DEFAULT_TRIGGER = "5 seconds"
 # What the jobs write.  Sinks are read with these, so one that has no rows yet reads as empty.
 HISTORY_SINK = ("run_id string, written_at timestamp, window_start timestamp, window_end timestamp, movie_id bigint, "
                 "click_count bigint, stream_key string, batch_id bigint")
-CLEAN_SINK = "topic_offset bigint, movie_id int, click_time timestamp, topic_partition int"
-QUARANTINE_SINK = "topic_offset bigint, outcome string, topic_partition int"
+CLEAN_SINK = "topic_offset bigint, movie_id int, click_time timestamp, topic_partition int, offset_range bigint"
+QUARANTINE_SINK = "topic_offset bigint, outcome string, topic_partition int, offset_range bigint"
 MINUTE_SINK = "minute_start timestamp, movie_id int, click_count bigint, day date, hour int"
 WINDOW_SINK = "window_start timestamp, window_end timestamp, movie_id int, click_count bigint"
+# Offsets of a topic partition that share a folder of the clean-click tables.
+OFFSETS_PER_FOLDER = 10_000_000
 # Files that one hour of a keyed table is written as, each by its own task.
 FILES_PER_HOUR = 8
 
@@ -169,21 +172,19 @@ def clean_click_writer(clean: str, quarantine: str) -> Callable[[DataFrame, int]
 
     Rows already in the tables (a message repeated across batches, or a batch
     re-run after a restart) are removed with an anti join limited to the
-    topic partitions and offset range of the batch: the tables are
-    partitioned by topic partition, and Parquet statistics skip row groups
-    outside the offset range, so each batch reads a small slice.
+    topic partitions and offset ranges of the batch. Each range has its own
+    folder, and only those folders are listed and read, however long the
+    stream has run.
     """
     def append_new(rows: DataFrame, path: str, schema: str, spark: SparkSession) -> None:
-        if versioned.exists(spark, path):
-            bounds = rows.groupBy("topic_partition").agg(F.min("topic_offset").alias("lo"),
-                                                         F.max("topic_offset").alias("hi")).collect()
-            cond = F.lit(False)
-            for b in bounds:
-                cond = cond | ((F.col("topic_partition") == b.topic_partition)
-                               & F.col("topic_offset").between(b.lo, b.hi))
-            existing = versioned.read_sink(spark, path, schema).where(cond).select(*MESSAGE_KEY)
+        rows = rows.withColumn("offset_range", F.floor(F.col("topic_offset") / OFFSETS_PER_FOLDER))
+        touched = rows.select("topic_partition", "offset_range").distinct().collect()
+        folders = [f"{path}/topic_partition={t.topic_partition}/offset_range={t.offset_range}" for t in touched]
+        written = [f for f in folders if versioned.exists(spark, f)]
+        if written:
+            existing = spark.read.schema(schema).option("basePath", path).parquet(*written).select(*MESSAGE_KEY)
             rows = rows.join(existing, MESSAGE_KEY, "left_anti")
-        rows.write.mode("append").partitionBy("topic_partition").parquet(path)
+        rows.write.mode("append").partitionBy("topic_partition", "offset_range").parquet(path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -273,13 +274,16 @@ def current_minute_counts(spark: SparkSession, table: str) -> DataFrame:
 # --------------------------------------------------------- live leaderboard
 
 
-def leaderboard_writer(spark: SparkSession, board_root: str, n: int = 10) -> Callable[[DataFrame, int], None]:
+def leaderboard_writer(spark: SparkSession, board_root: str, n: int = 10, keep: int = 20) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` body that republishes the top ``n`` after every batch.
 
     Counts only grow, so the new board is the top ``n`` of the previous board
     and the movies updated in this batch: a few rows per batch, whatever the
-    number of movies.  Re-running a batch gives the same board.
+    number of movies.  Re-running a batch gives the same board.  Of the boards
+    that this writer has published, the last ``keep`` stay for their readers.
     """
+    published: deque[str] = deque()
+
     def write(batch: DataFrame, batch_id: int) -> None:
         updated = batch.select("movie_id", "click_count")
         if versioned.current_version(spark, board_root):
@@ -287,7 +291,9 @@ def leaderboard_writer(spark: SparkSession, board_root: str, n: int = 10) -> Cal
             updated = updated.unionByName(previous)
         merged = updated.groupBy("movie_id").agg(F.max("click_count").alias("click_count"))
         board = trending.top_movies(merged, n)
-        versioned.publish(spark, board.coalesce(1), board_root)
+        published.append(versioned.publish(spark, board.coalesce(1), board_root))
+        if len(published) > keep:
+            versioned.retire(spark, published.popleft())
     return write
 
 

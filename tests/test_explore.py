@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from marquee.operators import explore as ops
 from marquee.plans import clicks_sql, explore, explore_sql
+from marquee.sources import csv
+from marquee.sources.tables import read_table
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -72,6 +74,14 @@ def test_approx_distinct_raters_within_bounds(spark, scale):
     assert (err <= 0.05 * exact).mean() >= 0.95
 
 
+def test_category_stats_from_given_exports(spark, sf001, tmp_path):
+    csv.write_csv(read_table(spark, sf001, "movies").limit(20), str(tmp_path / "movies"))
+    csv.write_csv(read_table(spark, sf001, "ratings"), str(tmp_path / "ratings"))
+    want = ops.category_stats(csv.read_movies(spark, str(tmp_path / "movies"), null_value=csv.NULL_MARK), read_table(spark, sf001, "ratings"))
+    got = explore.csv_category_stats(spark, sf001, exports=str(tmp_path))
+    assert {(r.category, r.n_movies) for r in got.collect()} == {(r.category, r.n_movies) for r in want.collect()}
+
+
 def test_approx_rating_quantiles_within_one_percent(spark, sf001):
     got = explore.approx_rating_quantiles(spark, sf001).toPandas()
     rated = duck(sf001, "SELECT mc.category, r.rating FROM ratings r JOIN (SELECT DISTINCT movie_id, category "

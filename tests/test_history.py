@@ -73,3 +73,15 @@ def test_leaderboard_changes_with_many_runs_matches_brute_force(spark, seed):
         want = (len(board), board[0][0], board[0][1], i == 0 or board != previous)
         assert got[(run, batch)] == want, (i, run, batch)
         previous = board
+
+
+def test_movie_totals_run_on_across_blocks_of_appends(spark, monkeypatch):
+    from marquee.operators import history as ops
+    monkeypatch.setattr(ops, "APPENDS_PER_BLOCK", 3)
+    deltas = [(m, s, s + 1) for m, step in ((1, 1), (2, 4), (None, 2)) for s in range(1, 14, step)]
+    got = ops.running_movie_totals(spark.createDataFrame(deltas, "movie_id int, seq bigint, delta bigint")).collect()
+    assert len(got) == len(deltas)
+    for r in got:
+        own = [(s, d) for m, s, d in deltas if m == r.movie_id]
+        assert r.total == sum(d for s, d in own if s <= r.seq)
+        assert r.next_seq == min((s for s, _ in own if s > r.seq), default=None)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from marquee.operators import history as history_ops
 from marquee.operators import trending
 from marquee.plans import clicks, clicks_sql, streams
+from marquee.sources import versioned
+from marquee.streaming import jobs
 from tests.oracle import assert_same
 
 
@@ -254,3 +256,12 @@ def test_log_lines_reach_the_dashboard(spark, tmp_path):
     rows.write.parquet(str(tmp_path / "t" / "click_log_lines.parquet"))
     board = streams.click_log_to_dashboard(spark, str(tmp_path / "t"), root=str(tmp_path / "out"))
     assert [(r["rank"], r.movie_id, r.click_count) for r in board.orderBy("rank").collect()] == [(1, 7, 4), (2, 8, 2)]
+
+
+def test_live_board_keeps_a_bounded_number_of_versions(spark, tmp_path):
+    root = str(tmp_path / "board")
+    write = jobs.leaderboard_writer(spark, root, keep=2)
+    for i in range(4):
+        write(spark.createDataFrame([(i, i + 1)], "movie_id int, click_count bigint"), i)
+    assert sorted(n for n in os.listdir(root) if n.startswith("v-")) == ["v-000002", "v-000003"]
+    assert [r.movie_id for r in versioned.read_current(spark, root).orderBy("rank").collect()] == [3, 2, 1, 0]
