@@ -31,11 +31,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, that with the least id."""
+    """Keep one document of each near-duplicate group, that with the least id, and one row of it if it repeats."""
     groups = simhash.near_duplicates(docs, shingle=3, distance=2)
     first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
-    chosen = groups.groupBy("component_id").agg(F.min(first)["row_key"].alias("row_key"), F.count(F.lit(1)).alias("n"))
-    return _keep(docs, chosen)
+    chosen = groups.groupBy("component_id").agg(F.min(first)["row_key"].alias("_key"))
+    keyed = docs.withColumn("_key", row_key("doc_id", "text"))
+    return keyed.join(chosen, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
