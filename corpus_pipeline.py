@@ -35,8 +35,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     groups = simhash.near_duplicates(docs, shingle=3, distance=2)
     first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
     chosen = groups.groupBy("component_id").agg(F.min(first)["row_key"].alias("_key"))
-    keyed = docs.withColumn("_key", row_key("doc_id", "text"))
-    return keyed.join(chosen, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    # Repeated rows go first: each task drops its own before texts are shuffled, so no key gathers many of them.
+    once = docs.withColumn("_key", row_key("doc_id", "text")).dropDuplicates(["_key"])
+    return once.join(chosen, "_key", "left_semi").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, length: int = 10, run
         "row_key", F.explode(F.concat(fingerprints("runs", length - run + 1), *[F.array_distinct(runs("words", n)) for n in short])).alias("hash"))
     suspects = materialise(prints.join(marks, "hash", "left_semi").select("row_key").distinct(), "suspects")
 
-    again = keyed.join(suspects, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row_key", words("text").alias("words"))
+    again = keyed.dropDuplicates(["row_key"]).join(suspects, "row_key", "left_semi").select("row_key", words("text").alias("words"))
     places = again.select("row_key", F.explode(F.array(*[
         F.struct(F.lit(n).alias("width"), runs("words", n).alias("runs")) for n in widths])).alias("at"))
     hits = (places.select("row_key", "at.width", F.posexplode("at.runs").alias("start", "hash")).join(sought, ["width", "hash"])
