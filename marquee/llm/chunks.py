@@ -42,17 +42,21 @@ class Chunks:
         # The frame knows its files and buckets by now; without its name in the catalogue nothing is left behind there.
         spark.sql(f"DROP TABLE {name}")
 
-    def ask(self, question: Callable[[pa.Table, list[bytes]], tuple[np.ndarray, np.ndarray]], earlier: DataFrame | None = None) -> DataFrame:
+    def ask(self, question: Callable[[pa.Table, list[bytes]], tuple[np.ndarray, np.ndarray | Callable[[np.ndarray], list[bytes]]]],
+            earlier: DataFrame | None = None) -> DataFrame:
         """The questions of all chunks. ``question`` gets a chunk and the answers to earlier questions, and gives
-        sorted distinct keys with one extra number each."""
+        sorted distinct keys with one extra number each, or with a function that packs what belongs to the keys, cut
+        before the given places."""
         edges = np.array([(i << 64) // self.parts for i in range(1, self.parts)], dtype=np.uint64)
 
         def cut(chunk: pa.Table, answers: list[bytes]) -> pa.Table:
             keys, extra = question(chunk, answers)
-            slices = list(zip(np.split(keys, at := np.searchsorted(keys, edges)), np.split(extra, at), strict=True))
+            at = np.searchsorted(keys, edges)
+            packed = extra(at) if callable(extra) else [e.tobytes() for e in np.split(extra, at)]
+            slices = list(zip(np.split(keys, at), packed, strict=True))
             return pa.table({"chunk": pa.array([chunk["chunk"][0].as_py()] * len(slices), pa.int64()),
                              "part": pa.array(range(len(slices)), pa.int32()),
-                             "keys": [k.tobytes() for k, _ in slices], "extra": [e.tobytes() for _, e in slices]})
+                             "keys": [k.tobytes() for k, _ in slices], "extra": [e for _, e in slices]})
 
         return self.use(cut, QUESTIONS, earlier)
 

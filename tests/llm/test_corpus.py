@@ -85,6 +85,17 @@ def test_language_model_counts_match_and_classes_help(documents, rows, empty):
     assert language_model.score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_rarer_words_find_their_own_classes(spark):
+    rng = random.Random(8)
+    # Made-up words of two kinds that take turns; both have the same endings, and the six most frequent are a third of the text.
+    shares = [1 / n for n in range(1, 101)]
+    texts = [(i, " ".join(f"{'ab'[k % 2]}{n:02d}" for k, n in enumerate(rng.choices(range(100), shares, k=60)))) for i in range(300)]
+    frame = spark.createDataFrame(texts, "doc_id bigint, text string")
+    got = language_model.score_texts(frame, F.col("doc_id") % 5 != 0, frequent_words=6, classes=6).where("doc_id % 5 = 0").collect()
+    gain = sum(r.score - r.base_score for r in got) / sum(r.n_tokens for r in got)
+    assert 0.25 < gain < 0.4
+
+
 def test_exchange_clustering_finds_alternating_classes():
     pairs = np.zeros((8, 8))
     pairs[:4, 4:], pairs[4:, :4] = 10, 10
