@@ -50,6 +50,28 @@ LABELLED_PAGES = [
     "<form><p>-Write your name and address here and we will send you a letter every week</p><label>-name</label></form>"
     "<article><p>+Ten words are enough to say what the garden needs.</p><div class=promo>-Garden tools at half price until Sunday in all of our shops</div>"
     "<p>+Water.</p></article><div id=sidebar><p>-Most read today: how to plant a tree in clay without breaking your spade or your back</p></div>",
+    "<div class=banner><p>-Order before the end of the month and we will carry the new oven up to your kitchen, fit it, take the old one away and ask nothing for it</p></div>"
+    "<div class=cookies>-We and our partners keep small files on your device so that the shop remembers your basket, counts your visits and shows you offers that fit what you read</div>"
+    "<h1>+Bread for beginners</h1><p>+Start small.</p><h2>+Flour</h2><p>+Take what you have.</p><p>+Sift it twice.</p><h2>+Water</h2><p>+It should be warm.</p>"
+    "<p>+Not hot.</p><h2>+Time</h2><p>+Wait an hour, or two if the room is cold.</p><p>+Then bake.</p>"
+    "<div class=comments><h3>-What readers say</h3><p>-My grandmother never sifted anything in her life, and her loaves were the best in the valley, so I would not worry too much about that part</p>"
+    "<p>-Same here.</p></div><div class=sidebar><h3>-Most read</h3><p>-Twelve soups for the first cold evenings of the year, with a list of what to buy and a plan for what to cook on which day</p></div>"
+    "<form><p>-Leave your address and we will write to you every Friday with three new recipes, one of them for guests, and never pass it on to anybody else</p></form>"
+    "<footer><p>-All texts and pictures belong to those who made them and may be printed for use at home, but not sold, changed or put on other pages without a letter from us</p></footer>",
+    "<div><a>-home</a></div><div><a>-walks</a></div><h1>+Three short walks</h1><p>+All begin at the church.</p><h2>+The mill</h2><p>+Ten minutes.</p><p>+Mind the dog.</p>"
+    "<h2>+The hill</h2><p>+Half an hour, with a view.</p><p>+Bring water.</p><p>+There is no shade.</p><div><a>-more walks</a></div><div><a>-imprint</a></div>",
+    "<div><a>-home</a></div><div><a>-letters</a></div><p>+We left the house before dawn, and by the time the sun stood over the ridge we had crossed both rivers.</p><h2>+Noon</h2>"
+    "<p>+Rest.</p><h2>+Evening</h2><p>+We came down to the lake.</p><div><a>-older letters</a></div><div>-Menu</div><div><a>-top</a></div>",
+    "<div><a>-news</a></div><p>+The bridge is open again after a long winter of work on its piers.</p><p>+Drive slowly.</p><div><a>-more news</a></div>",
+    "<div>-Loading</div>", "-|", "<div>-Error</div>",
+    "<p>+The last ferry leaves at nine, and after that the island belongs to those who live there.</p>",
+    "<h1>+Moving day</h1><p>+Label every box.</p><h2>+Kitchen</h2><p>+Glasses go on top.</p><p>+Finished</p>",
+    "<h1>+Notes</h1><p>+The gate sticks.</p><p>+Oil it.</p>", "<h1>+Knots</h1><p>+Tie it twice.</p><p>+Pull</p>",
+    "<div><a>-start</a></div><div><a>-tips</a></div><h1>+Paint</h1><p>+Stir</p><p>+Use a wide brush.</p><h2>+Dry</h2><p>+Wait</p><div><a>-more tips</a></div><div><a>-top</a></div>",
+    "<h1>+Jam</h1><p>+Boil it.</p><p>+Close the lid.</p><div><a>-home</a></div><div>-Search</div><div><a>-all our shops</a></div>",
+    "<h1>+Soap</h1><p>+Let it set.</p><p>+Cut</p><div><a>-home</a></div><div>-Follow us</div><div><a>-letters by post</a></div>",
+    "<article><p>+The tower leans a little more each year.</p><aside><a>-Ten more towers</a></aside><p>+Nobody minds.</p><div class=related><a>-Bridges</a></div>"
+    "<div class=share><a>-Send this to a friend</a></div><p>+<a>The plans</a></p></article>",
 ]
 
 FEATURES = ["in_article", "beside", "heading", "words", "link_share", "words_before", "link_share_before", "words_after",
@@ -142,7 +164,7 @@ def train_tree(pages: list[str]) -> Tree:
     features = np.vstack(rows)
     cuts = cut_points(features, 32)
     binned = np.column_stack([np.searchsorted(c, column, side="left") for c, column in zip(cuts, features.T, strict=True)])
-    return grow(binned, cuts, 0.5 - labels, np.ones(len(labels)), depth=5, smallest=1, penalty=0.01)
+    return grow(binned, cuts, 0.5 - labels, np.ones(len(labels)), depth=6, smallest=1, penalty=0.01)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

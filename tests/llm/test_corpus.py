@@ -213,6 +213,19 @@ def test_article_text_without_its_surroundings(spark):
     assert got == {1: "A & B\nOne two three\nFour.", 2: "", 3: "", 4: "", 5: "A & B\nOne two three\nFour."}
 
 
+def test_long_surroundings_are_dropped_and_short_paragraphs_kept(spark):
+    # Made-up pages: long blocks beside the text, with and without an article tag, and a page of short paragraphs alone.
+    long = "The quick brown fox has jumped over the lazy dog again and all who saw it went home to tell their children about it before supper was on the table"
+    beside = "".join(f"<div class='{c}'><p>{long}</p></div>" for c in ("ad", "comments", "notice", "sidebar")) + f"<form>{long}</form><footer>{long}</footer>"
+    short = ["Repairs", "First things first", "Unplug it.", "Really do.", "Tools", "A screwdriver is enough for most of them.", "Glue helps.", "Done"]
+    plain = "".join(f"<h2>{t}</h2>" if i in (0, 1, 4) else f"<p>{t}</p>" for i, t in enumerate(short))
+    menu = "<div><a href='/'>Start</a></div><div><a href='/b'>Shop</a></div>"
+    pages = [(1, f"{beside}<article>{plain}</article>{beside}"), (2, f"{menu}{beside}{plain}{beside}"), (3, plain), (4, f"{menu}{plain}{menu}"), (5, f"{menu}<p>{long}</p>{plain}"),
+             (6, f"<p>{long}</p>")]
+    got = {r.id: r.text.split("\n") for r in html.extract_text(spark.createDataFrame(pages, "id int, html string")).collect()}
+    assert got == {1: short, 2: short, 3: short, 4: short, 5: [long, *short], 6: [long]}
+
+
 def test_quality_and_toxicity_learn_from_labels_and_score_everything(spark):
     rng = random.Random(2)
     plain = [f"{a}{b}" for a in ("ba", "du", "ki", "lo", "me") for b in ("ran", "tis", "vo", "zel")]
