@@ -91,13 +91,13 @@ class Blocks(HTMLParser):
         self.open: list[tuple[str, bool, bool]] = [("", False, False)]
         self.text: list[str] = []
         self.linked = 0
-        self.link = self.unseen = self.heading = False
+        self.link = self.unseen = self.heading = self.named = False
 
     def end_block(self) -> None:
         words = "".join(self.text).split()
         if words:
             _, article, beside = self.open[-1]
-            self.blocks.append((" ".join(words), [article, beside, self.heading, len(words), min(1.0, self.linked / len(words))]))
+            self.blocks.append((" ".join(words), [article, beside or self.named, self.heading, len(words), min(1.0, self.linked / len(words))]))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -113,11 +113,16 @@ class Blocks(HTMLParser):
         self.end_block()
         self.link = False
         self.heading = bool(re.fullmatch("h[1-6]", tag))
-        if tag in VOID or tag == "p" or self.heading:
-            return
-        _, article, beside = self.open[-1]
         names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.findall("[a-z]+", v.lower())}
         named = bool(names & BESIDE_NAMES) and tag not in ("html", "body", "article", "main")
+        self.named = False
+        if tag in VOID:
+            return
+        if tag == "p" or self.heading:
+            # Paragraphs and headings hold no other blocks, so their names count for their own text; "header" may name a heading.
+            self.named = named and not (self.heading and names & BESIDE_NAMES == {"header"})
+            return
+        _, article, beside = self.open[-1]
         self.open.append((tag, article or tag in ARTICLE,
                           beside or tag in BESIDE or named or (tag == "header" and not article)))
 
@@ -133,7 +138,7 @@ class Blocks(HTMLParser):
             self.link = False
         elif tag not in INLINE:
             self.end_block()
-            self.heading = False
+            self.heading = self.named = False
             for i in range(len(self.open) - 1, 0, -1):
                 if self.open[i][0] == tag:
                     del self.open[i:]

@@ -226,6 +226,14 @@ def test_long_surroundings_are_dropped_and_short_paragraphs_kept(spark):
     assert got == {1: short, 2: short, 3: short, 4: short, 5: [long, *short], 6: [long]}
 
 
+def test_names_on_paragraphs_and_headings_mark_them_as_beside():
+    page = ("<article><h1 class='header'>Tea</h1><p class='ad'>Buy two cups today</p><p>Boil the water.</p><h2 id='related'>More to read</h2>"
+            "<p>Wait.</p><p class='notice'>We keep small files<br>on your device</p>Pour.</article>")
+    texts, rows = html.page_blocks(page)
+    kept = html.train_tree(html.LABELLED_PAGES).predict(rows) > 0
+    assert [t for t, k in zip(texts, kept, strict=True) if k] == ["Tea", "Boil the water.", "Wait.", "Pour."]
+
+
 def test_quality_and_toxicity_learn_from_labels_and_score_everything(spark):
     rng = random.Random(2)
     plain = [f"{a}{b}" for a in ("ba", "du", "ki", "lo", "me") for b in ("ran", "tis", "vo", "zel")]
