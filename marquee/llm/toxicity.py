@@ -72,7 +72,7 @@ class BlockIndex:
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, may_learn: Column, sample_rows: int = 20_000,
-                   vocabulary: int = 300, neighbours: int = 15) -> DataFrame:
+                   neighbours: int = 15) -> DataFrame:
     """Score every document's whole text: ``doc_id``, ``score`` and ``evidence``, the ids of its nearest examples.
 
     ``labels`` holds ``doc_id`` and ``toxic``. At most ``sample_rows`` of the
@@ -104,7 +104,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, may_learn: Column, s
     expected = F.col("df") * toxic / F.lit(total)
     spread = expected * (1 - toxic / total) * (1 - F.col("df") / F.lit(total))
     chosen = (held.withColumn("chi", F.when(spread > 0, (F.col("hits") - expected) ** 2 / spread))
-              .where((F.col("chi") > 10.83) & (F.col("df") >= 3)).orderBy(F.desc("chi"), "term").limit(vocabulary).collect())
+              .where((F.col("chi") > 10.83) & (F.col("df") >= 3)).orderBy(F.desc("chi"), "term").collect())
     number = {bytes(r["term"]): i for i, r in enumerate(chosen)}
     idf = np.array([np.log((1 + total) / (1 + r["df"])) + 1 for r in chosen])
 
@@ -113,8 +113,13 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, may_learn: Column, s
         weights = np.array([(1 + np.log(c)) * idf[i] for i, c in own])
         return tuple((i, float(w)) for (i, _), w in zip(own, weights / np.sqrt((weights ** 2).sum()) if own else weights, strict=True))
 
-    few = examples.select("doc_id", "toxic", F.map_filter("terms", lambda t, _: t.isin([bytearray(b) for b in number])).alias("terms") if number
-                          else F.lit(None).alias("terms")).toArrow().sort_by("doc_id").to_pylist()
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [[(t, c) for t, c in counts if t in number] for counts in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(kept, pa.map_(pa.binary(), pa.int64()))],
+                                             names=["doc_id", "toxic", "terms"])
+
+    few = examples.mapInArrow(keep, examples.schema).toArrow().sort_by("doc_id").to_pylist()
     known = [(r["doc_id"], r["toxic"], unit(dict(r["terms"] or []))) for r in few]
     rest = [y for _, y, v in known if not v]
     base = sum(rest) / max(len(rest), 1)

@@ -258,6 +258,16 @@ def test_quality_and_toxicity_learn_from_labels_and_score_everything(spark):
     assert {r.score for r in toxicity.score_toxicity(frame, nothing, learns).collect()} == {0.0}
 
 
+def test_every_telling_term_counts_however_many_there_are(spark):
+    # Made-up insults, 200 of them, each in nine texts.
+    letters = "abcdefghijklmnopqrst"
+    texts = [(i, f"plain words {letters[i % 20]}{letters[i // 20 % 10]}zzzzz" if i < 1800 else "plain words") for i in range(5400)]
+    frame = spark.createDataFrame(texts, "doc_id bigint, text string")
+    labels = frame.select("doc_id", (F.col("doc_id") < 1800).cast("int").alias("toxic"))
+    scores = toxicity.score_toxicity(frame, labels, F.col("doc_id") >= 200).where("doc_id < 200").collect()
+    assert len(scores) == 200 and all(r.score > 0.7 for r in scores)
+
+
 def test_block_index_finds_what_a_full_scan_finds():
     rng = np.random.default_rng(4)
     dense = rng.random((500, 12)) * (rng.random((500, 12)) < 0.3)
