@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +37,16 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bucketed(df: DataFrame, buckets: int, *keys: str) -> DataFrame:
+    """Write a frame dealt out by ``keys``; later joins on all of them leave it where it lies and move only the other side."""
+    spark, name = df.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    (df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).option("path", work_path(spark, "bucketed")).saveAsTable(name))
+    table = spark.table(name)
+    # The frame knows its files and buckets by now; without its name in the catalogue nothing is left behind there.
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def shuffle_width(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, html, language_model, mixing, passages, quality, search, sharding, simhash, toxicity
+from marquee.llm import (clustering, decontamination, html, language_id, language_model, manifest, mixing, passages, quality, search,
+                         sharding, simhash, toxicity)
 from marquee.llm.common import remainder
 from marquee.sources.tables import read_table
 
@@ -79,3 +80,26 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     scores = toxicity.score_toxicity(documents, labels, remainder("doc_id", 3) != 1)
     return scores.select("doc_id", (remainder("doc_id", 3) == 1).alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence")
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of every document; one document in three is held out from training."""
+    found = language_id.identify(read_table(spark, tables, "documents"), remainder("doc_id", 3) != 1)
+    return found.select("doc_id", (remainder("doc_id", 3) == 1).alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Sixteen clusters of the vectors after three rounds, and how far each vector lies from its centroid."""
+    start = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    found = clustering.cluster_vectors(read_table(spark, tables, "embeddings"), start, clusters=16, rounds=3, dimensions=64, scale=64)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+def document_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests and proofs of all documents by language; a third is read back in lower case to show that the proof fails."""
+    lowered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.translate("text", manifest.UPPER, manifest.LOWER)).otherwise(F.col("text"))
+    digests = manifest.dataset_manifest(read_table(spark, tables, "documents"), ["doc_id", "source", "lang", "n_chars", "text"],
+                                        key="doc_id", group="lang", changed={"text": lowered})
+    return digests.select("doc_id", "leaf", "subroot", "root", F.col("proof").alias("proof_sha256"), F.col("refolded").alias("folded_root"),
+                          (F.col("refolded") == F.col("root")).alias("verified"))
