@@ -89,6 +89,25 @@ def running_extreme(df: DataFrame, order: Sequence[str | Column], value: str, na
     return scanned.drop("_part", "_carry")
 
 
+def last_before(df: DataFrame, key: str, order: Sequence[str], value: str, name: str, block_seconds: int = 600) -> DataFrame:
+    """Add the latest non-null ``value`` among the earlier rows of the same ``key``, null if there is none.
+
+    ``order`` names the columns that order a key's rows; the first one is a
+    timestamp. Each stretch of ``block_seconds`` is scanned by its own task,
+    and a table with one row for each key and stretch carries the values on,
+    so a key with very many rows is split.
+    """
+    blocked = df.withColumn("_block", F.floor(F.unix_seconds(order[0]) / block_seconds))
+    latest = F.max(F.when(F.col(value).isNotNull(), F.struct(*order, F.col(value).alias("_value"))))["_value"]
+    before = Window.partitionBy("_key").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (blocked.groupBy(F.col(key).alias("_key"), F.col("_block").alias("_of")).agg(latest.alias("_latest"))
+               .select("_key", "_of", F.last("_latest", ignorenulls=True).over(before).alias("_carried")))
+    within = Window.partitionBy(key, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = blocked.withColumn("_within", F.last(value, ignorenulls=True).over(within))
+    joined = scanned.join(carried, (F.col(key) == F.col("_key")) & (F.col("_block") == F.col("_of")))
+    return joined.select(*df.columns, F.coalesce("_within", "_carried").alias(name))
+
+
 def one_row(*parts: DataFrame) -> DataFrame:
     """Combine single-row aggregates with distinct columns into one row.
 

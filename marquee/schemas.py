@@ -54,6 +54,13 @@ RECO_REQUESTS = T.StructType([
     T.StructField("user_key", T.StringType()),
 ])
 
+USER_CLICKS = T.StructType([
+    T.StructField("click_id", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("movie_id", T.LongType()),
+    T.StructField("clicked_at", T.TimestampType()),
+])
+
 # The raw click-log text as the producer reads it: two text fields per line.
 CLICK_LOG_CSV = "movie_id string, timestamp string"
 
@@ -69,4 +76,5 @@ BY_NAME = {
     "ranking_history": RANKING_HISTORY,
     "reco_store": RECO_STORE,
     "reco_requests": RECO_REQUESTS,
+    "user_clicks": USER_CLICKS,
 }
