@@ -10,13 +10,17 @@ ANSI casts would otherwise raise on the first bad message.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The two JSON fields of a click, read as raw text.  Keys match exactly
 # (``MovieId`` is not ``movieId``).  The message is read as the first element
 # of an array that ends in a marker: only then did the reader see it whole.
-CLICK_JSON_SCHEMA = "array<struct<movieId: string, timestamp: string, _end: int>>"
+# The marker is drawn anew by every process, so that no message can hold it.
+CLICK_JSON_SCHEMA = "array<struct<movieId: string, timestamp: string, _end: string>>"
+END_MARKER = secrets.token_hex(16)
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A decimal number: optional sign, digits, optional fraction; and one with an exponent.
@@ -36,7 +40,7 @@ def message_text(value: Column) -> Column:
 
 def click_fields(text: Column) -> Column:
     """The message and the marker after it, as an array; exactly two elements if the message is one JSON object."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":1}]')), CLICK_JSON_SCHEMA, JSON_OPTIONS)
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"_end":"{END_MARKER}"}}]')), CLICK_JSON_SCHEMA, JSON_OPTIONS)
 
 
 def parse_movie_id(text: Column) -> Column:
@@ -70,7 +74,7 @@ def decode_columns(value: Column, fields: Column) -> dict[str, Column]:
     text = message_text(value)
     message = F.get(fields, F.lit(0))
     well_formed = F.coalesce(F.is_valid_utf8(text) & (F.size(fields) == 2) & message.isNotNull()
-                             & (F.get(fields, F.lit(1))["_end"] == 1), F.lit(False))
+                             & (F.get(fields, F.lit(1))["_end"] == END_MARKER), F.lit(False))
     movie_text = message["movieId"]
     time_text = message["timestamp"]
     movie_id = F.when(well_formed, parse_movie_id(movie_text))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee import schemas
+from marquee.operators import changelog
 from marquee.operators import history as ops
 from marquee.operators import trending
 from marquee.session import work_path
@@ -57,3 +58,18 @@ def history_dedup(spark: SparkSession, tables: str, target: str | None = None) -
     versioned.publish(spark, ops.history_dedup(_history(spark, tables)), root, partition_by=["batch_id"])
     published = spark.read.schema(schemas.RANKING_HISTORY).parquet(versioned.current_version(spark, root))
     return published.select(*ops.HISTORY_COLUMNS)
+
+
+def history_change_log(spark: SparkSession, tables: str, target: str | None = None, snapshot_every: int = 100) -> DataFrame:
+    """Store the history as changed counts and occasional full snapshots, and return the changes.
+
+    Every full snapshot is checked against the previous one and the changes
+    in between; the job fails if one does not add up. ``changelog.rebuild_snapshot``
+    reads any batch back.
+    """
+    root = target or work_path(spark, "history_change_log")
+    changelog.write_change_log(_history(spark, tables), root, snapshot_every)
+    broken = changelog.broken_snapshots(spark, root).limit(5).collect()
+    if broken:
+        raise RuntimeError(f"snapshots that don't follow from the change log: {[tuple(b) for b in broken]}")
+    return spark.read.parquet(f"{root}/changes").select(*changelog.CHANGE_COLUMNS)

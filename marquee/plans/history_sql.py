@@ -61,3 +61,14 @@ SELECT a.written_at, a.run_id, a.batch_id, len(b.board)::INTEGER AS board_size,
        (a.seq = 1 OR b.board IS DISTINCT FROM lag(b.board) OVER (ORDER BY a.seq)) AS changed
 FROM a JOIN boards b ON b.at_seq = a.seq
 """
+
+# Every batch's whole state against that of the batch before, for every window and movie the run has ever counted.
+HISTORY_CHANGE_LOG_SQL = """
+WITH w AS (SELECT run_id, batch_id, max(written_at) AS written_at FROM ranking_history GROUP BY 1, 2),
+h AS (SELECT * FROM ranking_history JOIN w USING (run_id, batch_id, written_at)),
+k AS (SELECT DISTINCT run_id, window_start, movie_id FROM h),
+s AS (SELECT w.run_id, w.batch_id, k.window_start, k.movie_id, coalesce(h.click_count, 0) AS click_count
+      FROM w JOIN k USING (run_id) LEFT JOIN h USING (run_id, batch_id, window_start, movie_id)),
+d AS (SELECT *, click_count - coalesce(lag(click_count) OVER (PARTITION BY run_id, window_start, movie_id ORDER BY batch_id), 0) AS added FROM s)
+SELECT run_id, batch_id, window_start, movie_id, click_count::BIGINT AS click_count, added::BIGINT AS added FROM d WHERE added <> 0
+"""

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from marquee.operators import trending
 from marquee.operators.history import HISTORY_COLUMNS
-from marquee.plans.clicklog import click_log_replay
 from marquee.session import work_path
 from marquee.sources import versioned
 from marquee.sources.stream import read_click_stream
 from marquee.sources.tables import table_path
 from marquee.streaming import jobs
 from marquee.streaming.jobs import Trigger
+from marquee.streaming.replay import start_log_replay
 
 RUN_TO_END = Trigger(available_now=True)
 TOPIC_FILE = "click_messages.parquet"
@@ -126,9 +126,13 @@ def watermarked_click_counts(spark: SparkSession, tables: str, root: str | None
 
 
 def click_log_to_dashboard(spark: SparkSession, tables: str, root: str | None = None, n: int = 10) -> DataFrame:
-    """From raw click-log files to the dashboard: replay them into a topic, stream it, rank its last snapshot."""
+    """From raw click-log files to the dashboard: send new lines to a topic, stream it, rank its last snapshot.
+
+    Run again with the same ``root``, the job goes on where it stopped and
+    counts only lines that have arrived since.
+    """
     root = root or work_path(spark, "click_log_to_dashboard")
-    click_log_replay(spark, tables, f"{root}/replay")
+    start_log_replay(spark, table_path(tables, "click_log_lines"), f"{root}/replay", RUN_TO_END).awaitTermination()
     history, checkpoint = _run_hot_movie_stream(spark, f"{root}/replay/topic", f"{root}/stream", RUN_TO_END, "*.parquet", None, 0)
     totals = trending.click_totals(jobs.final_snapshot(spark, history, checkpoint))
     board = trending.ranked_leaderboard(totals, n)

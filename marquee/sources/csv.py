@@ -31,8 +31,11 @@ def read_ratings(spark: SparkSession, path: str, infer: bool = False, null_value
 
 
 def read_movies(spark: SparkSession, path: str, infer: bool = False, null_value: str | None = None) -> DataFrame:
-    """Catalogue as ``movie_id, title, category``."""
-    reader = _reader(spark, null_value)
+    """Catalogue as ``movie_id, title, category``.
+
+    A quoted title may hold line breaks, so each file is read as a whole.
+    """
+    reader = _reader(spark, null_value).option("multiLine", True)
     if infer:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schemas.MOVIES_CSV).csv(path)

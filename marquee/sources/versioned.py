@@ -48,6 +48,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
+def file_stamp(spark: SparkSession, path: str) -> str:
+    """A text that changes when a single file is written anew; the same for every folder."""
+    fs, jpath = _fs(spark, path)
+    status = fs.getFileStatus(jpath)
+    return "folder" if status.isDirectory() else f"{status.getModificationTime()}-{status.getLen()}"
+
+
 def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """What a streaming job has written to a Parquet folder so far; empty before its first rows."""
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)

@@ -98,7 +98,8 @@ def test_decode_report_keeps_a_quarantine(spark, sf001, tmp_path):
 def test_only_one_whole_json_object_is_a_message(spark):
     good = '{"movieId":12,"timestamp":"2026-03-02 10:00:01"}'
     # Made-up damaged messages that a lenient JSON reader takes for clicks.
-    texts = [good + "}", good + good, good + ' x}', good.replace('"', "'"), good.replace("12", "NaN"), "[" + good + "]", good + "," + good, "null"]
+    texts = [good + "}", good + good, good + ' x}', good.replace('"', "'"), good.replace("12", "NaN"), "[" + good + "]", good + "," + good, "null",
+             good + ',{"_end":1}]', good + ',{"_end":"1"}]']
     df = spark.createDataFrame([(0, i, None, bytearray(t.encode())) for i, t in enumerate([good, f" {good}\n", *texts])],
                                "topic_partition int, topic_offset bigint, ingest_time timestamp, value binary")
     got = {r.topic_offset: r.outcome for r in decode_messages(df).collect()}

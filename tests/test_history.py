@@ -15,6 +15,7 @@ CASES = [
     ("history_dedup", history.history_dedup, history_sql.HISTORY_DEDUP_SQL),
     ("snapshot_write_lag", history.snapshot_write_lag, history_sql.SNAPSHOT_WRITE_LAG_SQL),
     ("leaderboard_changes", history.leaderboard_changes, history_sql.LEADERBOARD_CHANGES_SQL),
+    ("history_change_log", history.history_change_log, history_sql.HISTORY_CHANGE_LOG_SQL),
 ]
 
 
@@ -85,3 +86,38 @@ def test_movie_totals_run_on_across_blocks_of_appends(spark, monkeypatch):
         own = [(s, d) for m, s, d in deltas if m == r.movie_id]
         assert r.total == sum(d for s, d in own if s <= r.seq)
         assert r.next_seq == min((s for s, _ in own if s > r.seq), default=None)
+
+
+def test_every_batch_is_rebuilt_from_the_change_log(spark, tmp_path):
+    import datetime
+
+    from marquee.operators import changelog
+
+    written, start = datetime.datetime(2026, 3, 2, 10), datetime.datetime(2026, 3, 2, 9)
+    # Made-up snapshots: run a has a gap in its numbers and loses a count; batch 3 was first written in part; run b stands alone.
+    states = {("a", 1): {1: 5}, ("a", 2): {1: 5, 2: 1}, ("a", 3): {1: 6, 2: 1, 3: 2}, ("a", 5): {1: 6, 3: 4}, ("a", 6): {1: 6, 3: 4}, ("b", 1): {1: 9}}
+    rows = [(run, batch, written, start, start, movie, n) for (run, batch), state in states.items() for movie, n in state.items()]
+    rows += [("a", 3, written - datetime.timedelta(seconds=9), start, start, 1, 5)]
+    frame = spark.createDataFrame(rows, "run_id string, batch_id bigint, written_at timestamp, window_start timestamp, window_end timestamp, movie_id bigint, click_count bigint")
+    changelog.write_change_log(frame, str(tmp_path), snapshot_every=3)
+    assert changelog.broken_snapshots(spark, str(tmp_path)).count() == 0
+    for (run, batch), state in states.items():
+        assert {r.movie_id: r.click_count for r in changelog.rebuild_snapshot(spark, str(tmp_path), run, batch).collect()} == state
+    changes = {(r.run_id, r.batch_id, r.movie_id): (r.click_count, r.added) for r in spark.read.parquet(f"{tmp_path}/changes").collect()}
+    assert changes == {("a", 1, 1): (5, 5), ("a", 2, 2): (1, 1), ("a", 3, 1): (6, 1), ("a", 3, 3): (2, 2), ("a", 5, 2): (0, -1), ("a", 5, 3): (4, 2), ("b", 1, 1): (9, 9)}
+    with pytest.raises(ValueError):
+        changelog.rebuild_snapshot(spark, str(tmp_path), "a", 0)
+
+
+def test_a_snapshot_that_does_not_follow_is_found(spark, sf0001, tmp_path):
+    from marquee.operators import changelog
+
+    history.history_change_log(spark, sf0001, str(tmp_path / "log"), snapshot_every=5)
+    snapshots = spark.read.parquet(f"{tmp_path}/log/snapshots")
+    # A count that is lost on purpose from one stored snapshot.
+    last = snapshots.orderBy("run_id", "batch_id", ascending=False).first()
+    lost = (snapshots.run_id == last.run_id) & (snapshots.batch_id == last.batch_id) & (snapshots.movie_id == last.movie_id)
+    for part in ("changes", "batches"):
+        spark.read.parquet(f"{tmp_path}/log/{part}").write.parquet(f"{tmp_path}/damaged/{part}")
+    snapshots.where(~lost).write.parquet(f"{tmp_path}/damaged/snapshots")
+    assert [tuple(r) for r in changelog.broken_snapshots(spark, f"{tmp_path}/damaged").collect()] == [(last.run_id, last.batch_id)]

@@ -35,7 +35,7 @@ def test_click_log_reader_fails_fast_on_a_bad_line(spark, tmp_path):
 
 
 def test_csv_round_trip_keeps_spaces_and_empty_text(spark, tmp_path):
-    movies = spark.createDataFrame([(1, " Lead", "Drama "), (2, "", None), (3, 'a,"b"', "x")],
+    movies = spark.createDataFrame([(1, " Lead", "Drama "), (2, "", None), (3, 'a,"b"', "x"), (4, "Two\nlines, \n", "x")],
                                    "movie_id bigint, title string, category string")
     csv.write_csv(movies, str(tmp_path / "m"))
     back = csv.read_movies(spark, str(tmp_path / "m"), null_value=csv.NULL_MARK)

@@ -265,3 +265,31 @@ def test_live_board_keeps_a_bounded_number_of_versions(spark, tmp_path):
         write(spark.createDataFrame([(i, i + 1)], "movie_id int, click_count bigint"), i)
     assert sorted(n for n in os.listdir(root) if n.startswith("v-")) == ["v-000002", "v-000003"]
     assert [r.movie_id for r in versioned.read_current(spark, root).orderBy("rank").collect()] == [3, 2, 1, 0]
+
+
+@pytest.mark.parametrize("single_file", [False, True])
+def test_a_restarted_replay_counts_every_line_once(spark, tmp_path, single_file):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    table, root = tmp_path / "tables" / "click_log_lines.parquet", str(tmp_path / "out")
+    (tmp_path / "tables").mkdir()
+    # Made-up log lines; the second day's file arrives later, together with a stored copy of an old line.
+    first = [("day1", 1, "movieId,timestamp"), ("day1", 2, "7,2026-03-02 10:00:00"), ("day1", 3, "8,2026-03-02 10:00:00"), ("day1", 4, "x")]
+    second = [("day1", 2, "7,2026-03-02 10:00:00"), ("day2", 1, "movieId,timestamp"), ("day2", 2, "8,2026-03-03 10:00:00"), ("day2", 3, "8,2026-03-03 10:00:00"), ("day2", 4, "")]
+
+    def store(lines, part):
+        names, numbers, texts = zip(*lines, strict=True)
+        if not single_file:
+            table.mkdir(exist_ok=True)
+        pq.write_table(pa.table({"file_name": names, "line_no": pa.array(numbers, pa.int64()), "line": texts}), table if single_file else table / part)
+
+    def board():
+        return [(r["rank"], r.movie_id, r.click_count) for r in streams.click_log_to_dashboard(spark, str(tmp_path / "tables"), root).orderBy("rank").collect()]
+
+    store(first, "a.parquet")
+    assert board() == [(1, 7, 2), (2, 8, 2)] == board()
+    store(first + second[1:] if single_file else second, "b.parquet")
+    assert board() == [(1, 8, 6), (2, 7, 2)] == board()
+    quarantined = spark.read.parquet(f"{root}/replay/quarantine").select("file_name", "line_no").collect()
+    assert sorted(map(tuple, quarantined)) == [("day1", 4), ("day2", 4)]
