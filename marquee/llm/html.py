@@ -17,19 +17,24 @@ from pyspark.sql import DataFrame
 
 from marquee.llm.trees import Tree, cut_points, grow
 
-# Tags that don't end a text block.
-INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
-          "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+# Tags that end a text block. All others, unknown ones included, are part of the running text.
+BLOCK = {"address", "article", "aside", "blockquote", "body", "button", "caption", "center", "dd", "details", "dialog", "dir", "div", "dl",
+         "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "head", "header", "hgroup", "hr",
+         "html", "iframe", "legend", "li", "main", "menu", "nav", "object", "ol", "optgroup", "option", "p", "pre", "search", "section",
+         "select", "summary", "svg", "table", "tbody", "td", "textarea", "tfoot", "th", "thead", "tr", "ul"}
 # Tags whose text is never shown as text.
 UNSEEN = {"script", "style", "title", "template", "noscript"}
 ARTICLE = {"article", "main"}
 BESIDE = {"nav", "footer", "aside", "form", "button", "select", "textarea", "menu", "dialog", "iframe", "object", "svg"}
-# Words in class, id or role attributes that name parts beside the article.
-BESIDE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
-                "cookie", "cookies", "disclaimer", "footer", "form", "header", "login", "masthead", "menu", "nav", "navbar",
+# Words in class, id or role names that tell parts beside the article ("site-footer", "readerComments").
+BESIDE_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
+                "cookie", "cookies", "disclaimer", "footer", "login", "masthead", "menu", "nav", "navbar",
                 "navigation", "newsletter", "notice", "popup", "promo", "related", "reply", "replies", "respond", "share", "sharing",
                 "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# Names that do so only as a whole: "post-header" and "long-form" name parts of articles.
+BESIDE_NAMES = {"form", "header", "site-header"}
+# A name that begins so tells about the layout around it ("no-sidebar"), not about the element.
+LAYOUT = {"has", "hide", "is", "no", "not", "with", "without"}
 
 # The labelled table: made-up pages whose blocks carry their label in the text, + for the article and - for the rest.
 LABELLED_PAGES = [
@@ -78,26 +83,41 @@ FEATURES = ["in_article", "beside", "heading", "words", "link_share", "words_bef
             "link_share_after"]
 
 
+def names_beside(attrs: list[tuple[str, str | None]]) -> set[str]:
+    """The class, id and role names of a tag that tell a part beside the article."""
+    found = set()
+    for name in (n for k, v in attrs if k in ("class", "id", "role") and v for n in v.split()):
+        words = [w.lower() for w in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)]
+        if name.lower() in BESIDE_NAMES or words[:1] and words[0] not in LAYOUT and BESIDE_WORDS.intersection(words):
+            found.add(name.lower())
+    return found
+
+
 class Blocks(HTMLParser):
-    """Collects (text, features of the block alone) for each non-empty block of a page.
+    """Collects (text, features of the block alone, enclosing marks) for each non-empty block of a page.
 
-    ``<br>`` and other inline tags don't end a block. End tags close the
-    nearest open tag of their name; unclosed tags end with what holds them.
+    Inline tags don't end a block. End tags close the nearest open tag of
+    their name; unclosed tags end with what holds them. A mark is an element
+    that its tag or names put beside the article; ``parts`` are the article
+    and main elements, each with the marks around it.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, list[float]]] = []
-        self.open: list[tuple[str, bool, bool]] = [("", False, False)]
+        self.blocks: list[tuple[str, list[float], tuple[int, ...], tuple[int, ...]]] = []
+        # For each open element its tag, the marks and the parts around its text.
+        self.open: list[tuple[str, tuple[int, ...], tuple[int, ...]]] = [("", (), ())]
+        self.parts: list[tuple[int, ...]] = []
+        self.marks = self.linked = 0
+        self.titled: set[int] = set()
         self.text: list[str] = []
-        self.linked = 0
         self.link = self.unseen = self.heading = self.named = False
 
     def end_block(self) -> None:
         words = "".join(self.text).split()
         if words:
-            _, article, beside = self.open[-1]
-            self.blocks.append((" ".join(words), [article, beside or self.named, self.heading, len(words), min(1.0, self.linked / len(words))]))
+            _, marks, parts = self.open[-1]
+            self.blocks.append((" ".join(words), [bool(parts), self.named, self.heading, len(words), min(1.0, self.linked / len(words))], marks, parts))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -106,29 +126,36 @@ class Blocks(HTMLParser):
             return
         if tag == "a":
             self.link = True
-        if tag in INLINE:
+        if tag not in BLOCK:
             if tag == "br":
                 self.text.append("\n")
             return
         self.end_block()
-        self.link = False
+        self.link = self.named = False
         self.heading = bool(re.fullmatch("h[1-6]", tag))
-        names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.findall("[a-z]+", v.lower())}
-        named = bool(names & BESIDE_NAMES) and tag not in ("html", "body", "article", "main")
-        self.named = False
-        if tag in VOID:
+        if tag == "hr":
             return
+        _, marks, parts = self.open[-1]
+        names = names_beside(attrs)
+        if tag == "h1":
+            self.titled.update(marks)
+        if parts or self.heading:
+            names -= {"header"}  # it names the head of the article, or its title
         if tag == "p" or self.heading:
-            # Paragraphs and headings hold no other blocks, so their names count for their own text; "header" may name a heading.
-            self.named = named and not (self.heading and names & BESIDE_NAMES == {"header"})
+            # Paragraphs and headings hold no other blocks, so their names count for their own text.
+            self.named = bool(names)
             return
-        _, article, beside = self.open[-1]
-        self.open.append((tag, article or tag in ARTICLE,
-                          beside or tag in BESIDE or named or (tag == "header" and not article)))
+        if tag in ARTICLE:
+            self.parts.append(marks)
+            parts = (*parts, len(self.parts) - 1)
+        elif tag in BESIDE or names and tag not in ("html", "body") or tag == "header" and not parts:
+            marks = (*marks, self.marks)
+            self.marks += 1
+        self.open.append((tag, marks, parts))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
-        if tag not in VOID:
+        if tag != "hr":
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
@@ -136,7 +163,7 @@ class Blocks(HTMLParser):
             self.unseen = False
         elif tag == "a":
             self.link = False
-        elif tag not in INLINE:
+        elif tag in BLOCK:
             self.end_block()
             self.heading = self.named = False
             for i in range(len(self.open) - 1, 0, -1):
@@ -150,6 +177,23 @@ class Blocks(HTMLParser):
             if self.link:
                 self.linked += len(data.split())
 
+    def wrappers(self) -> set[int]:
+        """Marks that don't count, because they lie around the text itself.
+
+        These are the ones around the longest article or main element, or, on
+        a page without any, around its title and over half of its words.
+        """
+        inside, of_part = [0.0] * self.marks, [0.0] * len(self.parts)
+        for _, features, marks, parts in self.blocks:
+            for mark in marks:
+                inside[mark] += features[3]
+            for part in parts:
+                of_part[part] += features[3]
+        if self.parts:
+            return set(self.parts[of_part.index(max(of_part))])
+        half = sum(features[3] for _, features, *_ in self.blocks) / 2
+        return {mark for mark in self.titled if inside[mark] > half}
+
 
 def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
     """The texts of a page's blocks and one row of features for each, neighbours included."""
@@ -157,9 +201,12 @@ def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    own = np.array([f for _, f in parser.blocks], dtype=float).reshape(-1, 5)
+    wrappers = parser.wrappers()
+    for _, features, marks, _ in parser.blocks:
+        features[1] = features[1] or not wrappers.issuperset(marks)
+    own = np.array([f for _, f, *_ in parser.blocks], dtype=float).reshape(-1, 5)
     around = np.vstack([np.zeros((1, 2)), own[:, 3:], np.zeros((1, 2))])
-    return [t for t, _ in parser.blocks], np.hstack([own, around[:-2], around[2:]])
+    return [t for t, *_ in parser.blocks], np.hstack([own, around[:-2], around[2:]])
 
 
 def train_tree(pages: list[str]) -> Tree:
@@ -177,7 +224,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     A null page counts as empty; a page without an article gives an empty
     text. Other columns pass through, except an earlier ``text``, which is
-    replaced. Pages are handled one by one, so equal pages give equal texts.
+    replaced. Pages are handled one by one, so equal pages give equal texts;
+    very long ones are read whole.
     """
     tree = train_tree(LABELLED_PAGES)
     others = [c for c in pages.columns if c not in ("html", "text")]

@@ -226,6 +226,27 @@ def test_long_surroundings_are_dropped_and_short_paragraphs_kept(spark):
     assert got == {1: short, 2: short, 3: short, 4: short, 5: [long, *short], 6: [long]}
 
 
+def test_wrappers_named_after_the_layout_keep_their_article():
+    # Made-up pages whose article lies in an element with a misleading name, and one with comments named in one word.
+    tree = html.train_tree(html.LABELLED_PAGES)
+
+    def kept(page):
+        texts, rows = html.page_blocks(page)
+        return [t for t, k in zip(texts, tree.predict(rows), strict=True) if k > 0]
+
+    article = "<h1>Tea</h1><p>Boil the water first and let it stand for a minute or two.</p><p>Then pour.</p>"
+    want = ["Tea", "Boil the water first and let it stand for a minute or two.", "Then pour."]
+    beside = "<div class='sidebar'><article><p>Ten cups that every kitchen needs this year</p></article></div><footer>All rights reserved by us</footer>"
+    for name in ("no-sidebar", "no-comments", "post-header", "with-banner", "has-sidebar", "long-form", "sidebar", "widget"):
+        assert kept(f"<div class='{name}'><article>{article}</article></div>{beside}") == want, name
+        assert kept(f"<article><div class='long-form'>{article}</div></article>{beside}") == want
+    assert kept(f"<form id='page-form'><nav><a>Home</a></nav><main>{article}</main></form>") == want
+    assert kept(f"<div class='widget'>{article}</div>") == want
+    assert kept(f"<article><header class='entry-header'><h1>Tea</h1></header>{article.split('</h1>')[1]}"
+                "<div class='readerComments'><p>What a fine way to make it, I will try this at home</p></div></article>") == want
+    assert kept("<article><p>The word <ruby>tea<rp>(</rp><rt>cha</rt><rp>)</rp></ruby> is <x-term>old</x-term>.</p></article>") == ["The word tea(cha) is old."]
+
+
 def test_names_on_paragraphs_and_headings_mark_them_as_beside():
     page = ("<article><h1 class='header'>Tea</h1><p class='ad'>Buy two cups today</p><p>Boil the water.</p><h2 id='related'>More to read</h2>"
             "<p>Wait.</p><p class='notice'>We keep small files<br>on your device</p>Pour.</article>")
