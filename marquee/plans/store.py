@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import explore
+from marquee.operators import explore, refresh
 from marquee.operators import store as ops
 from marquee.session import work_path
-from marquee.sources import versioned
+from marquee.sources import keyed, versioned
 from marquee.sources.tables import read_table
 
 
@@ -93,3 +93,20 @@ def store_upsert(spark: SparkSession, tables: str, target: str | None = None) ->
     root = target or work_path(spark, "reco_store")
     versioned.publish(spark, merged, root)
     return versioned.read_current(spark, root).select("row_key", "packed", "source")
+
+
+def store_refresh_history(spark: SparkSession, tables: str, target: str | None = None, k: int = 3, buckets: int = 8) -> DataFrame:
+    """Replay a store's monthly refreshes: how many users each one adds, changes or leaves alike.
+
+    Each month's ratings are merged into a store in hash buckets under
+    ``target``. Only buckets with a refreshed user are written, and every
+    version stays readable (``keyed.read_keyed``).
+    """
+    root = target or work_path(spark, "refreshed_store")
+    refresh.monthly_lists(read_table(spark, tables, "ratings"), k).write.partitionBy("month").parquet(f"{root}/months")
+    lists = spark.read.schema(f"user_id bigint, items {refresh.ITEMS}, month date").parquet(f"{root}/months")
+    # One refresh after the other: there are as many as calendar months.
+    for month in [r.month for r in lists.select("month").distinct().orderBy("month").collect()]:
+        keyed.refresh_keyed(lists.where(F.col("month") == F.lit(month)), root, refresh.STORE, "user_id",
+                            lambda stored, new, at=F.lit(month): refresh.merged_lists(stored, new, at, k), buckets)
+    return refresh.refresh_report(keyed.read_written(spark, root, refresh.STORE))

@@ -91,3 +91,17 @@ SELECT row_key, packed, 'new' AS source FROM fresh
 UNION ALL
 SELECT row_key, packed, 'kept' AS source FROM reco_store WHERE row_key NOT IN (SELECT row_key FROM fresh)
 """
+
+# Every refreshed user's list computed anew from all ratings up to the end of the month.
+STORE_REFRESH_HISTORY_SQL = """
+WITH r AS (SELECT user_id, movie_id, rating, date_trunc('month', make_timestamp(rated_at * 1000000))::DATE AS month FROM ratings
+           WHERE movie_id IS NOT NULL AND rating IS NOT NULL AND rated_at IS NOT NULL),
+c AS (SELECT DISTINCT month, user_id FROM r),
+b AS (SELECT c.month, c.user_id, r.movie_id, max(r.rating) AS best FROM c JOIN r ON r.user_id = c.user_id AND r.month <= c.month GROUP BY 1, 2, 3),
+p AS (SELECT *, row_number() OVER (PARTITION BY month, user_id ORDER BY best DESC, movie_id) AS place FROM b),
+l AS (SELECT month, user_id, list(movie_id ORDER BY place) AS movies FROM p WHERE place <= 3 GROUP BY 1, 2),
+s AS (SELECT month, movies, lag(movies) OVER (PARTITION BY user_id ORDER BY month) AS before FROM l),
+n AS (SELECT month, count(*) AS n_refreshed, count(*) FILTER (before IS NULL) AS n_new, count(*) FILTER (before <> movies) AS n_changed,
+             count(*) FILTER (before = movies) AS n_unchanged FROM s GROUP BY 1)
+SELECT *, sum(n_new) OVER (ORDER BY month)::BIGINT AS n_stored FROM n
+"""

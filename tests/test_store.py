@@ -20,6 +20,7 @@ CASES = [
     ("store_catalogue_coverage", store.store_catalogue_coverage, store_sql.STORE_CATALOGUE_COVERAGE_SQL),
     ("lookup_hit_rate", store.lookup_hit_rate, store_sql.LOOKUP_HIT_RATE_SQL),
     ("store_upsert", store.store_upsert, store_sql.STORE_UPSERT_SQL),
+    ("store_refresh_history", store.store_refresh_history, store_sql.STORE_REFRESH_HISTORY_SQL),
 ]
 
 
@@ -71,3 +72,34 @@ def test_recommendations_for_one_key(spark, sf001):
     want = duck(sf001, f"SELECT position, movie_id FROM ({store_sql.STORE_ITEMS_SQL}) WHERE row_key = '{key}'")
     assert sorted(zip(cards.position, cards.movie_id)) == sorted(zip(want.position, want.movie_id))
     assert store.recommendations_for_key(spark, sf001, "no such key").count() == 0
+
+
+def test_a_refresh_rewrites_only_touched_buckets_and_keeps_old_versions(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from marquee.sources import keyed
+
+    root, schema = str(tmp_path), "user_id bigint, n int"
+
+    def replace(stored, new):
+        return stored.join(new, "user_id", "left_anti").unionByName(new)
+
+    first = keyed.refresh_keyed(spark.range(50).select(F.col("id").alias("user_id"), F.lit(1).alias("n")), root, schema, "user_id", replace, 8)
+    before = keyed._folders(spark, root, first)
+    second = keyed.refresh_keyed(spark.createDataFrame([(7, 2), (99, 2)], schema), root, schema, "user_id", replace, 8)
+    after = keyed._folders(spark, root, second)
+    assert 1 <= sum(before[b] != after[b] for b in before) <= 2
+    now = {r.user_id: r.n for r in keyed.read_keyed(spark, root, schema).collect()}
+    assert now == {**dict.fromkeys(range(50), 1), 7: 2, 99: 2}
+    assert {r.n for r in keyed.read_keyed(spark, root, schema, first).collect()} == {1}
+    found = keyed.read_key(spark, root, schema, "user_id", 7, 8)
+    assert [tuple(r) for r in found.collect()] == [(7, 2)] and len(found.inputFiles()) == 1
+    assert keyed.read_key(spark, root, schema, "user_id", 1234, 8).count() == 0
+
+    # A made-up failure while a refresh is merged: the last version stays in use.
+    def fail(stored, new):
+        return new.withColumn("n", F.raise_error(F.lit("made-up failure")).cast("int"))
+
+    with pytest.raises(Exception):
+        keyed.refresh_keyed(spark.createDataFrame([(7, 3)], schema), root, schema, "user_id", fail, 8)
+    assert {r.user_id: r.n for r in keyed.read_keyed(spark, root, schema).collect()} == now
