@@ -1,10 +1,12 @@
-"""Jobs over the clicks of signed-in users."""
+"""Jobs over the audience: the clicks of signed-in users, and who rates which categories."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import attribution as ops
+from marquee.operators import audience, explore
+from marquee.session import work_path
 from marquee.sources.tables import read_table
 
 
@@ -17,3 +19,15 @@ def recommendation_click_through(spark: SparkSession, tables: str) -> DataFrame:
 def next_clicked_movies(spark: SparkSession, tables: str) -> DataFrame:
     """For every clicked movie, the three movies that most users click right after it."""
     return ops.next_clicked_movies(read_table(spark, tables, "user_clicks"), 3)
+
+
+def category_audience(spark: SparkSession, tables: str, root: str | None = None, load: str = "all") -> DataFrame:
+    """Ratings, mean and distinct raters of each category over 28 days, for each day with a rating.
+
+    The ratings are aggregated by day and added to the days stored under
+    ``root``; give each delivery of ratings its own ``load`` name there.
+    """
+    root = root or work_path(spark, "category_audience")
+    catalogue = explore.clean_catalogue(read_table(spark, tables, "movies"))
+    audience.add_days(audience.daily_audience(read_table(spark, tables, "ratings"), catalogue), root, load)
+    return audience.rolling_audience(spark, root)

@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the jobs in ``audience.py``."""
 
+from marquee.plans.explore_sql import CLEAN_CATALOGUE_SQL
 from marquee.plans.store_sql import STORE_ITEMS_SQL
 
 # Every click compared with every earlier look-up of its user.
@@ -27,3 +28,13 @@ SELECT movie_id, rank::INTEGER AS rank, next_movie_id, n_users::BIGINT AS n_user
        n_users / (SELECT count(DISTINCT user_id) FROM steps t WHERE t.movie_id = r.movie_id) AS share
 FROM ranked r WHERE rank <= 3
 """
+
+# Exact distinct raters (``n_raters``), which the job estimates.
+CATEGORY_AUDIENCE_SQL = f"""
+WITH r AS (SELECT make_timestamp(rated_at * 1000000)::DATE AS day, c.category, r.user_id, r.rating
+           FROM ratings r LEFT JOIN ({CLEAN_CATALOGUE_SQL}) c USING (movie_id)
+           WHERE r.movie_id IS NOT NULL AND r.rating IS NOT NULL AND r.rated_at IS NOT NULL),
+d AS (SELECT DISTINCT day, category FROM r)
+SELECT d.day, d.category, count(*) AS n_ratings, avg(r.rating) AS avg_rating, count(DISTINCT r.user_id) AS n_raters
+FROM d JOIN r ON r.category IS NOT DISTINCT FROM d.category AND r.day BETWEEN d.day - 27 AND d.day GROUP BY 1, 2
+"""

@@ -1,4 +1,6 @@
-"""Reference SQL (DuckDB dialect) for the click-log jobs in ``clicklog.py``."""
+"""Reference SQL (DuckDB dialect) for the click-log jobs in ``clicklog.py`` and the streams fed by log files."""
+
+from marquee.plans.clicks_sql import MESSAGE_OUTCOMES_SQL, VALID_CLICKS_SQL
 
 CLICK_LOG_REPLAY_SQL = r"""
 WITH f AS (
@@ -28,3 +30,22 @@ c AS (
   FROM f)
 SELECT file_name, line_class, count(*)::BIGINT AS n_lines FROM c GROUP BY ALL
 """
+
+# The replayed lines, decoded like topic messages.
+LOGGED_CLICKS_SQL = MESSAGE_OUTCOMES_SQL.replace(
+    "FROM click_messages", f"FROM (SELECT file_name AS topic_partition, line_no AS topic_offset, NULL AS ingest_time, encode(value) AS value FROM ({CLICK_LOG_REPLAY_SQL}))")
+
+TRENDING_BATCH_AND_LIVE_SQL = f"""
+WITH c AS (
+  SELECT movie_id, 1 AS batch, 0 AS live FROM ({LOGGED_CLICKS_SQL}) WHERE outcome = 'valid' AND click_time < TIMESTAMP '2026-03-08'
+  UNION ALL SELECT movie_id, 0, 1 FROM ({VALID_CLICKS_SQL}) WHERE click_time >= TIMESTAMP '2026-03-08')
+SELECT (row_number() OVER (ORDER BY count(*) DESC, movie_id))::INTEGER AS rank, movie_id, '电影' || movie_id AS label,
+       sum(batch)::BIGINT AS batch_clicks, sum(live)::BIGINT AS live_clicks, count(*)::BIGINT AS click_count
+FROM c GROUP BY movie_id ORDER BY rank LIMIT 10
+"""
+
+# Every click lies in two windows of the last snapshot.
+CLICK_LOG_TO_DASHBOARD_SQL = f"""
+SELECT (row_number() OVER (ORDER BY count(*) DESC, movie_id))::INTEGER AS rank, movie_id, '电影' || movie_id AS label, 2 * count(*)::BIGINT AS click_count
+FROM ({LOGGED_CLICKS_SQL}) WHERE outcome = 'valid' GROUP BY movie_id ORDER BY rank LIMIT 10
+"""

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators import clicks as click_ops
 from marquee.operators import trending
 from marquee.operators.history import HISTORY_COLUMNS
 from marquee.session import work_path
@@ -22,7 +23,7 @@ from marquee.sources.stream import read_click_stream
 from marquee.sources.tables import table_path
 from marquee.streaming import jobs
 from marquee.streaming.jobs import Trigger
-from marquee.streaming.replay import start_log_replay
+from marquee.streaming.replay import TOPIC_SINK, start_log_replay
 
 RUN_TO_END = Trigger(available_now=True)
 TOPIC_FILE = "click_messages.parquet"
@@ -137,3 +138,28 @@ def click_log_to_dashboard(spark: SparkSession, tables: str, root: str | None =
     totals = trending.click_totals(jobs.final_snapshot(spark, history, checkpoint))
     board = trending.ranked_leaderboard(totals, n)
     return board.select(F.col("rank").cast("int").alias("rank"), F.col("movie_id").cast("int").alias("movie_id"), "label", "click_count")
+
+
+def trending_batch_and_live(spark: SparkSession, tables: str, root: str | None = None, cutoff: str = "2026-03-08 00:00:00", n: int = 10,
+                            max_files: int | None = None) -> DataFrame:
+    """One ranking from closed days and live clicks: log files count before ``cutoff`` (UTC), the topic from then on.
+
+    Each layer keeps its own table of counts under ``root``. Run again with the same
+    ``root``, only new log files and new messages are read, and none counts twice.
+    """
+    root = root or work_path(spark, "trending_batch_and_live")
+    start_log_replay(spark, table_path(tables, "click_log_lines"), f"{root}/replay", RUN_TO_END).awaitTermination()
+    live = clean_click_stream(spark, tables, f"{root}/live", max_files=max_files)
+    edge = F.lit(f"{cutoff}Z").cast("timestamp")
+    logged = click_ops.decode_clicks(spark.read.schema(TOPIC_SINK).parquet(f"{root}/replay/topic"))
+    layers = {"batch": logged.where(F.col("click_time") < edge), "live": live.where(F.col("click_time") >= edge)}
+    for name, clicks in layers.items():
+        versioned.publish(spark, trending.movie_click_counts(clicks), f"{root}/{name}_counts")
+    parts = [versioned.read_current(spark, f"{root}/{name}_counts").select("movie_id", F.lit(name).alias("layer"), "click_count") for name in layers]
+
+    def of(name: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("layer") == name, F.col("click_count"))), F.lit(0)).alias(f"{name}_clicks")
+
+    totals = parts[0].union(parts[1]).groupBy("movie_id").agg(of("batch"), of("live"), F.sum("click_count").alias("click_count"))
+    board = trending.ranked_leaderboard(totals.select("movie_id", "click_count"), n)
+    return board.join(totals.drop("click_count"), "movie_id").select(F.col("rank").cast("int").alias("rank"), "movie_id", "label", "batch_clicks", "live_clicks", "click_count")

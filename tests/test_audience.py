@@ -7,8 +7,11 @@ import datetime
 import pytest
 
 from marquee.operators import attribution as ops
+from marquee.operators import audience as stored_days
+from marquee.operators import explore
 from marquee.plans import audience, audience_sql
-from tests.oracle import assert_same
+from marquee.sources.tables import read_table
+from tests.oracle import assert_same, duck
 
 CASES = [
     ("recommendation_click_through", audience.recommendation_click_through, audience_sql.RECOMMENDATION_CLICK_THROUGH_SQL),
@@ -36,3 +39,32 @@ def test_clicks_belong_to_the_latest_earlier_look_up(spark):
     frame = spark.createDataFrame(clicks, "click_id bigint, user_id bigint, movie_id bigint, clicked_at timestamp")
     got = sorted(map(tuple, ops.clicked_requests(frame, requests).collect()))
     assert got == [(1, 100), (1, 101), (3, 102), (5, 103)]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_category_audience_is_exact_but_for_the_estimate(spark, request, which):
+    tables = request.getfixturevalue(which)
+    got = audience.category_audience(spark, tables).toPandas()
+    want = duck(tables, audience_sql.CATEGORY_AUDIENCE_SQL)
+    for frame in (got, want):
+        frame["key"] = [f"{str(d)[:10]} {c if isinstance(c, str) else None}" for d, c in zip(frame["day"], frame["category"], strict=True)]
+    both = got.merge(want, on="key", suffixes=("", "_want"))
+    assert len(both) == len(got) == len(want) and got["key"].is_unique
+    assert (both["n_ratings"] == both["n_ratings_want"]).all() and ((both["avg_rating"] - both["avg_rating_want"]).abs() < 1e-9).all()
+    off = (both["est_raters"] - both["n_raters"]).abs()
+    assert (off <= 0.05 * both["n_raters"]).mean() >= 0.95 and (off <= 0.2 * both["n_raters"] + 1).all()
+
+
+def test_later_loads_extend_the_audience_without_older_ratings(spark, sf0001, tmp_path):
+    ratings = read_table(spark, sf0001, "ratings")
+    catalogue = explore.clean_catalogue(read_table(spark, sf0001, "movies"))
+    middle = ratings.approxQuantile("rated_at", [0.5], 0.01)[0]
+    loads = {"older": ratings.where(f"rated_at < {middle}"), "newer": ratings.where(f"rated_at >= {middle}")}
+    for name, rows in loads.items():
+        stored_days.add_days(stored_days.daily_audience(rows, catalogue), f"{tmp_path}/parts", name)
+    with pytest.raises(Exception):
+        stored_days.add_days(stored_days.daily_audience(loads["newer"], catalogue), f"{tmp_path}/parts", "newer")
+    stored_days.add_days(stored_days.daily_audience(ratings, catalogue), f"{tmp_path}/whole", "all")
+    parts, whole = (sorted(((r.day, str(r.category), r.n_ratings, round(r.avg_rating, 9), r.est_raters) for r in stored_days.rolling_audience(spark, f"{tmp_path}/{p}").collect()))
+                    for p in ("parts", "whole"))
+    assert parts == whole and parts

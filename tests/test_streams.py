@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import history as history_ops
 from marquee.operators import trending
-from marquee.plans import clicks, clicks_sql, streams
+from marquee.plans import clicklog_sql, clicks, clicks_sql, streams
 from marquee.sources import versioned
 from marquee.streaming import jobs
 from tests.oracle import assert_same
@@ -293,3 +293,19 @@ def test_a_restarted_replay_counts_every_line_once(spark, tmp_path, single_file)
     assert board() == [(1, 8, 6), (2, 7, 2)] == board()
     quarantined = spark.read.parquet(f"{root}/replay/quarantine").select("file_name", "line_no").collect()
     assert sorted(map(tuple, quarantined)) == [("day1", 4), ("day2", 4)]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_log_file_boards_match_reference_sql(spark, request, which):
+    tables = request.getfixturevalue(which)
+    assert_same(streams.click_log_to_dashboard(spark, tables), tables, clicklog_sql.CLICK_LOG_TO_DASHBOARD_SQL)
+    assert_same(streams.trending_batch_and_live(spark, tables), tables, clicklog_sql.TRENDING_BATCH_AND_LIVE_SQL)
+
+
+def test_batch_and_live_layers_count_nothing_twice_after_a_restart(spark, sf0001, tmp_path):
+    first = streams.trending_batch_and_live(spark, sf0001, str(tmp_path)).collect()
+    assert streams.trending_batch_and_live(spark, sf0001, str(tmp_path)).collect() == first
+    # With a cutoff before all clicks the live layer alone gives the topic's ranking.
+    live = streams.trending_batch_and_live(spark, sf0001, str(tmp_path), cutoff="2000-01-01 00:00:00").orderBy("rank").collect()
+    top = clicks.true_click_top10(spark, sf0001).orderBy("rank").collect()
+    assert [(r.movie_id, r.click_count, r.batch_clicks) for r in live] == [(r.movie_id, r.click_count, 0) for r in top]
