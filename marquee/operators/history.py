@@ -90,11 +90,11 @@ def running_movie_totals(deltas: DataFrame) -> DataFrame:
                     F.coalesce("next_seq", "_next").alias("next_seq")))
 
 
-def leaderboard_changes(history: DataFrame, n: int = 10) -> DataFrame:
-    """After each append, would the cumulative top-``n`` board have changed?
+def boards_over_time(deltas: DataFrame, last_seq: int, n: int = 10) -> DataFrame:
+    """``at_seq, board``: the top ``n`` movies by running total after each numbered append, ties by movie id.
 
-    The board after append ``i`` ranks every movie by the sum of its rows in
-    appends ``1..i``.  Totals only grow, which bounds the work:
+    ``deltas`` has ``seq``, ``movie_id`` and ``delta``, what an append adds to
+    a movie. Totals only grow, which bounds the work:
 
     * a movie can be on board ``i`` only if, at its last update ``j <= i``,
       it was among the top ``n`` of the movies updated at ``j`` (otherwise
@@ -106,20 +106,15 @@ def leaderboard_changes(history: DataFrame, n: int = 10) -> DataFrame:
       movies beat it until its next update, so it is expanded only up to
       that append.
 
-    Appends are numbered by a distributed sort, running totals go
-    block by block, the candidates are kept in a checkpoint, the running bound and the append
-    where it passes each candidate's total are distributed scans, and each
-    board is compared with the previous one through an equi-join.
+    Running totals go block by block, the candidates are kept in a
+    checkpoint, and the running bound and the append where it passes each
+    candidate's total are distributed scans.
     """
-    appends = with_sequence(history.select(*APPEND_KEY).distinct(), APPEND_ORDER, "seq")
-    deltas = (history.groupBy(*APPEND_KEY, "movie_id").agg(F.sum("click_count").alias("delta"))
-              .join(appends, APPEND_KEY))
     segments = running_movie_totals(deltas)
     # Only the top n of each append's updated movies can ever reach a board.
     candidates = top_k_per_group(segments, ["seq"], [F.desc("total"), F.asc("movie_id")], n, "upd_rank")
-    last_seq = appends.agg(F.max("seq")).scalar()
     spans = candidates.select("movie_id", F.col("seq").alias("start_seq"), "total", "upd_rank",
-                              F.coalesce(F.col("next_seq") - 1, last_seq).alias("end_seq")).checkpoint()
+                              F.coalesce(F.col("next_seq") - 1, F.lit(last_seq)).alias("end_seq")).checkpoint()
 
     # The n-th candidate total of an append bounds every later board's n-th total from below.
     nth = spans.where(F.col("upd_rank") == n).select(F.col("start_seq").alias("seq"), F.col("total").alias("nth"))
@@ -139,9 +134,22 @@ def leaderboard_changes(history: DataFrame, n: int = 10) -> DataFrame:
             .select("movie_id", F.col("value").alias("total"),
                     F.explode(F.sequence("start_seq", "last_seq")).alias("at_seq")))
 
-    boards = (top_k_per_group(live, ["at_seq"], [F.desc("total"), F.asc("movie_id")], n, "pos")
-              .groupBy("at_seq")
-              .agg(F.array_sort(F.collect_list(F.struct("pos", "movie_id", "total"))).alias("board")))
+    return (top_k_per_group(live, ["at_seq"], [F.desc("total"), F.asc("movie_id")], n, "pos")
+            .groupBy("at_seq")
+            .agg(F.array_sort(F.collect_list(F.struct("pos", "movie_id", "total"))).alias("board")))
+
+
+def leaderboard_changes(history: DataFrame, n: int = 10) -> DataFrame:
+    """After each append, would the cumulative top-``n`` board have changed?
+
+    The board after append ``i`` ranks every movie by the sum of its rows in
+    appends ``1..i``. Appends are numbered by a distributed sort, and each
+    board is compared with the previous one through an equi-join.
+    """
+    appends = with_sequence(history.select(*APPEND_KEY).distinct(), APPEND_ORDER, "seq")
+    deltas = (history.groupBy(*APPEND_KEY, "movie_id").agg(F.sum("click_count").alias("delta"))
+              .join(appends, APPEND_KEY))
+    boards = boards_over_time(deltas, appends.agg(F.max("seq")).first()[0], n)
     previous = boards.select((F.col("at_seq") + 1).alias("at_seq"), F.col("board").alias("prev_board"))
     compared = (appends.join(boards, appends.seq == boards.at_seq, "left")
                 .join(previous, "at_seq", "left"))

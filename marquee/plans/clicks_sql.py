@@ -175,3 +175,16 @@ r AS (SELECT *, (row_number() OVER (PARTITION BY hour_start
       FROM t)
 SELECT hour_start, rank, category, click_count FROM r WHERE rank <= 5
 """
+
+# The whole board at every tick that follows a click, from all clicks that arrived before it.
+LIVE_BOARD_CHANGES_SQL = f"""
+WITH d AS (SELECT make_timestamp((epoch_us(ingest_time) // 5000000 + 1) * 5000000) AS tick, movie_id, count(*) AS n
+           FROM ({VALID_CLICKS_SQL}) GROUP BY 1, 2),
+t AS (SELECT DISTINCT tick FROM d),
+c AS (SELECT t.tick, d.movie_id, sum(d.n)::BIGINT AS n FROM t JOIN d ON d.tick <= t.tick GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY tick ORDER BY n DESC, movie_id) AS place FROM c),
+b AS (SELECT tick, list({{'m': movie_id, 'n': n}} ORDER BY place) AS board FROM r WHERE place <= 10 GROUP BY 1),
+x AS (SELECT *, lag(board) OVER (ORDER BY tick) AS before FROM b)
+SELECT r.tick, r.place::INTEGER AS rank, r.movie_id, '电影' || r.movie_id AS label, r.n AS click_count
+FROM r JOIN x USING (tick) WHERE r.place <= 10 AND x.board IS DISTINCT FROM x.before
+"""

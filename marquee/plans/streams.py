@@ -21,7 +21,7 @@ from marquee.session import work_path
 from marquee.sources import versioned
 from marquee.sources.stream import read_click_stream
 from marquee.sources.tables import table_path
-from marquee.streaming import jobs
+from marquee.streaming import boards, jobs
 from marquee.streaming.jobs import Trigger
 from marquee.streaming.replay import TOPIC_SINK, start_log_replay
 
@@ -163,3 +163,11 @@ def trending_batch_and_live(spark: SparkSession, tables: str, root: str | None =
     totals = parts[0].union(parts[1]).groupBy("movie_id").agg(of("batch"), of("live"), F.sum("click_count").alias("click_count"))
     board = trending.ranked_leaderboard(totals.select("movie_id", "click_count"), n)
     return board.join(totals.drop("click_count"), "movie_id").select(F.col("rank").cast("int").alias("rank"), "movie_id", "label", "batch_clicks", "live_clicks", "click_count")
+
+
+def live_board_changes(spark: SparkSession, tables: str, root: str | None = None, trigger: Trigger = RUN_TO_END,
+                       file_glob: str = TOPIC_FILE, max_files: int | None = None) -> DataFrame:
+    """The live top ten at every five-second tick of arrival time at which it has changed."""
+    root = root or work_path(spark, "live_board_changes")
+    boards.start_board_feed(_messages(spark, tables, file_glob, max_files), root, trigger).awaitTermination()
+    return boards.published_boards(spark, root)

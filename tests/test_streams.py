@@ -309,3 +309,21 @@ def test_batch_and_live_layers_count_nothing_twice_after_a_restart(spark, sf0001
     live = streams.trending_batch_and_live(spark, sf0001, str(tmp_path), cutoff="2000-01-01 00:00:00").orderBy("rank").collect()
     top = clicks.true_click_top10(spark, sf0001).orderBy("rank").collect()
     assert [(r.movie_id, r.click_count, r.batch_clicks) for r in live] == [(r.movie_id, r.click_count, 0) for r in top]
+
+
+def test_changed_boards_match_reference_sql(spark, sf0001):
+    assert_same(streams.live_board_changes(spark, sf0001), sf0001, clicks_sql.LIVE_BOARD_CHANGES_SQL)
+
+
+def test_board_feed_publishes_each_change_once_whatever_the_batches(spark, sf0001, tmp_path):
+    table = pq.read_table(f"{sf0001}/click_messages.parquet").sort_by("ingest_time").slice(0, 900)
+    for name, size in {"whole": 900, "parts": 300}.items():
+        (tmp_path / name / "click_messages.parquet").mkdir(parents=True)
+        for i in range(0, 900, size):
+            path = tmp_path / name / "click_messages.parquet" / f"{i:03d}.parquet"
+            pq.write_table(table.slice(i, size), path)
+            os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    whole = sorted(map(tuple, streams.live_board_changes(spark, str(tmp_path / "whole")).collect()))
+    for _ in range(2):
+        parts = streams.live_board_changes(spark, str(tmp_path / "parts"), str(tmp_path / "out"), max_files=1).collect()
+        assert sorted(map(tuple, parts)) == whole
