@@ -19,6 +19,8 @@ APPEND_KEY = ["run_id", "batch_id", "written_at"]
 APPEND_ORDER = ["written_at", "run_id", "batch_id"]
 # Appends that one task adds up for a movie, which may be in every append.
 APPENDS_PER_BLOCK = 1_000
+# Appends between the coarser boards that bound the totals of finer ones.
+APPENDS_PER_STEP = 128
 HISTORY_COLUMNS = ["run_id", "batch_id", "written_at", "window_start", "window_end", "movie_id", "click_count"]
 
 
@@ -109,6 +111,10 @@ def boards_over_time(deltas: DataFrame, last_seq: int, n: int = 10) -> DataFrame
     Running totals go block by block, the candidates are kept in a
     checkpoint, and the running bound and the append where it passes each
     candidate's total are distributed scans.
+
+    Appends that each update few movies bound little by themselves. So with
+    more than ``APPENDS_PER_STEP`` of them, boards are first found in steps
+    of that many, and the ``n``-th total of each bounds what follows it.
     """
     segments = running_movie_totals(deltas)
     # Only the top n of each append's updated movies can ever reach a board.
@@ -118,6 +124,11 @@ def boards_over_time(deltas: DataFrame, last_seq: int, n: int = 10) -> DataFrame
 
     # The n-th candidate total of an append bounds every later board's n-th total from below.
     nth = spans.where(F.col("upd_rank") == n).select(F.col("start_seq").alias("seq"), F.col("total").alias("nth"))
+    if last_seq > APPENDS_PER_STEP:
+        step = F.ceil(F.col("seq") / APPENDS_PER_STEP)
+        steps = deltas.groupBy(step.alias("seq"), "movie_id").agg(F.sum("delta").alias("delta"))
+        coarse = boards_over_time(steps, -(-last_seq // APPENDS_PER_STEP), n).where(F.size("board") == n)
+        nth = nth.union(coarse.select(F.col("at_seq") * APPENDS_PER_STEP, F.element_at("board", n)["total"]))
     bounds = running_extreme(nth, ["seq"], "nth", "bound", "max")
     # Scanning candidates and bounds from the largest value down, the smallest append number
     # seen so far among bounds is the first append whose bound exceeds the candidate's total
