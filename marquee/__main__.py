@@ -16,9 +16,9 @@ import argparse
 import inspect
 import sys
 
-from marquee.plans import clicklog, clicks, explore, history, recommend, store, streams
+from marquee.plans import audience, clicklog, clicks, explore, history, recommend, store, streams
 
-MODULES = (clicks, history, streams, recommend, store, clicklog, explore)
+MODULES = (clicks, history, streams, recommend, store, audience, clicklog, explore)
 
 
 def jobs() -> dict:
