@@ -37,9 +37,9 @@ def clicked_requests(clicks: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def shown_items(requests: DataFrame, store: DataFrame) -> DataFrame:
-    """``request_id, requested_at, position, movie_id``: what each look-up showed, by the exact key."""
+    """``request_id, requested_at, user_key, position, movie_id``: what each look-up showed, by the exact key."""
     found = requests.join(store.select("row_key", "packed"), requests.user_key == store.row_key)
-    return unpack_store(found, keep=["request_id", "requested_at"]).select("request_id", "requested_at", "position", "movie_id")
+    return unpack_store(found, keep=["request_id", "requested_at", "user_key"]).select("request_id", "requested_at", "user_key", "position", "movie_id")
 
 
 def recommendation_click_through(requests: DataFrame, store: DataFrame, clicks: DataFrame) -> DataFrame:

@@ -3,21 +3,32 @@
 from marquee.plans.explore_sql import CLEAN_CATALOGUE_SQL
 from marquee.plans.store_sql import STORE_ITEMS_SQL
 
-# Every click compared with every earlier look-up of its user.
-RECOMMENDATION_CLICK_THROUGH_SQL = f"""
+# The movies clicked after each look-up: every click compared with every earlier look-up of its user.
+CLICKED_REQUESTS_SQL = """
 WITH c AS (SELECT DISTINCT * FROM user_clicks WHERE user_id IS NOT NULL AND movie_id IS NOT NULL),
 owned AS (
   SELECT c.click_id, c.movie_id, r.request_id,
          row_number() OVER (PARTITION BY c.click_id ORDER BY r.requested_at DESC, r.request_id DESC) AS nearest
-  FROM c JOIN reco_requests r ON r.user_key = c.user_id::VARCHAR AND r.requested_at <= c.clicked_at),
-hits AS (SELECT DISTINCT request_id, movie_id::VARCHAR AS movie_id FROM owned WHERE nearest = 1)
+  FROM c JOIN reco_requests r ON r.user_key = c.user_id::VARCHAR AND r.requested_at <= c.clicked_at)
+SELECT DISTINCT request_id, movie_id::VARCHAR AS movie_id FROM owned WHERE nearest = 1
+"""
+
+RECOMMENDATION_CLICK_THROUGH_SQL = f"""
 SELECT r.requested_at::DATE AS day, i.position, count(*)::BIGINT AS n_shown, count(h.request_id)::BIGINT AS n_clicked,
        count(h.request_id) / count(*) AS click_through
 FROM reco_requests r JOIN ({STORE_ITEMS_SQL}) i ON i.row_key = r.user_key
-LEFT JOIN hits h ON h.request_id = r.request_id AND h.movie_id = i.movie_id
+LEFT JOIN ({CLICKED_REQUESTS_SQL}) h ON h.request_id = r.request_id AND h.movie_id = i.movie_id
 GROUP BY 1, 2
 """
 
+# What the look-ups to be reordered showed and which of it was clicked; the probabilities are the model's.
+LATER_SHOWN_ITEMS_SQL = f"""
+SELECT r.request_id, i.position, i.movie_id, h.request_id IS NOT NULL AS clicked
+FROM reco_requests r JOIN ({STORE_ITEMS_SQL}) i ON i.row_key = r.user_key
+LEFT JOIN ({CLICKED_REQUESTS_SQL}) h ON h.request_id = r.request_id AND h.movie_id = i.movie_id
+WHERE r.requested_at >= TIMESTAMP '2026-03-08 00:00:00'
+"""
+
 NEXT_CLICKED_MOVIES_SQL = """
 WITH c AS (SELECT DISTINCT * FROM user_clicks WHERE user_id IS NOT NULL AND movie_id IS NOT NULL),
 s AS (SELECT user_id, movie_id, lead(movie_id) OVER (PARTITION BY user_id ORDER BY clicked_at, click_id) AS next_movie_id FROM c),
