@@ -15,7 +15,7 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.common import materialise, row_key
@@ -61,36 +61,40 @@ def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
 def links(prints: DataFrame, distance: int) -> DataFrame:
     """Pairs ``a``, ``b`` of distinct fingerprints (column ``bits``, no repeats) at most ``distance`` bits apart.
 
-    Rows of a masked key meet only if they differ in the masked bit, and rows
-    that share a whole segment only if they also share one of ``distance + 1``
-    parts of the rest, so a segment that many fingerprints share is split.
+    Rows of a masked key meet only if they differ in the masked bit. At most
+    ``distance - 1`` other bits differ then, so one of ``distance`` parts of
+    the rest is equal and belongs to the key; a segment shared whole goes with
+    one of ``distance + 1`` parts. So keys are longer than a segment, and few
+    fingerprints meet that are not near.
     """
     segments = distance // 2 + 1
     size = -(-BITS // segments)
-    bits, bit = F.col("bits"), F.col("bit")
+    bits = F.col("bits")
 
     def mask(low: int, high: int) -> int:
         value = ((1 << high) - 1) ^ ((1 << low) - 1)
         return value - (1 << BITS) if value >> (BITS - 1) else value
 
     spans = [(s, min(s + size, BITS)) for s in range(0, BITS, size)]
-    segment_mask = F.element_at(F.array(*[F.lit(mask(*s)) for s in spans]), (F.floor(bit / size) + 1).cast("int"))
-    one = F.expr("shiftleft(1L, bit)")
-    masked = (prints.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(BITS - 1))))
-              .select("bits", "bit", bits.bitwiseAND(segment_mask).bitwiseAND(F.bitwise_not(one)).alias("value"),
-                      (bits.bitwiseAND(one) != 0).alias("set")))
+
+    def with_rest(parts: int) -> list[int]:
+        """For each part, the mask of each segment together with that part of the other bits."""
+        rests = [np.array_split([i for i in range(BITS) if not low <= i < high], parts) for low, high in spans]
+        return [mask(*span) | sum(mask(int(i), int(i) + 1) for i in rest[part]) for part in range(parts) for span, rest in zip(spans, rests, strict=True)]
+
+    # A key's place tells the masked bit and the part of the rest.
+    parts, place = max(distance, 1), F.col("place")
+    one = F.expr(f"shiftleft(1L, cast(place % {BITS} as int))")
+    kept = F.element_at(F.array(*map(F.lit, with_rest(parts))), F.expr(f"cast(place div {BITS} * {len(spans)} + place % {BITS} div {size} + 1 as int)"))
+    masked = (prints.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(BITS * parts - 1))))
+              .select("bits", place, bits.bitwiseAND(kept).bitwiseAND(F.bitwise_not(one)).alias("value"), (bits.bitwiseAND(one) != 0).alias("set")))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
-    one_apart = (masked.where(~F.col("set")).select("bit", "value", bits.alias("a"))
-                 .join(masked.where("set").select("bit", "value", bits.alias("b")), ["bit", "value"]).where(near))
-
-    wholes: list[Column] = []
-    for low, high in spans:
-        rest = [i for i in range(BITS) if not low <= i < high]
-        for part in np.array_split(rest, distance + 1):
-            keep = mask(low, high) | sum(mask(i, i + 1) for i in part.tolist())
-            wholes.append(F.struct(F.lit(len(wholes)).alias("bit"), bits.bitwiseAND(F.lit(keep)).alias("value")))
-    whole = prints.select("bits", F.explode(F.array(*wholes)).alias("key")).select("bits", "key.bit", "key.value")
-    same_segment = (whole.withColumnRenamed("bits", "a").join(whole.withColumnRenamed("bits", "b"), ["bit", "value"])
+    one_apart = (masked.where(~F.col("set")).select("place", "value", bits.alias("a"))
+                 .join(masked.where("set").select("place", "value", bits.alias("b")), ["place", "value"]).where(near))
+
+    wholes = [F.struct(F.lit(i).alias("place"), bits.bitwiseAND(F.lit(m)).alias("value")) for i, m in enumerate(with_rest(distance + 1))]
+    whole = prints.select("bits", F.explode(F.array(*wholes)).alias("key")).select("bits", "key.place", "key.value")
+    same_segment = (whole.withColumnRenamed("bits", "a").join(whole.withColumnRenamed("bits", "b"), ["place", "value"])
                     .where(F.col("a") < F.col("b")).where(near))
     return one_apart.select("a", "b").union(same_segment.select("a", "b")).distinct()
 
