@@ -27,22 +27,34 @@ class VectorBlock:
     def __init__(self, ids: np.ndarray, rows: np.ndarray) -> None:
         self.ids, self.columns = ids, np.ascontiguousarray(rows.T)
         self.rests = _rests(rows)
+        self.is_first = np.zeros(len(ids), dtype=bool)
+        self.is_first[np.unique(ids, return_index=True)[1]] = True
 
-    def best(self, own_id: int, query: np.ndarray, rests: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` largest products with ``query`` and all equal to the last of them."""
+    def best(self, own_id: int, query: np.ndarray, rests: np.ndarray, k: int, floor: float = -np.inf) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the products with ``query`` that can be among the ``k`` largest of different ids and are
+        not below ``floor``; repeated ids are all kept."""
         left = np.flatnonzero(self.ids != own_id)
         scores = np.zeros(len(left), dtype=np.int64)
         for step, start in enumerate(range(0, len(query), DIMENSIONS_AT_ONCE)):
             part = slice(start, start + DIMENSIONS_AT_ONCE)
             scores = scores + query[part] @ (self.columns[part] if len(left) == len(self.ids) else self.columns[part][:, left])
-            if len(left) > k:
-                slack = rests[step + 1] * self.rests[step + 1][left]
-                least = np.partition(scores - slack, len(left) - k)[len(left) - k]
+            slack = rests[step + 1] * self.rests[step + 1][left]
+            sure = (scores - slack)[self.is_first[left]]
+            least = max(floor, np.partition(sure, len(sure) - k)[len(sure) - k]) if len(sure) > k else floor
+            if np.isfinite(least):
                 keep = scores + slack >= least - 0.5 - 1e-9 * abs(least)
                 left, scores = left[keep], scores[keep]
         return self.ids[left], scores
 
 
+def _first_k(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` largest scores with their ids, ties to smaller ids; pairs equal in both count once."""
+    order = np.lexsort((ids, -scores))
+    ids, scores = ids[order], scores[order]
+    new = np.append(True, (ids[1:] != ids[:-1]) | (scores[1:] != scores[:-1]))[:len(ids)]
+    return ids[new][:k], scores[new][:k]
+
+
 def _rests(rows: np.ndarray) -> np.ndarray:
     squares = rows.astype(float) ** 2
     return np.sqrt(np.array([squares[:, i:].sum(axis=1) for i in range(0, rows.shape[1] + DIMENSIONS_AT_ONCE, DIMENSIONS_AT_ONCE)]))
@@ -60,7 +72,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256,
     must stay below 2^26 for sums to be exact.
 
     Queries and candidates are packed into blocks of ``block`` rows, and every
-    query block meets every candidate block: the work of an exact search.
+    query block meets every candidate block: the work of an exact search. A
+    task keeps the best ``k`` of each query it has met, whose last score also
+    bounds the search in its further blocks.
     """
     x = F.col("embedding")
     sound = F.coalesce(~F.exists(x, lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf"))), F.lit(False))
@@ -89,18 +103,27 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256,
         return blocks
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[int, tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]] = {}
         for batch in batches:
-            for ids, vectors_, query_ids, queries in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for ids, vectors_, number, query_ids, queries in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 own, asked = np.frombuffer(ids, np.int64), np.frombuffer(query_ids, np.int64)
                 rows, wanted = np.frombuffer(vectors_, np.int64).reshape(len(own), -1), np.frombuffer(queries, np.int64).reshape(len(asked), -1)
                 shared = min(rows.shape[1], wanted.shape[1])
-                found, rests = VectorBlock(own, rows[:, :shared]), _rests(wanted[:, :shared])
-                hits = [found.best(q, v, rests[:, i], k) for i, (q, v) in enumerate(zip(asked, wanted[:, :shared], strict=True))]
-                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(asked, [len(h) for h, _ in hits])), pa.array(np.concatenate([h for h, _ in hits])),
-                                                  pa.array(np.concatenate([s for _, s in hits]))], names=["query_id", "vec_id", "score"])
-
-    queries = materialise(usable.where("asks").select("vec_id", "embedding").coalesce(8)
+                block_, rests = VectorBlock(own, rows[:, :shared]), _rests(wanted[:, :shared])
+                nothing = np.zeros(0, np.int64)
+                _, hits = best.setdefault(number, (asked, [(nothing, nothing)] * len(asked)))
+                for i, (q, v) in enumerate(zip(asked, wanted[:, :shared], strict=True)):
+                    known, scores = hits[i]
+                    found = block_.best(q, v, rests[:, i], k, scores[-1] if len(scores) == k else -np.inf)
+                    hits[i] = _first_k(np.append(known, found[0]), np.append(scores, found[1]), k)
+        for asked, hits in best.values():
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(asked, [len(h) for h, _ in hits])), pa.array(np.concatenate([h for h, _ in hits])),
+                                              pa.array(np.concatenate([s for _, s in hits]))], names=["query_id", "vec_id", "score"])
+
+    # The queries are dealt out only after the filter, so every task of the scan takes part in it.
+    queries = materialise(usable.where("asks").select("vec_id", "embedding").repartition("vec_id")
                           .mapInArrow(pack(True), "query_ids binary, queries binary"), "queries")
+    numbered = queries.select(F.monotonically_increasing_id().alias("number"), "query_ids", "queries")
     candidates = usable.select("vec_id", "embedding").mapInArrow(pack(False), "ids binary, vectors binary")
-    hits = candidates.crossJoin(queries).mapInArrow(search, "query_id bigint, vec_id bigint, score bigint").distinct()
+    hits = candidates.crossJoin(numbered).mapInArrow(search, "query_id bigint, vec_id bigint, score bigint").distinct()
     return top_k_per_group(hits, ["query_id"], [F.desc("score"), F.col("vec_id")], k).select("query_id", "rank", "vec_id", "score")
