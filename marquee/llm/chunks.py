@@ -4,7 +4,9 @@ The texts are stored once in chunks of bounded size, in a table bucketed by
 chunk. A chunk sends its distinct keys, sorted and cut by hash range; each
 range is answered by one task that sees the keys of all chunks; the answers
 come back to the chunk in the order of its keys. Only keys and answers are
-shuffled, and a key that fills the corpus is sent once by each chunk.
+shuffled, and a key that fills the corpus is sent once by each chunk. Ranges
+without keys are not sent, so a chunk sends at most one row more than it has
+keys, however many ranges there are.
 """
 
 from __future__ import annotations
@@ -47,16 +49,18 @@ class Chunks:
         """The questions of all chunks. ``question`` gets a chunk and the answers to earlier questions, and gives
         sorted distinct keys with one extra number each, or with a function that packs what belongs to the keys, cut
         before the given places."""
-        edges = np.array([(i << 64) // self.parts for i in range(1, self.parts)], dtype=np.uint64)
+        parts = self.parts
+        edges = np.array([(i << 64) // parts for i in range(1, parts)], dtype=np.uint64)
 
         def cut(chunk: pa.Table, answers: list[bytes]) -> pa.Table:
             keys, extra = question(chunk, answers)
             at = np.searchsorted(keys, edges)
             packed = extra(at) if callable(extra) else [e.tobytes() for e in np.split(extra, at)]
-            slices = list(zip(np.split(keys, at), packed, strict=True))
-            return pa.table({"chunk": pa.array([chunk["chunk"][0].as_py()] * len(slices), pa.int64()),
-                             "part": pa.array(range(len(slices)), pa.int32()),
-                             "keys": [k.tobytes() for k, _ in slices], "extra": [e for _, e in slices]})
+            number = chunk["chunk"][0].as_py()
+            # One range is always asked, so that a chunk without keys gets its answers too.
+            slices = [(i, k, e) for i, (k, e) in enumerate(zip(np.split(keys, at), packed, strict=True)) if len(k) or i == number % parts]
+            return pa.table({"chunk": pa.array([number] * len(slices), pa.int64()), "part": pa.array([i for i, *_ in slices], pa.int32()),
+                             "keys": [k.tobytes() for _, k, _ in slices], "extra": [e for *_, e in slices]})
 
         return self.use(cut, QUESTIONS, earlier)
 

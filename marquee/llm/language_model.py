@@ -22,6 +22,7 @@ from marquee.llm.common import materialise, row_key
 from marquee.llm.words import POOLS, word_hashes
 
 ADDED = 0.1
+MERGING_TASKS = 16
 # The key of the end of text, which stands among word hashes.
 END = np.uint64(0xB5297A4D3F84D5A7)
 _BLOCK = 8192
@@ -106,6 +107,13 @@ def _count(keys: list[bytes], extra: list[bytes], top: int, least: int) -> Itera
     yield None, np.concatenate([[counts.sum(), known.sum()], np.bincount(rare, minlength=POOLS), words[first].view(np.int64), counts[first]]).tobytes()
 
 
+def _merged(notes: list[np.ndarray], top: int) -> np.ndarray:
+    """The notes of several hash ranges as one: their sums, and the most frequent words of all."""
+    words, counts = np.concatenate([n[2 + POOLS:].reshape(2, -1) for n in notes], axis=1)
+    first = np.lexsort((words, counts))[::-1][:top]
+    return np.concatenate([sum(n[:2 + POOLS] for n in notes), words[first], counts[first]])
+
+
 def _unpack(answer_: bytes) -> np.ndarray:
     return np.frombuffer(answer_, dtype=f"u{answer_[0]}", offset=1).astype(np.int64) if len(answer_) > 1 else np.zeros(0, np.int64)
 
@@ -269,12 +277,21 @@ def score_texts(documents: DataFrame, may_learn: Column, frequent_words: int = 7
         return keys.astype(np.uint64), np.bincount(of[learn], minlength=len(keys)).astype(np.int64)
 
     answers = answer(chunks.ask(question), lambda k, e: _count(k, e, frequent_words, least), 0)
-    notes = [np.frombuffer(r["answers"], np.int64) for r in answers.where("chunk is null").select("answers").toLocalIterator()]
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        note = None
+        for batch in batches:
+            for packed in batch.column(0).to_pylist():
+                found = np.frombuffer(packed, np.int64)
+                note = _merged([found] if note is None else [note, found], frequent_words)
+        if note is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([note.tobytes()])], names=["note"])
+
+    # Merged where they lie, then in a fixed number of tasks: the driver gets one note from each of these.
+    notes = answers.where("chunk is null").select("answers").mapInArrow(merge, "note binary").repartition(MERGING_TASKS).mapInArrow(merge, "note binary").collect()
+    summary = _merged([np.zeros(2 + POOLS, np.int64), *(np.frombuffer(r["note"], np.int64) for r in notes)], frequent_words)
     answers = answers.where("chunk is not null")
-    sums = sum((n[:2 + POOLS] for n in notes), np.zeros(2 + POOLS, np.int64))
-    heads = [np.split(n[2 + POOLS:], 2) for n in notes]
-    top = sorted(((int(c), int(w)) for ws, cs in heads for w, c in zip(ws, cs, strict=True)), reverse=True)[:frequent_words]
-    frequent = np.sort(np.array([w for _, w in top], dtype=np.int64).view(np.uint64))
+    sums, frequent = summary[:2 + POOLS], np.sort(np.split(summary[2 + POOLS:], 2)[0].view(np.uint64))
     ends = chunks.rows.where("learn").count()
     total, distinct, pool_types = int(sums[0]) + ends, int(sums[1]) + (ends > 0), sums[2:]
     size = len(frequent) + POOLS + 1

@@ -13,9 +13,10 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, html, language_model, mixing, passages, quality, search, sharding, simhash, toxicity
+from marquee.llm import chunks, decontamination, html, language_model, mixing, passages, quality, search, sharding, simhash, toxicity
 from marquee.llm.common import materialise
 from marquee.llm.trees import boost
+from marquee.llm.words import word_hashes
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, row_key string, score double"
 
@@ -133,6 +134,8 @@ def test_links_find_every_pair_within_distance(spark):
     got = simhash.links(spark.createDataFrame([(v,) for v in signed], "bits bigint"), 2)
     want = {frozenset((a, b)) for a in signed for b in signed if a != b and ((a ^ b) % (1 << 64)).bit_count() <= 2}
     assert {frozenset((r.a, r.b)) for r in got.collect()} == want
+    wider = {frozenset((a, b)) for a in signed for b in signed if a != b and ((a ^ b) % (1 << 64)).bit_count() <= 5}
+    assert {frozenset((r.a, r.b)) for r in simhash.links(spark.createDataFrame([(v,) for v in signed], "bits bigint"), 5).collect()} == wider
     chain = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(50, 40)], "a bigint, b bigint")
     assert {r.node: r.root for r in simhash.components(chain).collect()} == {**{i: 0 for i in range(1, 21)}, 50: 40}
 
@@ -179,6 +182,9 @@ def test_nearest_vectors_match_brute_force(spark):
     frame = spark.createDataFrame(vectors, "vec_id bigint, embedding array<double>")
     assert set(map(tuple, search.nearest(frame, F.col("vec_id") % 50 == 0, block=64).collect())) == want
     assert search.nearest(frame.limit(1), F.lit(True)).count() == 0
+    # Many copies of one row take a single place among the best.
+    repeated = frame.union(spark.createDataFrame([sound[1]] * 20, frame.schema))
+    assert set(map(tuple, search.nearest(repeated, F.col("vec_id") % 50 == 0, block=64).collect())) == want
 
 
 def test_shards_are_gapless_and_growth_moves_rows_to_the_new_shard_only(spark):
@@ -304,3 +310,20 @@ def test_trees_learn_a_threshold():
     rows = np.random.default_rng(6).random((500, 3))
     model = boost(rows, (rows[:, 1] > 0.6).astype(float))
     assert ((model.probability(rows) > 0.5) == (rows[:, 1] > 0.6)).mean() > 0.99
+
+
+def test_chunks_ask_only_ranges_that_hold_keys(spark):
+    # Made-up documents of two words each, and far more ranges than words.
+    rows = [(i, f"left{i} right{i % 7}") for i in range(40)] + [(40, None), (41, "")]
+    asked = {}
+    for n in (20, 42):
+        documents = spark.createDataFrame(rows[:n], "row_key bigint, text string")
+        stored = chunks.Chunks(documents, chunk_bytes=64)
+        stored.parts = 1000
+        questions = stored.ask(lambda chunk, _: (lambda keys: (keys, np.ones(len(keys), bool)))(
+            np.unique(word_hashes([(t or "").encode() for t in chunk["text"].to_pylist()])[0]).astype(np.uint64)))
+        found = questions.select("chunk", "part", F.length("keys").alias("n")).collect()
+        assert {r.chunk for r in found} == {r.chunk for r in stored.rows.select("chunk").distinct().collect()}
+        asked[n] = len(found)
+        assert len(found) <= 3 * n
+    assert asked[42] > asked[20]
