@@ -89,12 +89,13 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
     masked = (prints.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(BITS * parts - 1))))
               .select("bits", place, bits.bitwiseAND(kept).bitwiseAND(F.bitwise_not(one)).alias("value"), (bits.bitwiseAND(one) != 0).alias("set")))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
+    # Spark takes the keys for no larger than the fingerprints they come from, and might broadcast them; so sort and merge.
     one_apart = (masked.where(~F.col("set")).select("place", "value", bits.alias("a"))
-                 .join(masked.where("set").select("place", "value", bits.alias("b")), ["place", "value"]).where(near))
+                 .join(masked.where("set").select("place", "value", bits.alias("b")).hint("merge"), ["place", "value"]).where(near))
 
     wholes = [F.struct(F.lit(i).alias("place"), bits.bitwiseAND(F.lit(m)).alias("value")) for i, m in enumerate(with_rest(distance + 1))]
     whole = prints.select("bits", F.explode(F.array(*wholes)).alias("key")).select("bits", "key.place", "key.value")
-    same_segment = (whole.withColumnRenamed("bits", "a").join(whole.withColumnRenamed("bits", "b"), ["place", "value"])
+    same_segment = (whole.withColumnRenamed("bits", "a").join(whole.withColumnRenamed("bits", "b").hint("merge"), ["place", "value"])
                     .where(F.col("a") < F.col("b")).where(near))
     return one_apart.select("a", "b").union(same_segment.select("a", "b")).distinct()
 

@@ -140,6 +140,14 @@ def test_links_find_every_pair_within_distance(spark):
     assert {r.node: r.root for r in simhash.components(chain).collect()} == {**{i: 0 for i in range(1, 21)}, 50: 40}
 
 
+def test_keys_of_stored_fingerprints_are_never_broadcast(spark, tmp_path, capsys):
+    # Made-up fingerprints: a small file, but each of its rows has more than a hundred keys.
+    spark.range(1000).select(F.xxhash64("id").alias("bits")).write.parquet(str(tmp_path / "prints"))
+    simhash.links(spark.read.parquet(str(tmp_path / "prints")), 2).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
+
+
 def test_leaks_match_brute_force(spark, documents, rows, empty):
     items = [(1, " ".join((rows[0][1] or "").split()[-30:]).upper()), (2, "one, TWO"), (2, "w1"), (3, None), (4, "..."), (None, rows[4][1])]
 
