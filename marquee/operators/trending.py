@@ -28,6 +28,18 @@ def sliding_click_counts(clicks: DataFrame, size: str = "10 seconds", slide: str
             .agg(F.count(F.lit(1)).alias("click_count")))
 
 
+def pane_click_counts(clicks: DataFrame, slide: str = "5 seconds") -> DataFrame:
+    """``pane_start, movie_id, click_count``: valid clicks per movie and slide, each click in one pane."""
+    return (clicks.groupBy(F.window("click_time", slide)["start"].alias("pane_start"), "movie_id")
+            .agg(F.count(F.lit(1)).alias("click_count")))
+
+
+def windows_of_panes(panes: DataFrame, size: str = "10 seconds", slide: str = "5 seconds") -> DataFrame:
+    """As ``sliding_click_counts``, from the counts of panes of one slide; ``size`` is a multiple of ``slide``."""
+    return (panes.groupBy(F.window("pane_start", size, slide).alias("window"), "movie_id")
+            .agg(F.sum("click_count").alias("click_count")))
+
+
 def flatten_windows(counts: DataFrame) -> DataFrame:
     """``window_start, window_end, movie_id, click_count`` from a window struct."""
     return counts.select(F.col("window.start").alias("window_start"),

@@ -95,8 +95,9 @@ def snapshot_writer(history: str, key: str, run_id: str, console_rows: int = 20,
                     keep: str = "history") -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` body that stores each complete snapshot.
 
-    Per batch: skip it if empty, flatten the window struct, add run and batch
-    ids and the write time, and show the largest counts as the console view.
+    A batch holds the counts of all panes.  Per batch: skip it if empty, sum
+    the panes of each window, flatten the window struct, add run and batch ids
+    and the write time, and show the largest counts as the console view.
     With ``keep="history"`` the snapshot replaces that batch's partition of
     the history (so a restart never appends a written batch twice); with
     ``keep="latest"`` it is published as the new version of a one-snapshot
@@ -106,7 +107,7 @@ def snapshot_writer(history: str, key: str, run_id: str, console_rows: int = 20,
         raise ValueError(f"keep must be 'history' or 'latest', not {keep!r}")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        snapshot = trending.flatten_windows(batch).persist()
+        snapshot = trending.flatten_windows(trending.windows_of_panes(batch)).persist()
         try:
             if snapshot.isEmpty():
                 return
@@ -132,9 +133,10 @@ def start_hot_movie_stream(messages: DataFrame, history: str, checkpoint: str, r
     """The trending job: window counts in complete mode, every snapshot stored.
 
     Both outputs (snapshot table and console view) are fed by one
-    ``foreachBatch``, so the aggregation state is kept once.
+    ``foreachBatch``, so the aggregation state is kept once.  The state counts
+    panes of one slide: a click is in one pane but in two windows.
     """
-    counts = trending_counts(messages, dedup_horizon=dedup_horizon)
+    counts = trending.pane_click_counts(unique_clicks(messages, dedup_horizon))
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(snapshot_writer(history, stream_key(checkpoint), run_id, console_rows, keep)))
     return trigger.apply(writer).start()

@@ -13,6 +13,7 @@ from marquee.operators import history as history_ops
 from marquee.operators import trending
 from marquee.plans import clicklog_sql, clicks, clicks_sql, streams
 from marquee.sources import versioned
+from marquee.sources.stream import read_click_stream
 from marquee.streaming import jobs
 from tests.oracle import assert_same
 
@@ -327,3 +328,13 @@ def test_board_feed_publishes_each_change_once_whatever_the_batches(spark, sf000
     for _ in range(2):
         parts = streams.live_board_changes(spark, str(tmp_path / "parts"), str(tmp_path / "out"), max_files=1).collect()
         assert sorted(map(tuple, parts)) == whole
+
+
+def test_trending_state_holds_a_click_once(spark, sf0001, tmp_path):
+    messages = read_click_stream(spark, sf0001, file_glob="click_messages.parquet")
+    query = jobs.start_hot_movie_stream(messages, str(tmp_path / "history"), str(tmp_path / "checkpoint"), "run", jobs.Trigger(available_now=True), 0)
+    query.awaitTermination()
+    windows = jobs.final_snapshot(spark, str(tmp_path / "history"), str(tmp_path / "checkpoint"))
+    clicks = windows.agg(F.sum("click_count")).first()[0] // 2
+    rows = max(o["numRowsTotal"] for p in query.recentProgress for o in p["stateOperators"] if o["operatorName"] == "stateStoreSave")
+    assert 0 < rows <= clicks < windows.count()
