@@ -81,7 +81,7 @@ def start_board_feed(messages: DataFrame, root: str, trigger: Trigger = Trigger(
     """Publish the top ``n`` movies to ``<root>/boards`` whenever they or their counts have changed."""
     clicks = unique_clicks(messages, keep_ingest_time=True)
     writer = clicks.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(board_writer(messages.sparkSession, root, seconds, n))
-    return trigger.apply(writer).start()
+    return trigger.start(writer, messages.sparkSession)
 
 
 def published_boards(spark: SparkSession, root: str, n: int = 10) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Copies of a message (same partition and offset) are removed with keyed
 streaming de-duplication.  Without a horizon this state holds every message
-key seen (use the RocksDB state store at scale); with ``dedup_horizon`` the
+key seen, so it is kept on disk; with ``dedup_horizon`` the
 key also carries ``ingest_time`` under a watermark, which bounds the state:
 copies share their ingest time, so a copy is dropped either by the state or
 by being older than the watermark.
@@ -23,7 +23,7 @@ from marquee.functions.time import utc_date, utc_hour_of_day, utc_minute
 from marquee.operators import clicks as click_ops
 from marquee.operators import trending
 from marquee.operators.clicks import MESSAGE_KEY
-from marquee.session import checkpoint_root
+from marquee.session import checkpoint_root, state_on_disk
 from marquee.sources import versioned
 
 DEFAULT_TRIGGER = "5 seconds"
@@ -53,6 +53,11 @@ class Trigger:
             return writer.trigger(availableNow=True)
         return writer.trigger(processingTime=self.interval)
 
+    def start(self, writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+        """Start a query whose state may outgrow the executors' memory."""
+        with state_on_disk(spark):
+            return self.apply(writer).start()
+
 
 def stream_key(checkpoint: str) -> str:
     """A stable name for one streaming query, derived from its checkpoint.
@@ -139,7 +144,7 @@ def start_hot_movie_stream(messages: DataFrame, history: str, checkpoint: str, r
     counts = trending.pane_click_counts(unique_clicks(messages, dedup_horizon))
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(snapshot_writer(history, stream_key(checkpoint), run_id, console_rows, keep)))
-    return trigger.apply(writer).start()
+    return trigger.start(writer, messages.sparkSession)
 
 
 def final_snapshot(spark: SparkSession, history: str, checkpoint: str) -> DataFrame:
@@ -155,7 +160,7 @@ def console_sink(counts: DataFrame, checkpoint: str, trigger: Trigger = Trigger(
     flat = trending.sort_window_counts(trending.flatten_windows(counts))
     writer = (flat.writeStream.outputMode("complete").format("console")
               .option("truncate", "false").option("numRows", rows).option("checkpointLocation", checkpoint))
-    return trigger.apply(writer).start()
+    return trigger.start(writer, counts.sparkSession)
 
 
 def fan_out(starters: list[Callable[[], StreamingQuery]], spark: SparkSession,
@@ -263,7 +268,7 @@ def start_minute_counts(messages: DataFrame, table: str, checkpoint: str, trigge
               .agg(F.count(F.lit(1)).alias("click_count")))
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(keyed_merge_writer(table, ["minute_start", "movie_id"], "minute_start")))
-    return trigger.apply(writer).start()
+    return trigger.start(writer, messages.sparkSession)
 
 
 def current_minute_counts(spark: SparkSession, table: str) -> DataFrame:
@@ -306,7 +311,7 @@ def start_live_top10(messages: DataFrame, board_root: str, checkpoint: str, trig
     spark = messages.sparkSession
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(leaderboard_writer(spark, board_root, n)))
-    return trigger.apply(writer).start()
+    return trigger.start(writer, spark)
 
 
 # ---------------------------------------------------- watermarked counts

@@ -338,3 +338,24 @@ def test_trending_state_holds_a_click_once(spark, sf0001, tmp_path):
     clicks = windows.agg(F.sum("click_count")).first()[0] // 2
     rows = max(o["numRowsTotal"] for p in query.recentProgress for o in p["stateOperators"] if o["operatorName"] == "stateStoreSave")
     assert 0 < rows <= clicks < windows.count()
+
+
+@pytest.mark.parametrize("start", [
+    lambda messages, root: jobs.start_hot_movie_stream(messages, f"{root}/history", f"{root}/checkpoint", "run", streams.RUN_TO_END, 0)])
+def test_state_is_kept_on_disk_unless_the_session_says_otherwise(spark, sf0001, tmp_path, start):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider, None)
+    messages = read_click_stream(spark, sf0001, file_glob=streams.TOPIC_FILE)
+
+    def on_disk(root) -> bool:
+        query = start(messages, str(root))
+        query.awaitTermination()
+        return any("rocksdb" in name.lower() for operator in query.lastProgress["stateOperators"] for name in operator["customMetrics"])
+
+    assert on_disk(tmp_path / "usual")
+    assert spark.conf.get(provider, None) == before
+    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    try:
+        assert not on_disk(tmp_path / "chosen")
+    finally:
+        spark.conf.unset(provider)
