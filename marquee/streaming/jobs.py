@@ -322,9 +322,10 @@ def start_watermarked_counts(messages: DataFrame, output: str, checkpoint: str,
                              trigger: Trigger = Trigger(), mode: str = "append") -> StreamingQuery:
     """Sliding counts with a watermark on click time; state is evicted, late clicks dropped.
 
-    State is evicted once the watermark passes a window's end, and clicks
-    arriving after that are dropped.  Copies of a message are removed within
-    the same watermark, which keeps the de-duplication state bounded too.
+    State is kept on disk, as one batch may bring a whole topic.  It is evicted
+    once the watermark passes a window's end, and clicks arriving after that
+    are dropped.  Copies of a message are removed within the same watermark,
+    which keeps the de-duplication state bounded too.
     ``mode="append"`` writes each window once, when it closes, to a Parquet
     folder; ``mode="update"`` merges every changed window count into a
     keyed table (one row per window and movie) as soon as it changes.
@@ -342,4 +343,4 @@ def start_watermarked_counts(messages: DataFrame, output: str, checkpoint: str,
     else:
         writer = (counts.writeStream.outputMode("append").format("parquet")
                   .option("path", output).option("checkpointLocation", checkpoint))
-    return trigger.apply(writer).start()
+    return trigger.start(writer, messages.sparkSession)

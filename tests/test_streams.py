@@ -341,7 +341,8 @@ def test_trending_state_holds_a_click_once(spark, sf0001, tmp_path):
 
 
 @pytest.mark.parametrize("start", [
-    lambda messages, root: jobs.start_hot_movie_stream(messages, f"{root}/history", f"{root}/checkpoint", "run", streams.RUN_TO_END, 0)])
+    lambda messages, root: jobs.start_hot_movie_stream(messages, f"{root}/history", f"{root}/checkpoint", "run", streams.RUN_TO_END, 0),
+    lambda messages, root: jobs.start_watermarked_counts(messages, f"{root}/counts", f"{root}/checkpoint", trigger=streams.RUN_TO_END)])
 def test_state_is_kept_on_disk_unless_the_session_says_otherwise(spark, sf0001, tmp_path, start):
     provider = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(provider, None)
