@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marquee.operators import history as history_ops
 from marquee.operators import trending
 from marquee.plans import clicklog_sql, clicks, clicks_sql, streams
+from marquee.session import state_on_disk
 from marquee.sources import versioned
 from marquee.sources.stream import read_click_stream
 from marquee.streaming import jobs
@@ -360,3 +361,10 @@ def test_state_is_kept_on_disk_unless_the_session_says_otherwise(spark, sf0001,
         assert not on_disk(tmp_path / "chosen")
     finally:
         spark.conf.unset(provider)
+
+
+def test_state_stores_do_not_share_one_memory_limit(spark):
+    shared, own = (f"spark.sql.streaming.stateStore.rocksdb.{name}" for name in ("boundedMemoryUsage", "writeBufferSizeMB"))
+    with state_on_disk(spark):
+        assert spark.conf.get(shared) == "false"
+        assert int(spark.conf.get(own)) > 0
