@@ -105,7 +105,9 @@ def components(edges: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: each node hands its larger
     neighbours, then its smaller ones, to the least node it knows. Each round
-    is written out; only a count and a checksum reach the driver.
+    is written out; only a count and a checksum reach the driver. Links take
+    far less room in files than in memory, so Spark might broadcast millions
+    of them; all joins sort and merge instead.
     """
     flat = materialise(edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct(), "links")
     seen = None
@@ -115,12 +117,13 @@ def components(edges: DataFrame) -> DataFrame:
             return flat
         seen = state
         both = flat.union(flat.select("root", "node"))
-        least = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least"))
-        large = (both.join(least, "node").where(F.col("root") > F.col("node"))
+        # A group's least node ends up with a link to every other one. Spark can split such a node's rows if both sides of the join are read from files.
+        least = materialise(both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least")), "least")
+        large = (both.join(least.hint("merge"), "node").where(F.col("root") > F.col("node"))
                  .select(F.col("root").alias("node"), F.col("least").alias("root")).distinct())
         large = materialise(large, "links")
         least = large.groupBy("node").agg(F.min("root").alias("least"))
-        small = large.join(least, "node")
+        small = large.join(least.hint("merge"), "node")
         flat = materialise(small.select(F.col("root").alias("node"), F.col("least").alias("root"))
                            .union(least.select("node", "least")).where(F.col("node") != F.col("root")).distinct(), "links")
 
@@ -132,13 +135,14 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 2) -
     ``doc_id`` of the group (null if all its ids are null). Documents without
     words share fingerprint zero and are grouped like any others; repeated
     rows fall into one group. Copies meet as one fingerprint, so a group of
-    any size costs one row in the search for links.
+    any size costs one row in the search for links. No join broadcasts, as
+    each side has a row for every document, fingerprint or linked fingerprint.
     """
     rows = materialise(fingerprints(documents, shingle), "fingerprints")
     classes = materialise(rows.groupBy("bits").agg(F.min("doc_id").alias("least_id")), "classes")
     roots = components(links(classes.select("bits"), distance))
-    rooted = classes.join(roots, classes["bits"] == roots["node"], "left").select(
+    rooted = classes.join(roots.hint("merge"), classes["bits"] == roots["node"], "left").select(
         "bits", "least_id", F.coalesce("root", "bits").alias("root"))
     groups = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    named = rooted.join(groups, "root").select("bits", "component_id")
-    return rows.join(named, "bits").select("doc_id", "row_key", "bits", "component_id")
+    named = rooted.join(groups.hint("merge"), "root").select("bits", "component_id")
+    return rows.join(named.hint("merge"), "bits").select("doc_id", "row_key", "bits", "component_id")

@@ -148,6 +148,22 @@ def test_keys_of_stored_fingerprints_are_never_broadcast(spark, tmp_path, capsys
     assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
 
 
+def test_grouping_near_duplicates_never_broadcasts(spark, monkeypatch):
+    plans, write = [], simhash.materialise
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name)
+
+    monkeypatch.setattr(simhash, "materialise", noted)
+    # Made-up texts and links.
+    groups = simhash.near_duplicates(spark.createDataFrame([(1, "a b c"), (2, "a b c"), (3, "d e f")], "doc_id bigint, text string"))
+    plans.append(groups._jdf.queryExecution().executedPlan().toString())
+    assert {r.doc_id: r.component_id for r in groups.collect()} == {1: 1, 2: 1, 3: 3}
+    simhash.components(spark.createDataFrame([(1, 2), (2, 3)], "a bigint, b bigint"))
+    assert sum("SortMergeJoin" in p for p in plans) >= 4 and not any("Broadcast" in p for p in plans)
+
+
 def test_leaks_match_brute_force(spark, documents, rows, empty):
     items = [(1, " ".join((rows[0][1] or "").split()[-30:]).upper()), (2, "one, TWO"), (2, "w1"), (3, None), (4, "..."), (None, rows[4][1])]
 
